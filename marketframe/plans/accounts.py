@@ -61,3 +61,34 @@ def feed_decode(spark: SparkSession, base: str) -> DataFrame:
     decode_feed(msgs).write.mode("overwrite").parquet(path)
     feed_quarantine(msgs).write.mode("overwrite").parquet(output_path(spark, "feed_quarantine"))
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NORMALIZE_ORDERS_SQL = """
+SELECT validity, trgprc AS trigger_price, trantype AS transaction_type, trsym AS trading_symbol,
+  rej_reason AS rejection_reason, qty AS quantity, pcode AS product, prc AS price_to_fill, status AS order_status,
+  nstordno AS oms_order_id, request_id AS nest_request_id, fillshares AS filled_quantity,
+  orderentrytime AS exchange_time, exch_ord_id AS exchange_order_id, exchange, dscqty AS disclosed_quantity,
+  "user" AS client_id, avgprc AS average_price, remarks AS order_tag, fetched_at
+FROM order_book"""
+
+POSITION_STATUS_SQL = """
+SELECT fetched_at, exchange, token, tsym, pcode, "user", try_cast(trim(netqty) AS BIGINT) AS netqty,
+  CASE WHEN try_cast(trim(netqty) AS BIGINT) IS NULL THEN NULL
+       WHEN try_cast(trim(netqty) AS BIGINT) <> 0 THEN 'open' ELSE 'closed' END AS status
+FROM positions"""
+
+FIND_ORDERS_SQL = """
+SELECT 'number' AS match_by, nstordno, sym, trsym, status, fetched_at FROM order_book
+WHERE nstordno IN (SELECT nstordno FROM order_book WHERE status = 'rejected')
+UNION ALL
+SELECT 'symbol', nstordno, sym, trsym, status, fetched_at FROM order_book WHERE sym IN ('BANKNIFTY', 'FINNIFTY')"""
+
+RELATED_ORDERS_SQL = """
+WITH latest AS (
+  SELECT nstordno, sym, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY nstordno ORDER BY fetched_at DESC) AS rn FROM order_book) WHERE rn = 1
+)
+SELECT g.nstordno, r.nstordno AS related_nstordno, g.sym
+FROM latest g JOIN latest r ON g.sym = r.sym WHERE g.status = 'rejected'"""

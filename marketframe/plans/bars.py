@@ -125,3 +125,111 @@ def band_breach_scan(spark: SparkSession, base: str) -> DataFrame:
     return banded.filter(above | below).select(
         "exch", "token", "ts", "high", "low", "close", "upper", "lower", side.alias("side")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SOD = "(hour(ts) * 3600 + minute(ts) * 60 + second(ts))"
+_LIVE_BARS_SQL = f"""
+live AS (
+  SELECT exch, token, date_trunc('minute', tts) AS ts,
+    first(p ORDER BY tts, seq) AS open, max(p) AS high, min(p) AS low,
+    last(p ORDER BY tts, seq) AS close, CAST(0 AS BIGINT) AS volume
+  FROM (
+    SELECT exch, token, ts AS tts, seq, {K.TICK_FLOOR_SQL} AS p FROM ticks
+    WHERE CASE WHEN exch IN ('NSE', 'NFO') THEN {_SOD} >= 33300
+               WHEN exch = 'MCX' THEN {_SOD} >= 32400 ELSE TRUE END)
+  GROUP BY exch, token, date_trunc('minute', tts)
+)"""
+
+FLOOR_TO_TICK_SQL = f"""
+SELECT token, exch, seq, price, {K.TICK_FLOOR_SQL} AS floored,
+  (CAST(round_even(price * 100, 0) AS BIGINT) - CAST(round_even(price * 100, 0) AS BIGINT) % 5) / 100 AS floored_exact
+FROM ticks"""
+
+TICKS_TO_BARS_SQL = f"WITH {_LIVE_BARS_SQL} SELECT * FROM live"
+
+LAST_PRICE_SQL = """
+SELECT exch, token, ts, floor(round_even(price * 100, 0) / 100 * 100 / 5) * 5 / 100 AS price FROM (
+  SELECT exch, token, max(ts) AS ts, last(price ORDER BY ts, seq) AS price FROM ticks GROUP BY exch, token)"""
+
+SESSION_FILTER_SQL = f"""
+SELECT token, exch, ts, seq, price, volume, recv_ts FROM ticks
+WHERE CASE WHEN exch IN ('NSE', 'NFO') THEN {_SOD} >= 33300 AND {_SOD} < 55800
+           WHEN exch = 'MCX' THEN {_SOD} >= 32400 AND {_SOD} < 84600 ELSE TRUE END"""
+
+TAG_TICKS_SQL = f"""
+WITH {K.CONTRACTS_SQL}
+SELECT t.token, t.exch, t.ts, t.seq, t.price, t.volume, t.recv_ts, c.symbol, c.trading_symbol
+FROM ticks t LEFT JOIN contracts c ON t.exch = c.exchange AND t.token = c.token"""
+
+NORMALIZE_BARS_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT symbol, exchange, token, ts, open, high, low, close, volume FROM typed
+WHERE ts IS NOT NULL AND CASE WHEN exchange IN ('NSE', 'NFO') THEN {_SOD} BETWEEN 33300 AND 55799
+                              WHEN exchange = 'MCX' THEN {_SOD} BETWEEN 32400 AND 84599 ELSE TRUE END"""
+
+HISTORY_BAR_LOAD_SQL = f"WITH {K.BARS_SQL} SELECT * FROM bars"
+
+LOAD_BARS_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT * FROM bars WHERE ts >= TIMESTAMP '2024-04-10 00:00:00' AND ts < TIMESTAMP '2024-04-25 00:00:00'"""
+
+_BUCKET_15 = "(date_trunc('hour', ts) + to_minutes(CAST(minute(ts) // 15 * 15 AS BIGINT)))"
+
+RESAMPLE_BARS_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, {_BUCKET_15} AS ts, last(symbol ORDER BY ts) AS symbol, last(exchange ORDER BY ts) AS exchange,
+  first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close,
+  sum(volume) AS volume
+FROM bars GROUP BY token, {_BUCKET_15}"""
+
+TRADING_CALENDAR_SQL = f"""
+WITH {K.CONTRACTS_SQL}
+SELECT DISTINCT CAST(t.ts AS DATE) AS day FROM ticks t
+JOIN contracts c ON t.exch = c.exchange AND t.token = c.token
+WHERE c.exchange = 'NSE' AND c.kind = 'SPOT' AND c.symbol = 'RELIANCE'
+  AND t.ts >= TIMESTAMP '2024-04-09 00:00:00' AND t.ts < TIMESTAMP '2024-04-25 00:00:00'
+UNION SELECT DATE '2024-04-24'"""
+
+OPENING_RANGE_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, CAST(ts AS DATE) AS day, first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low,
+  last(close ORDER BY ts) AS close, max(ts) AS end_ts
+FROM bars WHERE {_SOD} BETWEEN 33300 AND 34200 GROUP BY token, CAST(ts AS DATE)"""
+
+DAILY_HISTORY_BUILD_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, CAST(ts AS DATE) AS day, last(symbol ORDER BY ts) AS symbol, last(exchange ORDER BY ts) AS exchange,
+  first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close,
+  sum(volume) AS volume
+FROM bars GROUP BY token, CAST(ts AS DATE)"""
+
+MERGE_HISTORY_LIVE_SQL = f"""
+WITH {K.BARS_SQL}, {_LIVE_BARS_SQL},
+u AS (
+  SELECT exchange AS exch, token, ts, open, high, low, close, volume, 0 AS rnk FROM bars
+  UNION ALL SELECT exch, token, ts, open, high, low, close, volume, 1 FROM live
+)
+SELECT exch, token, ts, first(open ORDER BY rnk) AS open, max(high) AS high, min(low) AS low,
+  last(close ORDER BY rnk) AS close, sum(volume) AS volume
+FROM u GROUP BY exch, token, ts"""
+
+MINUTE_BAR_BUILD_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_LIVE_BARS_SQL}
+SELECT l.exch, l.token, l.ts, c.trading_symbol, trim(c.symbol) AS symbol, l.open, l.high, l.low, l.close, l.volume
+FROM live l LEFT JOIN contracts c ON l.exch = c.exchange AND l.token = c.token"""
+
+BAND_BREACH_SCAN_SQL = f"""
+WITH {_LIVE_BARS_SQL},
+b AS (
+  SELECT *, count(close) OVER w AS n, avg(close) OVER w AS mid, stddev_samp(close) OVER w AS sd
+  FROM live WINDOW w AS (PARTITION BY exch, token ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+c AS (
+  SELECT exch, token, ts, high, low, close,
+    CASE WHEN n = 20 THEN mid + 2.0 * sd END AS upper, CASE WHEN n = 20 THEN mid - 2.0 * sd END AS lower
+  FROM b
+)
+SELECT *, CASE WHEN high > upper AND low < lower THEN 'both' WHEN high > upper THEN 'above' ELSE 'below' END AS side
+FROM c WHERE high > upper OR low < lower"""

@@ -173,3 +173,100 @@ def front_month_futures(spark: SparkSession, base: str) -> DataFrame:
     found, skipped = C.front_month_futures(K.watchlist(spark, base), K.clean(spark, base))
     skipped.write.mode("overwrite").parquet(output_path(spark, "watchlist_skipped"))
     return found
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOAD_CONTRACTS_SQL = f"WITH {K.CONTRACTS_SQL} SELECT * FROM contracts"
+
+CLEAN_CONTRACTS_SQL = f"WITH {K.CONTRACTS_SQL} SELECT * FROM clean"
+
+_EXPIRIES_SQL = """
+e AS (
+  SELECT symbol, kind, expiry, CAST(row_number() OVER (PARTITION BY symbol, kind ORDER BY expiry) - 1 AS INT) AS n
+  FROM (SELECT DISTINCT symbol, kind, expiry FROM clean WHERE kind IN ('OPT', 'FUT') AND expiry IS NOT NULL)
+)"""
+
+EXPIRY_LIST_SQL = f"WITH {K.CONTRACTS_SQL}, {_EXPIRIES_SQL} SELECT symbol, kind, expiry, n FROM e"
+
+NTH_EXPIRY_SQL = f"WITH {K.CONTRACTS_SQL}, {_EXPIRIES_SQL} SELECT symbol, kind, n, expiry FROM e WHERE n IN (0, 1)"
+
+STRIKE_LIST_SQL = f"""
+WITH {K.CONTRACTS_SQL}
+SELECT symbol, expiry, strike, CAST(row_number() OVER (PARTITION BY symbol, expiry ORDER BY strike) - 1 AS INT) AS n
+FROM (SELECT DISTINCT symbol, expiry, strike FROM clean WHERE kind = 'OPT' AND strike IS NOT NULL)"""
+
+STRIKE_STEP_GCD_SQL = f"""
+WITH {K.CONTRACTS_SQL},
+s AS (
+  SELECT symbol, strike, row_number() OVER (PARTITION BY symbol ORDER BY strike) - 1 AS pos,
+    count(*) OVER (PARTITION BY symbol) AS n
+  FROM (SELECT DISTINCT symbol, strike FROM clean WHERE kind = 'OPT' AND strike IS NOT NULL)
+),
+p AS (
+  SELECT * FROM s WHERE pos = greatest(0, n // 2 - 2)
+    OR (pos >= greatest(0, n // 2 - 2) AND pos < least(n - 1, n // 2 + 2))
+)
+SELECT symbol, CAST(max(n) AS BIGINT) AS n_strikes,
+  list_reduce(list(CAST(trunc(strike * 100) AS BIGINT) ORDER BY strike), lambda a, b: gcd(a, b)) / 100 AS step
+FROM p GROUP BY symbol"""
+
+STRIKE_STEP_MIN_GAP_SQL = f"""
+WITH {K.CONTRACTS_SQL},
+s AS (SELECT DISTINCT symbol, strike FROM clean
+      WHERE exchange = 'NFO' AND kind = 'OPT' AND option_type = 'CE' AND strike IS NOT NULL)
+SELECT symbol, min(gap) AS min_gap FROM (
+  SELECT symbol, strike - lag(strike) OVER (PARTITION BY symbol ORDER BY strike) AS gap FROM s)
+GROUP BY symbol"""
+
+MONTHLY_EXPIRY_SQL = f"""
+WITH {K.CONTRACTS_SQL},
+m AS (SELECT symbol, max(expiry) AS expiry FROM clean WHERE instrument_type = 'OPTIDX' AND expiry IS NOT NULL
+      GROUP BY symbol, date_trunc('month', expiry))
+SELECT symbol, n, expiry FROM (
+  SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY expiry) - 1 AS INT) AS n, expiry FROM m)
+WHERE n IN (0, 1)"""
+
+OPTION_SLICE_SQL = f"""
+WITH {K.CONTRACTS_SQL}
+SELECT * FROM clean WHERE kind = 'OPT' AND symbol = 'NIFTY' AND expiry = DATE '2024-04-25'
+  AND option_type = 'CE' AND strike BETWEEN 21900 AND 22400"""
+
+LOOKUP_BY_SYMBOL_SQL = f"""
+WITH {K.CONTRACTS_SQL},
+spot AS (SELECT symbol, min(token) AS token, arg_min(trading_symbol, token) AS trading_symbol,
+         arg_min(exchange, token) AS exchange
+         FROM clean WHERE exchange = 'NSE' AND kind = 'SPOT' GROUP BY symbol)
+SELECT r.request_id, r.symbol, s.exchange, s.token, s.trading_symbol
+FROM lookup_requests r LEFT JOIN spot s ON s.symbol = CASE upper(r.symbol) WHEN 'NIFTY' THEN 'NIFTY 50'
+  WHEN 'BANKNIFTY' THEN 'NIFTY BANK' ELSE upper(r.symbol) END
+WHERE r.expiry IS NULL"""
+
+LOOKUP_BY_TOKEN_SQL = f"""
+WITH {K.CONTRACTS_SQL}
+SELECT t.exch, t.token, c.symbol, c.trading_symbol, c.kind, c.instrument_type, c.expiry, c.strike, c.option_type,
+  c.lot_size
+FROM (SELECT DISTINCT exch, token FROM ticks) t LEFT JOIN contracts c ON t.exch = c.exchange AND t.token = c.token"""
+
+LOOKUP_FUTURE_SQL = f"""
+WITH {K.CONTRACTS_SQL},
+f AS (SELECT symbol, expiry, arg_min(exchange, (exchange, token)) AS exchange, arg_min(token, (exchange, token)) AS token,
+        arg_min(trading_symbol, (exchange, token)) AS trading_symbol, arg_min(lot_size, (exchange, token)) AS lot_size
+      FROM clean WHERE kind = 'FUT' GROUP BY symbol, expiry)
+SELECT r.request_id, r.symbol, r.expiry, f.exchange, f.token, f.trading_symbol, f.lot_size
+FROM lookup_requests r LEFT JOIN f ON f.symbol = upper(r.symbol) AND f.expiry = r.expiry
+WHERE r.expiry IS NOT NULL AND r.strike IS NULL AND r.option_type IS NULL"""
+
+LOAD_WATCHLIST_SQL = """
+SELECT symbol, CAST(trunc(try_cast(trim(lots) AS DECIMAL(38, 10))) AS BIGINT) AS lots
+FROM watchlist WHERE symbol IS NOT NULL AND trim(symbol) <> ''"""
+
+FRONT_MONTH_FUTURES_SQL = f"""
+WITH {K.CONTRACTS_SQL},
+front AS (SELECT min(expiry) AS e FROM clean WHERE kind = 'FUT' AND symbol = 'RELIANCE'),
+f AS (SELECT symbol, arg_min(expiry, (exchange, token)) AS expiry, arg_min(exchange, (exchange, token)) AS exchange,
+        arg_min(token, (exchange, token)) AS token, arg_min(trading_symbol, (exchange, token)) AS trading_symbol,
+        arg_min(lot_size, (exchange, token)) AS lot_size
+      FROM clean WHERE kind = 'FUT' AND expiry = (SELECT e FROM front) GROUP BY symbol),
+w AS ({LOAD_WATCHLIST_SQL})
+SELECT w.symbol, w.lots, f.expiry, f.exchange, f.token, f.trading_symbol, f.lot_size FROM w JOIN f ON w.symbol = f.symbol"""

@@ -150,3 +150,152 @@ def alligator(spark: SparkSession, base: str) -> DataFrame:
 def heikin_ashi(spark: SparkSession, base: str) -> DataFrame:
     """Heikin-Ashi bars floored to the tick grid."""
     return RC.heikin_ashi(K.bars(spark, base)).select(*KEY, "ha_open", "ha_high", "ha_low", "ha_close", "volume")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _rows(n: int) -> str:
+    return f"(PARTITION BY token ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+_SERIES = "(PARTITION BY token ORDER BY ts)"
+
+SMA_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, close, CASE WHEN count(close) OVER w = 14 THEN avg(close) OVER w END AS sma
+FROM bars WINDOW w AS {_rows(14)}"""
+
+WMA_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, close,
+  ({" + ".join(f"{i} * lag(close, {14 - i}) OVER s" if i < 14 else "14 * close" for i in range(1, 15))}) / 105.0 AS wma
+FROM bars WINDOW s AS {_SERIES}"""
+
+ROLLING_EXTREMES_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, close, CASE WHEN count(close) OVER w = 10 THEN max(close) OVER w END AS roll_max,
+  CASE WHEN count(close) OVER w = 10 THEN min(close) OVER w END AS roll_min
+FROM bars WINDOW w AS {_rows(10)}"""
+
+SHIFT_BARS_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, close, lag(close) OVER s AS prev_close, lead(close) OVER s AS next_close
+FROM bars WINDOW s AS {_SERIES}"""
+
+BOLLINGER_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, close,
+  CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w + 2.0 * stddev_samp(close) OVER w END AS upper,
+  CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w END AS middle,
+  CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w - 2.0 * stddev_samp(close) OVER w END AS lower
+FROM bars WINDOW w AS {_rows(20)}"""
+
+DONCHIAN_SQL = f"""
+WITH {K.BARS_SQL},
+d AS (
+  SELECT token, ts, CASE WHEN count(high) OVER w = 20 THEN max(high) OVER w END AS upper,
+    CASE WHEN count(low) OVER w = 20 THEN min(low) OVER w END AS lower
+  FROM bars WINDOW w AS {_rows(20)}
+)
+SELECT token, ts, upper, (upper + lower) / 2 AS middle, lower FROM d"""
+
+TRUE_RANGE_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, CASE WHEN lag(ts) OVER s IS NOT NULL THEN greatest(abs(high - low),
+  abs(high - lag(close) OVER s), abs(low - lag(close) OVER s)) END AS tr
+FROM bars WINDOW s AS {_SERIES}"""
+
+VWAP_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, CASE WHEN sum(volume) OVER d <> 0 THEN sum(close * volume) OVER d / sum(volume) OVER d END AS vwap
+FROM bars WINDOW d AS (PARTITION BY token, CAST(ts AS DATE) ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+FRACTALS_SQL = f"""
+WITH {K.BARS_SQL},
+f AS (
+  SELECT token, ts,
+    coalesce(lag(high, 2) OVER s > high AND lag(high, 2) OVER s > lag(high, 1) OVER s
+      AND lag(high, 2) OVER s > lag(high, 3) OVER s AND lag(high, 2) OVER s > lag(high, 4) OVER s, FALSE) AS hi,
+    coalesce(lag(low, 2) OVER s < low AND lag(low, 2) OVER s < lag(low, 1) OVER s
+      AND lag(low, 2) OVER s < lag(low, 3) OVER s AND lag(low, 2) OVER s < lag(low, 4) OVER s, FALSE) AS lo,
+    lag(high, 2) OVER s AS h2, lag(low, 2) OVER s AS l2
+  FROM bars WINDOW s AS {_SERIES}
+)
+SELECT token, ts, hi AND NOT lo AS swing_high, lo AND NOT hi AS swing_low,
+  CASE WHEN hi AND NOT lo THEN h2 WHEN lo AND NOT hi THEN l2 END AS swing_value
+FROM f"""
+
+STOCHASTIC_SQL = f"""
+WITH {K.BARS_SQL},
+r AS (
+  SELECT token, ts, CASE WHEN count(high) OVER w = 14 AND count(low) OVER w = 14
+      AND max(high) OVER w <> min(low) OVER w
+    THEN 100 * (close - min(low) OVER w) / (max(high) OVER w - min(low) OVER w) END AS raw
+  FROM bars WINDOW w AS {_rows(14)}
+),
+k AS (SELECT token, ts, CASE WHEN count(raw) OVER w = 3 THEN avg(raw) OVER w END AS pct_k FROM r WINDOW w AS {_rows(3)})
+SELECT token, ts, pct_k, CASE WHEN count(pct_k) OVER w = 3 THEN avg(pct_k) OVER w END AS pct_d
+FROM k WINDOW w AS {_rows(3)}"""
+
+_PREV_DAY_SQL = f"""
+{K.BARS_SQL},
+his AS (
+  SELECT token, CAST(ts AS DATE) AS day, first(open ORDER BY ts) AS o, max(high) AS h, min(low) AS l,
+    last(close ORDER BY ts) AS c, sum(volume) AS v
+  FROM bars GROUP BY token, CAST(ts AS DATE)
+),
+lv AS (
+  SELECT token, day, o AS "O", lag(h) OVER d AS "H", lag(l) OVER d AS "L", lag(c) OVER d AS "C"
+  FROM his WHERE o IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL AND c IS NOT NULL AND v IS NOT NULL
+  WINDOW d AS (PARTITION BY token ORDER BY day)
+),
+j AS (SELECT b.token, b.ts, lv."O", lv."H", lv."L", lv."C" FROM bars b LEFT JOIN lv
+      ON b.token = lv.token AND CAST(b.ts AS DATE) = lv.day)"""
+
+_P = '(("H" + "L" + "C") / 3)'
+
+PIVOT_CPR_SQL = f"""
+WITH {_PREV_DAY_SQL}
+SELECT token, ts, {_P} AS pivot,
+  greatest(("H" + "L") / 2, 2 * {_P} - ("H" + "L") / 2) AS tc, least(("H" + "L") / 2, 2 * {_P} - ("H" + "L") / 2) AS bc,
+  2 * {_P} - "L" AS r1, 2 * {_P} - "H" AS s1, {_P} + ("H" - "L") AS r2, {_P} - ("H" - "L") AS s2,
+  "H" + 2 * ({_P} - "L") AS r3, "L" - 2 * ("H" - {_P}) AS s3, "H" + 3 * ({_P} - "L") AS r4, "L" - 3 * ("H" - {_P}) AS s4,
+  "H" + 4 * ({_P} - "L") AS r5, "L" - 4 * ("H" - {_P}) AS s5
+FROM j"""
+
+PIVOT_CLASSIC_SQL = f"""
+WITH {_PREV_DAY_SQL}
+SELECT token, ts, {_P} AS pivot, 2 * {_P} - "L" AS r1, 2 * {_P} - "H" AS s1,
+  {_P} + 1 * ("H" - "L") AS r2, {_P} - 1 * ("H" - "L") AS s2, {_P} + 2 * ("H" - "L") AS r3, {_P} - 2 * ("H" - "L") AS s3,
+  {_P} + 3 * ("H" - "L") AS r4, {_P} - 3 * ("H" - "L") AS s4
+FROM j"""
+
+_X = 'CASE WHEN "O" >= "C" THEN 2 * "H" + "L" + "C" ELSE "H" + 2 * "L" + "C" END'
+
+PIVOT_DEMARK_SQL = f"""
+WITH {_PREV_DAY_SQL}
+SELECT token, ts, {_X} / 4 AS pivot, {_X} / 2 - "L" AS r1, {_X} / 2 - "H" AS s1 FROM j"""
+
+_WP = '(("H" + "L" + 2 * "O") / 4)'
+
+PIVOT_WOODIE_SQL = f"""
+WITH {_PREV_DAY_SQL}
+SELECT token, ts, {_WP} AS pivot, 2 * {_WP} - "L" AS r1, 2 * {_WP} - "H" AS s1,
+  {_WP} + ("H" - "L") AS r2, {_WP} - ("H" - "L") AS s2, "H" + 2 * ({_WP} - "L") AS r3, "L" - 2 * ("H" - {_WP}) AS s3,
+  "H" + 2 * ({_WP} - "L") + ("H" - "L") AS r4, "L" - 2 * ("H" - {_WP}) + ("H" - "L") AS s4
+FROM j"""
+
+PIVOT_FIBONACCI_SQL = f"""
+WITH {_PREV_DAY_SQL}
+SELECT token, ts, {_P} AS pivot, {_P} + 0.382::DOUBLE * ("H" - "L") AS r1, {_P} - 0.382::DOUBLE * ("H" - "L") AS s1,
+  {_P} + 0.618::DOUBLE * ("H" - "L") AS r2, {_P} - 0.618::DOUBLE * ("H" - "L") AS s2,
+  {_P} + ("H" - "L") AS r3, {_P} - ("H" - "L") AS s3
+FROM j"""
+
+PIVOT_CAMARILLA_SQL = f"""
+WITH {_PREV_DAY_SQL}
+SELECT token, ts, "C" + ("H" - "L") * 1.1::DOUBLE / 6 AS r2, "C" - ("H" - "L") * 1.1::DOUBLE / 6 AS s2,
+  "C" + ("H" - "L") * 1.1::DOUBLE / 4 AS r3, "C" - ("H" - "L") * 1.1::DOUBLE / 4 AS s3,
+  "C" + ("H" - "L") * 1.1::DOUBLE / 2 AS r4, "C" - ("H" - "L") * 1.1::DOUBLE / 2 AS s4
+FROM j"""

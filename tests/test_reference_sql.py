@@ -1,0 +1,73 @@
+"""Each job equals its reference SQL, run in DuckDB over the same stored tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from marketframe.plans import accounts as PA
+from marketframe.plans import bars as PB
+from marketframe.plans import contracts as PC
+from marketframe.plans import indicators as PI
+from tests.compare import duckdb_rows, same_rows
+
+CASES = {
+    "floor_to_tick": (PB.floor_to_tick, PB.FLOOR_TO_TICK_SQL),
+    "ticks_to_bars": (PB.ticks_to_bars, PB.TICKS_TO_BARS_SQL),
+    "last_price": (PB.last_price, PB.LAST_PRICE_SQL),
+    "session_filter": (PB.session_filter, PB.SESSION_FILTER_SQL),
+    "tag_ticks": (PB.tag_ticks, PB.TAG_TICKS_SQL),
+    "normalize_bars": (PB.normalize_bars, PB.NORMALIZE_BARS_SQL),
+    "history_bar_load": (PB.history_bar_load, PB.HISTORY_BAR_LOAD_SQL),
+    "load_bars": (PB.load_bars, PB.LOAD_BARS_SQL),
+    "resample_bars": (PB.resample_bars, PB.RESAMPLE_BARS_SQL),
+    "trading_calendar": (PB.trading_calendar, PB.TRADING_CALENDAR_SQL),
+    "opening_range": (PB.opening_range, PB.OPENING_RANGE_SQL),
+    "daily_history_build": (PB.daily_history_build, PB.DAILY_HISTORY_BUILD_SQL),
+    "merge_history_live": (PB.merge_history_live, PB.MERGE_HISTORY_LIVE_SQL),
+    "minute_bar_build": (PB.minute_bar_build, PB.MINUTE_BAR_BUILD_SQL),
+    "band_breach_scan": (PB.band_breach_scan, PB.BAND_BREACH_SCAN_SQL),
+    "sma": (PI.sma, PI.SMA_SQL),
+    "wma": (PI.wma, PI.WMA_SQL),
+    "rolling_extremes": (PI.rolling_extremes, PI.ROLLING_EXTREMES_SQL),
+    "shift_bars": (PI.shift_bars, PI.SHIFT_BARS_SQL),
+    "bollinger": (PI.bollinger, PI.BOLLINGER_SQL),
+    "donchian": (PI.donchian, PI.DONCHIAN_SQL),
+    "true_range": (PI.true_range, PI.TRUE_RANGE_SQL),
+    "vwap": (PI.vwap, PI.VWAP_SQL),
+    "fractals": (PI.fractals, PI.FRACTALS_SQL),
+    "stochastic": (PI.stochastic, PI.STOCHASTIC_SQL),
+    "pivot_cpr": (PI.pivot_cpr, PI.PIVOT_CPR_SQL),
+    "pivot_classic": (PI.pivot_classic, PI.PIVOT_CLASSIC_SQL),
+    "pivot_demark": (PI.pivot_demark, PI.PIVOT_DEMARK_SQL),
+    "pivot_woodie": (PI.pivot_woodie, PI.PIVOT_WOODIE_SQL),
+    "pivot_fibonacci": (PI.pivot_fibonacci, PI.PIVOT_FIBONACCI_SQL),
+    "pivot_camarilla": (PI.pivot_camarilla, PI.PIVOT_CAMARILLA_SQL),
+    "load_contracts": (PC.load_contracts, PC.LOAD_CONTRACTS_SQL),
+    "clean_contracts": (PC.clean_contracts, PC.CLEAN_CONTRACTS_SQL),
+    "expiry_list": (PC.expiry_list, PC.EXPIRY_LIST_SQL),
+    "nth_expiry": (PC.nth_expiry, PC.NTH_EXPIRY_SQL),
+    "strike_list": (PC.strike_list, PC.STRIKE_LIST_SQL),
+    "strike_step_gcd": (PC.strike_step_gcd, PC.STRIKE_STEP_GCD_SQL),
+    "strike_step_min_gap": (PC.strike_step_min_gap, PC.STRIKE_STEP_MIN_GAP_SQL),
+    "monthly_expiry": (PC.monthly_expiry, PC.MONTHLY_EXPIRY_SQL),
+    "option_slice": (PC.option_slice, PC.OPTION_SLICE_SQL),
+    "lookup_by_symbol": (PC.lookup_by_symbol, PC.LOOKUP_BY_SYMBOL_SQL),
+    "lookup_by_token": (PC.lookup_by_token, PC.LOOKUP_BY_TOKEN_SQL),
+    "lookup_future": (PC.lookup_future, PC.LOOKUP_FUTURE_SQL),
+    "load_watchlist": (PC.load_watchlist, PC.LOAD_WATCHLIST_SQL),
+    "front_month_futures": (PC.front_month_futures, PC.FRONT_MONTH_FUTURES_SQL),
+    "normalize_orders": (PA.normalize_orders, PA.NORMALIZE_ORDERS_SQL),
+    "position_status": (PA.position_status, PA.POSITION_STATUS_SQL),
+    "find_orders": (PA.find_orders, PA.FIND_ORDERS_SQL),
+    "related_orders": (PA.related_orders, PA.RELATED_ORDERS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, sf001, name):
+    job, sql = CASES[name]
+    df = job(spark, sf001)
+    cols, expected = duckdb_rows(sf001, sql)
+    assert cols == df.columns
+    problem = same_rows([tuple(r) for r in df.collect()], expected)
+    assert problem is None, problem
