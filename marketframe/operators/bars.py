@@ -12,7 +12,6 @@ from marketframe.functions import (
     floor_to_tick,
     floor_to_tick_exact,
     in_session,
-    order_key,
     seconds_of_day,
 )
 from marketframe.functions.timecols import hms
@@ -42,29 +41,38 @@ def ticks_to_bars(ticks: DataFrame, period: str = "1 minute", sessions=None) ->
 
     Ticks before their session start are dropped; later ones count. Open and close follow
     (ts, seq) order, so exact repeats and arrival order never change a bar. Volume is 0, as
-    on live bars. The aggregation is hash-based with a map-side partial step, so a hot
-    instrument is combined before the shuffle.
+    on live bars.
+
+    The order is applied in two hash aggregations with plain long keys: first per tick
+    timestamp (ordered by seq), then per bar (ordered by timestamp). Both have a map-side
+    partial step, so a hot instrument is combined before each shuffle, and the second
+    shuffle only moves one row per instrument and timestamp.
     """
-    key = order_key("ts", "seq")
-    p = floor_to_tick("price")
     kept = ticks.filter(after_session_start("exch", "ts", sessions)).select(
-        "exch", "token", F.window("ts", period).start.alias("ts"), p.alias("p"), key.alias("k")
+        "exch", "token", "ts", "seq", F.window("ts", period).start.alias("_bar"), floor_to_tick("price").alias("p")
+    )
+    per_ts = kept.groupBy("exch", "token", "_bar", "ts").agg(
+        F.min_by("p", "seq").alias("_o"),
+        F.max("p").alias("_h"),
+        F.min("p").alias("_l"),
+        F.max_by("p", "seq").alias("_c"),
     )
-    return kept.groupBy("exch", "token", "ts").agg(
-        F.min_by("p", "k").alias("open"),
-        F.max("p").alias("high"),
-        F.min("p").alias("low"),
-        F.max_by("p", "k").alias("close"),
+    return per_ts.groupBy("exch", "token", F.col("_bar").alias("ts")).agg(
+        F.min_by("_o", "ts").alias("open"),
+        F.max("_h").alias("high"),
+        F.min("_l").alias("low"),
+        F.max_by("_c", "ts").alias("close"),
         F.lit(0).cast("long").alias("volume"),
     )
 
 
 def last_price(ticks: DataFrame) -> DataFrame:
-    """Latest tick per (exch, token) in (ts, seq) order, with its floored price."""
-    key = order_key("ts", "seq")
-    last = ticks.select("exch", "token", "ts", "price", key.alias("k")).groupBy("exch", "token").agg(
-        F.max("ts").alias("ts"), F.max_by("price", "k").alias("price")
-    )
+    """Latest tick per (exch, token) in (ts, seq) order, with its floored price.
+
+    Two hash aggregations with long keys, as in ``ticks_to_bars``.
+    """
+    per_ts = ticks.groupBy("exch", "token", "ts").agg(F.max_by("price", "seq").alias("_p"))
+    last = per_ts.groupBy("exch", "token").agg(F.max("ts").alias("ts"), F.max_by("_p", "ts").alias("price"))
     return last.select("exch", "token", "ts", floor_to_tick("price").alias("price"))
 
 

@@ -99,7 +99,12 @@ def _missing(v) -> bool:
 
 def values(series: pd.Series) -> list:
     """A column as Python values with NULL (NaN/NaT/None) as None."""
-    return [None if _missing(v) else v for v in series.tolist()]
+    missing = series.isna()
+    if not missing.any():
+        return series.tolist()
+    out = series.astype(object)
+    out[missing.to_numpy()] = None
+    return out.tolist()
 
 
 def nullable(col: list) -> pd.Series:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import bars as B
 from marketframe.operators import signals as S
 from marketframe.plans import common as K
-from marketframe.sources import output_path, output_root
+from marketframe.sources import output_path
 
 PASSTHROUGH = ("volume", "close", "exchange")
 
@@ -39,13 +39,14 @@ def position_events(spark: SparkSession, base: str) -> DataFrame:
     return S.position_events(_frame(spark, base)).select(*S.EVENT_COLUMNS)
 
 
-def _events_and_contracts(spark: SparkSession, base: str, bars: DataFrame | None = None):
-    # The events feed both the contract rows and the log; checkpointing them runs the
-    # ordered scan once and cuts the lineage the two consumers would otherwise repeat.
+def _events_and_contracts(spark: SparkSession, base: str, bars: DataFrame | None = None, name: str = "signal"):
+    # The events feed both the contract rows and the log. Writing them once as a table in
+    # the shared folder runs the ordered scans a single time and cuts the lineage the two
+    # consumers would otherwise repeat (an RDD checkpoint would compute it twice).
     keys = ("token",) if bars is None else KEYS_LIVE
-    events = S.position_events(_frame(spark, base, bars, keys), keys=keys)
-    output_root(spark)  # a checkpoint folder must be set before checkpoint()
-    events = events.checkpoint(eager=True)
+    path = output_path(spark, f"{name}_events")
+    S.position_events(_frame(spark, base, bars, keys), keys=keys).write.mode("overwrite").parquet(path)
+    events = spark.read.parquet(path)
     rows = S.select_contracts(
         events, K.contracts(spark, base), K.steps(spark, base), K.watchlist(spark, base), K.STRIKE_DEVIATION
     )
@@ -59,7 +60,7 @@ def select_contracts(spark: SparkSession, base: str) -> DataFrame:
 
 def signal_log(spark: SparkSession, base: str, bars: DataFrame | None = None, name: str = "signal_log") -> DataFrame:
     """Every event with its reason and contract, stored by day; a rerun replaces its days."""
-    events, rows = _events_and_contracts(spark, base, bars)
+    events, rows = _events_and_contracts(spark, base, bars, name)
     log = S.signal_log(events, rows)
     path = output_path(spark, name)
     S.write_signal_log(log, path)

@@ -48,8 +48,9 @@ def load_contracts(raw: DataFrame) -> DataFrame:
         F.when(ot.isin("CE", "PE"), ot).alias("option_type"),
         F.col("lot_size").cast("long").alias("lot_size"),
     )
-    # Rows equal in (exchange, token) are copies of one contract.
-    return out.dropDuplicates(["exchange", "token"])
+    # Rows equal in (exchange, token) are copies of one contract, so a plain distinct
+    # (a hash aggregation on all columns) leaves one row per key.
+    return out.distinct()
 
 
 def clean_contracts(
