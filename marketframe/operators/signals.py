@@ -109,66 +109,86 @@ def _gt(a, b):
     return a is not None and b is not None and a > b
 
 
+class PositionMachine:
+    """One instrument's position within one day: entry, arming, trailing and exits.
+
+    ``step`` takes one bar before the exit time with the previous bar's values (t-1) and
+    the bar's gated signal, and returns the events it causes. ``day_exit`` closes what is
+    still open at the day's last such bar. Shared by the batch scan and the live stream.
+    """
+
+    def __init__(self, state: dict | None = None):
+        self.s = state or {"side": None, "stop": None, "mark": None, "armed": False, "last": None,
+                           "entry_ts": None, "entry_close": None, "exchange": None, "token": None}
+
+    def _event(self, ts, event):
+        s = self.s
+        return (s["token"], ts, event, s["side"], s["stop"], s["mark"], s["exchange"], s["entry_ts"], s["entry_close"])
+
+    def step(self, ts, hc, ph, pl, pc, pu, plw, sig, sig_stop, gated, close, exch, token) -> list:
+        s, events = self.s, []
+        s["token"] = token
+        if s["side"] is None and gated:
+            s.update(side=sig, stop=sig_stop, mark=None, armed=False, entry_ts=ts, entry_close=close, exchange=exch)
+            events.append(self._event(ts, "entry"))
+        side = s["side"]
+        if side == "BUY":
+            if _lt(hc, s["stop"]):
+                events.append(self._event(ts, "exit_stop"))
+                s["side"] = None
+            elif not s["armed"]:
+                if _gt(ph, pu):
+                    s["armed"], s["mark"] = True, pl
+                    events.append(self._event(ts, "arm"))
+            elif _gt(pl, s["mark"]):
+                s["mark"] = pl
+                events.append(self._event(ts, "trail"))
+            elif _lt(pc, s["mark"]):
+                events.append(self._event(ts, "exit_trail"))
+                s["side"] = None
+        elif side == "SELL":
+            if _gt(hc, s["stop"]):
+                events.append(self._event(ts, "exit_stop"))
+                s["side"] = None
+            elif not s["armed"]:
+                if _lt(pl, plw):
+                    s["armed"], s["mark"] = True, ph
+                    events.append(self._event(ts, "arm"))
+            elif _lt(ph, s["mark"]):
+                s["mark"] = ph
+                events.append(self._event(ts, "trail"))
+            elif _gt(pc, s["mark"]):
+                events.append(self._event(ts, "exit_trail"))
+                s["side"] = None
+        s["last"] = ts
+        return events
+
+    def day_exit(self) -> list:
+        if self.s["side"] is None:
+            return []
+        event = self._event(self.s["last"], "exit_day")
+        self.s["side"] = None
+        return [event]
+
+
 class PositionKernel:
-    """One position per instrument and day: entry, arming, trailing and the three exits."""
+    """Drives ``PositionMachine`` over one (instrument, day) group of an ordered scan."""
+
+    COLUMNS = ("ts", "ha_close", "p_high", "p_low", "p_close", "p_upper", "p_lower",
+               "side", "stop", "gated", "close", "exchange", "token")
 
     def init(self, key):
-        return {"side": None, "stop": None, "mark": None, "armed": False, "last": None,
-                "entry_ts": None, "entry_close": None, "exchange": None, "token": None}
+        return PositionMachine()
 
-    def process(self, key, s, rows: pd.DataFrame):
+    def process(self, key, machine, rows: pd.DataFrame):
+        cols = [values(rows[c]) for c in self.COLUMNS]
         events = []
-        cols = [values(rows[c]) for c in
-                ("ts", "ha_close", "p_high", "p_low", "p_close", "p_upper", "p_lower",
-                 "side", "stop", "gated", "close", "exchange", "token")]
-
-        def emit(ts, event):
-            events.append((s["token"], ts, event, s["side"], s["stop"], s["mark"], s["exchange"],
-                           s["entry_ts"], s["entry_close"]))
-
-        for ts, hc, ph, pl, pc, pu, plw, sig, sig_stop, gated, close, exch, token in zip(*cols):
-            s["token"] = token
-            if s["side"] is None and gated:
-                s.update(side=sig, stop=sig_stop, mark=None, armed=False, entry_ts=ts,
-                         entry_close=close, exchange=exch)
-                emit(ts, "entry")
-            side = s["side"]
-            if side == "BUY":
-                if _lt(hc, s["stop"]):
-                    emit(ts, "exit_stop")
-                    s["side"] = None
-                elif not s["armed"]:
-                    if _gt(ph, pu):
-                        s["armed"], s["mark"] = True, pl
-                        emit(ts, "arm")
-                elif _gt(pl, s["mark"]):
-                    s["mark"] = pl
-                    emit(ts, "trail")
-                elif _lt(pc, s["mark"]):
-                    emit(ts, "exit_trail")
-                    s["side"] = None
-            elif side == "SELL":
-                if _gt(hc, s["stop"]):
-                    emit(ts, "exit_stop")
-                    s["side"] = None
-                elif not s["armed"]:
-                    if _lt(pl, plw):
-                        s["armed"], s["mark"] = True, ph
-                        emit(ts, "arm")
-                elif _lt(ph, s["mark"]):
-                    s["mark"] = ph
-                    emit(ts, "trail")
-                elif _gt(pc, s["mark"]):
-                    emit(ts, "exit_trail")
-                    s["side"] = None
-            s["last"] = ts
-        return s, _frame(events)
-
-    def finish(self, key, s):
-        if s["side"] is None:
-            return None
-        return _frame([(s["token"], s["last"], "exit_day", s["side"], s["stop"], s["mark"], s["exchange"],
-                        s["entry_ts"], s["entry_close"])])
+        for vals in zip(*cols):
+            events.extend(machine.step(*vals))
+        return machine, _frame(events)
+
+    def finish(self, key, machine):
+        return _frame(machine.day_exit())
 
 
 def _frame(events: list) -> pd.DataFrame | None:

@@ -34,8 +34,8 @@ OUTPUT_SCHEMA = (
     "exch string, token bigint, ts timestamp_ntz, ha_open double, ha_high double, ha_low double, "
     "ha_close double, upper double, middle double, lower double"
 )
-BAR_STATE = "ts timestamp_ntz, open double, high double, low double, close double, volume bigint"
-_BAR_FIELDS = ("ts", "open", "high", "low", "close", "volume")
+BAR_STATE = "ts timestamp_ntz, open double, high double, low double, close double, volume bigint, expiry_day boolean"
+_BAR_FIELDS = ("ts", "open", "high", "low", "close", "volume", "expiry_day")
 _MINUTE = dt.timedelta(minutes=1)
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -107,6 +107,7 @@ def _merge(hist: dict | None, live: dict | None) -> dict:
         "low": pick(hist["low"], live["low"], min),
         "close": live["close"] if live["close"] is not None else hist["close"],
         "volume": pick(hist["volume"], live["volume"], sum),
+        "expiry_day": hist.get("expiry_day") or live.get("expiry_day"),
     }
 
 
@@ -164,20 +165,17 @@ class IndicatorProcessor(StatefulProcessor):
     # -- callbacks
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        rows = [{c: _clean(r[c]) for c in _BAR_FIELDS}
+        rows = [{c: _clean(r.get(c)) for c in _BAR_FIELDS}
                 for r in initialState.to_dict("records")]
         self._set_pending(sorted(rows, key=lambda r: r["ts"]) + self._pending())
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        live = []
-        for pdf in rows:
-            for r in pdf.to_dict("records"):
-                live.append({c: _clean(r[c]) for c in _BAR_FIELDS})
-        live.sort(key=lambda r: r["ts"])
+    def _release(self, key, live: list[dict], watermark_ms: int):
+        """Merge live bars with stored ones and emit, in time order, everything now final:
+        stored bars before each live bar, the live bars, and stored bars whose minute the
+        watermark has passed. The rest stays pending."""
+        live = sorted(live, key=lambda r: r["ts"])
         pending = self._pending()
-        s = self._load()
-        ordered = []
-        i = 0
+        ordered, i = [], 0
         for bar in live:
             while i < len(pending) and pending[i]["ts"] < bar["ts"]:
                 ordered.append(pending[i])
@@ -187,25 +185,36 @@ class IndicatorProcessor(StatefulProcessor):
                 hist = pending[i]
                 i += 1
             ordered.append(_merge(hist, bar))
-        out = self._emit(key, s, ordered)
-        self._save(s)
+        while i < len(pending) and _ms(pending[i]["ts"] + _MINUTE) <= watermark_ms:
+            ordered.append(pending[i])
+            i += 1
+        out = None
+        if ordered:
+            s = self._load()
+            out = self._emit(key, s, ordered)
+            self._save(s)
         self._set_pending(pending[i:])
-        if out is not None:
-            yield out
+        return out
+
+    def _after(self, key, watermark_ms: int):
+        """Work due once the batch's bars are out (none for plain indicators)."""
+        return None
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        live = []
+        for pdf in rows:
+            for r in pdf.to_dict("records"):
+                live.append({c: _clean(r.get(c)) for c in _BAR_FIELDS})
+        watermark = timerValues.getCurrentWatermarkInMs()
+        for out in (self._release(key, live, watermark), self._after(key, watermark)):
+            if out is not None:
+                yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
-        pending = self._pending()
-        ready = [b for b in pending if _ms(b["ts"] + _MINUTE) <= watermark]
-        if not ready:
-            self._set_pending(pending)
-            return
-        s = self._load()
-        out = self._emit(key, s, ready)
-        self._save(s)
-        self._set_pending(pending[len(ready):])
-        if out is not None:
-            yield out
+        for out in (self._release(key, [], watermark), self._after(key, watermark)):
+            if out is not None:
+                yield out
 
     def close(self) -> None:
         pass
@@ -220,7 +229,8 @@ def stream_indicators(ticks: DataFrame, history: DataFrame, n: int = 20, k: floa
     ship_by_value(__name__, "marketframe.operators.recursive", "marketframe.operators.scan")
     live = closed_bars(ticks, watermark)
     hist = history.select(
-        F.col("exchange").alias("exch"), "token", "ts", "open", "high", "low", "close", "volume"
+        F.col("exchange").alias("exch"), "token", "ts", "open", "high", "low", "close", "volume",
+        F.lit(False).alias("expiry_day"),
     ).groupBy("exch", "token")
     return live.groupBy("exch", "token").transformWithStateInPandas(
         statefulProcessor=IndicatorProcessor(n, k),
