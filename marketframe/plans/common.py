@@ -62,7 +62,7 @@ contracts AS (
     instrument_type,
     CASE WHEN exch = 'CDS' THEN CAST(try_strptime(expiry_date, '%d-%m-%Y') AS DATE)
          ELSE CAST(try_strptime(expiry_date, '%Y-%m-%d') AS DATE) END AS expiry,
-    CASE WHEN instrument_type NOT LIKE 'FUT%' AND option_type IN ('CE', 'PE')
+    CASE WHEN NOT coalesce(instrument_type LIKE 'FUT%', FALSE) AND option_type IN ('CE', 'PE')
          THEN strike_price END AS strike,
     CASE WHEN option_type IN ('CE', 'PE') THEN option_type END AS option_type,
     lot_size

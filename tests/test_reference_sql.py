@@ -71,3 +71,21 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert cols == df.columns
     problem = same_rows([tuple(r) for r in df.collect()], expected)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    import os
+
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), "odd")
+    if not os.path.isdir(base):
+        pytest.skip("no odd-row tables next to the scale folders")
+    job, sql = CASES[name]
+    df = job(spark, base)
+    cols, expected = duckdb_rows(base, sql)
+    assert cols == df.columns
+    problem = same_rows([tuple(r) for r in df.collect()], expected)
+    assert problem is None, problem
