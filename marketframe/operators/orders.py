@@ -53,11 +53,15 @@ def rejected_at_latest(order_book: DataFrame) -> DataFrame:
 
 
 def open_positions_detail(status: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Open positions of each user's latest snapshot, with contract details and size in lots."""
-    w = Window.partitionBy("user")
-    latest = status.withColumn("_last", F.max("fetched_at").over(w)).filter(
-        (F.col("fetched_at") == F.col("_last")) & (F.col("status") == "open")
-    )
+    """Open positions of each user's latest snapshot, with contract details and size in lots.
+
+    The latest snapshot time per user is an aggregate (combined map-side, so a user with
+    most of the rows is no hot task), joined back on (user, time); NULL users form one group.
+    """
+    last = status.groupBy("user").agg(F.max("fetched_at").alias("_last"))
+    latest = status.join(
+        last, status.user.eqNullSafe(last.user) & (status.fetched_at == last._last), "left_semi"
+    ).filter(F.col("status") == "open")
     master = contracts.select(
         F.col("exchange").alias("_exch"), F.col("token").alias("_tok"),
         "symbol", "kind", "expiry", "strike", "option_type", "lot_size",

@@ -92,3 +92,32 @@ WITH latest AS (
 )
 SELECT g.nstordno, r.nstordno AS related_nstordno, g.sym
 FROM latest g JOIN latest r ON g.sym = r.sym WHERE g.status = 'rejected'"""
+
+OPEN_POSITIONS_DETAIL_SQL = f"""
+WITH {K.CONTRACTS_SQL}, ps AS ({POSITION_STATUS_SQL}),
+lastsnap AS (SELECT "user", max(fetched_at) AS l FROM ps GROUP BY "user")
+SELECT p."user", p.fetched_at, p.exchange, p.token, p.tsym, p.pcode, p.netqty, c.symbol, c.kind, c.expiry, c.strike,
+  c.option_type, c.lot_size, CASE WHEN c.lot_size <> 0 THEN p.netqty / c.lot_size END AS lots
+FROM ps p JOIN lastsnap s ON p."user" IS NOT DISTINCT FROM s."user" AND p.fetched_at = s.l
+LEFT JOIN contracts c ON p.exchange = c.exchange AND try_cast(trim(p.token) AS BIGINT) = c.token
+WHERE p.status = 'open'"""
+
+ACCOUNT_SNAPSHOT_LOAD_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nstordno ORDER BY fetched_at DESC,
+      validity, trgprc, trantype, trsym, rej_reason, qty, pcode, prc, status, request_id, fillshares,
+      orderentrytime, exch_ord_id, exchange, dscqty, "user", avgprc, remarks) AS rn FROM order_book)
+  WHERE rn = 1
+)
+SELECT nstordno AS oms_order_id, fetched_at, trsym AS trading_symbol, trantype AS transaction_type,
+  status AS order_status, pcode AS product, validity,
+  coalesce(try_cast(trim(qty) AS BIGINT), CAST(trunc(try_cast(trim(qty) AS DECIMAL(38, 10))) AS BIGINT)) AS quantity,
+  coalesce(try_cast(trim(fillshares) AS BIGINT), CAST(trunc(try_cast(trim(fillshares) AS DECIMAL(38, 10))) AS BIGINT)) AS filled_quantity,
+  coalesce(try_cast(trim(dscqty) AS BIGINT), CAST(trunc(try_cast(trim(dscqty) AS DECIMAL(38, 10))) AS BIGINT)) AS disclosed_quantity,
+  try_cast(trim(prc) AS DOUBLE) AS price_to_fill, try_cast(trim(trgprc) AS DOUBLE) AS trigger_price,
+  try_cast(trim(avgprc) AS DOUBLE) AS average_price,
+  CASE WHEN regexp_full_match(orderentrytime, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(orderentrytime, '%d/%m/%Y %H:%M:%S') END AS exchange_time,
+  exch_ord_id AS exchange_order_id, exchange, "user" AS client_id, remarks AS order_tag,
+  rej_reason AS rejection_reason, request_id AS nest_request_id
+FROM latest"""

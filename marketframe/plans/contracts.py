@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import bars as B
 from marketframe.operators import contracts as C
+from marketframe.plans import bars as bar_jobs
 from marketframe.plans import common as K
 from marketframe.sources import CONTRACT_COLUMNS, output_path, read_table, store_contracts
 from marketframe.sources.contracts import read_stored_contracts
@@ -33,8 +34,11 @@ def clean_contracts(spark: SparkSession, base: str, as_of=K.AS_OF) -> DataFrame:
 def contract_master_refresh(spark: SparkSession, base: str, as_of=K.AS_OF) -> DataFrame:
     """Clean master stored by exchange, replacing earlier partitions of those exchanges."""
     path = output_path(spark, "contracts")
-    store_contracts(K.clean(spark, base, as_of).select(*CONTRACT_COLUMNS), path)
-    return read_stored_contracts(spark, path)
+    clean = K.clean(spark, base, as_of).select(*CONTRACT_COLUMNS)
+    store_contracts(clean, path)
+    # The exchanges this run replaced; other stored exchanges belong to other runs.
+    written = clean.select("exchange").distinct()
+    return read_stored_contracts(spark, path).join(written, "exchange", "left_semi").select(*CONTRACT_COLUMNS)
 
 
 def load_watchlist(spark: SparkSession, base: str) -> DataFrame:
@@ -196,20 +200,21 @@ WITH {K.CONTRACTS_SQL}
 SELECT symbol, expiry, strike, CAST(row_number() OVER (PARTITION BY symbol, expiry ORDER BY strike) - 1 AS INT) AS n
 FROM (SELECT DISTINCT symbol, expiry, strike FROM clean WHERE kind = 'OPT' AND strike IS NOT NULL)"""
 
-STRIKE_STEP_GCD_SQL = f"""
-WITH {K.CONTRACTS_SQL},
-s AS (
+_STEPS_SQL = """
+sp AS (
   SELECT symbol, strike, row_number() OVER (PARTITION BY symbol ORDER BY strike) - 1 AS pos,
     count(*) OVER (PARTITION BY symbol) AS n
   FROM (SELECT DISTINCT symbol, strike FROM clean WHERE kind = 'OPT' AND strike IS NOT NULL)
 ),
-p AS (
-  SELECT * FROM s WHERE pos = greatest(0, n // 2 - 2)
+steps AS (
+  SELECT symbol, CAST(max(n) AS BIGINT) AS n_strikes,
+    list_reduce(list(CAST(trunc(strike * 100) AS BIGINT) ORDER BY strike), lambda a, b: gcd(a, b)) / 100 AS step
+  FROM sp WHERE pos = greatest(0, n // 2 - 2)
     OR (pos >= greatest(0, n // 2 - 2) AND pos < least(n - 1, n // 2 + 2))
-)
-SELECT symbol, CAST(max(n) AS BIGINT) AS n_strikes,
-  list_reduce(list(CAST(trunc(strike * 100) AS BIGINT) ORDER BY strike), lambda a, b: gcd(a, b)) / 100 AS step
-FROM p GROUP BY symbol"""
+  GROUP BY symbol
+)"""
+
+STRIKE_STEP_GCD_SQL = f"WITH {K.CONTRACTS_SQL}, {_STEPS_SQL} SELECT * FROM steps"
 
 STRIKE_STEP_MIN_GAP_SQL = f"""
 WITH {K.CONTRACTS_SQL},
@@ -270,3 +275,117 @@ f AS (SELECT symbol, arg_min(expiry, (exchange, token)) AS expiry, arg_min(excha
       FROM clean WHERE kind = 'FUT' AND expiry = (SELECT e FROM front) GROUP BY symbol),
 w AS ({LOAD_WATCHLIST_SQL})
 SELECT w.symbol, w.lots, f.expiry, f.exchange, f.token, f.trading_symbol, f.lot_size FROM w JOIN f ON w.symbol = f.symbol"""
+
+_BEST_OPTION_SQL = """
+opt AS (SELECT *, CAST(round_even(strike * 100, 0) AS BIGINT) AS cents FROM clean WHERE kind = 'OPT'),
+best AS (
+  SELECT symbol, expiry, option_type, cents, arg_min(exchange, (exchange, token)) AS exchange,
+    arg_min(token, (exchange, token)) AS token, arg_min(trading_symbol, (exchange, token)) AS trading_symbol,
+    arg_min(strike, (exchange, token)) AS strike, arg_min(lot_size, (exchange, token)) AS lot_size
+  FROM opt GROUP BY symbol, expiry, option_type, cents
+)"""
+
+_LOOKUP_OPTION_BODY = """
+SELECT r.request_id, r.symbol, r.expiry, r.option_type, r.strike AS req_strike, b.exchange, b.token,
+  b.trading_symbol, b.strike, b.lot_size
+FROM rq r LEFT JOIN best b ON b.symbol = upper(r.symbol) AND b.expiry = r.expiry AND b.option_type = r.option_type
+  AND b.cents = CAST(round_even(r.strike * 100, 0) AS BIGINT)
+WHERE r.strike IS NOT NULL
+UNION ALL
+SELECT r.request_id, r.symbol, r.expiry, r.option_type, r.strike, o.exchange, o.token, o.trading_symbol, o.strike,
+  o.lot_size
+FROM rq r LEFT JOIN opt o ON o.symbol = upper(r.symbol) AND o.expiry = r.expiry AND o.option_type = r.option_type
+WHERE r.strike IS NULL"""
+
+LOOKUP_OPTION_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_BEST_OPTION_SQL},
+rq AS (SELECT * FROM lookup_requests WHERE expiry IS NOT NULL AND option_type IS NOT NULL)
+{_LOOKUP_OPTION_BODY}"""
+
+RESOLVE_INSTRUMENTS_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_BEST_OPTION_SQL},
+rq AS (SELECT * FROM lookup_requests WHERE expiry IS NOT NULL AND option_type IS NOT NULL),
+spot AS (SELECT symbol, min(token) AS token, arg_min(trading_symbol, token) AS trading_symbol,
+         arg_min(exchange, token) AS exchange FROM clean WHERE exchange = 'NSE' AND kind = 'SPOT' GROUP BY symbol),
+fut AS (SELECT symbol, expiry, arg_min(exchange, (exchange, token)) AS exchange, arg_min(token, (exchange, token)) AS token,
+          arg_min(trading_symbol, (exchange, token)) AS trading_symbol FROM clean WHERE kind = 'FUT' GROUP BY symbol, expiry),
+res AS (
+  SELECT r.request_id, 'stock' AS request_kind, s.exchange, s.token, s.trading_symbol
+  FROM lookup_requests r LEFT JOIN spot s ON s.symbol = CASE upper(r.symbol) WHEN 'NIFTY' THEN 'NIFTY 50'
+    WHEN 'BANKNIFTY' THEN 'NIFTY BANK' ELSE upper(r.symbol) END
+  WHERE r.expiry IS NULL
+  UNION ALL
+  SELECT r.request_id, 'future', f.exchange, f.token, f.trading_symbol
+  FROM lookup_requests r LEFT JOIN fut f ON f.symbol = upper(r.symbol) AND f.expiry = r.expiry
+  WHERE r.expiry IS NOT NULL AND r.option_type IS NULL AND r.strike IS NULL
+  UNION ALL
+  SELECT request_id, 'future', NULL, NULL, NULL FROM lookup_requests
+  WHERE expiry IS NOT NULL AND option_type IS NULL AND strike IS NOT NULL
+  UNION ALL
+  SELECT request_id, 'option', exchange, token, trading_symbol FROM ({_LOOKUP_OPTION_BODY})
+)
+SELECT *, token IS NOT NULL AS resolved FROM res"""
+
+OPTION_GRID_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_BEST_OPTION_SQL},
+g AS (
+  SELECT s.symbol, e.expiry, k.strike, t.option_type
+  FROM (VALUES ('NIFTY'), ('BANKNIFTY')) s(symbol),
+       (VALUES (DATE '2024-04-24'), (DATE '2024-04-25'), (DATE '2024-05-01'), (DATE '2024-05-02')) e(expiry),
+       (VALUES (22000.0::DOUBLE), (22100.0::DOUBLE), (47000.0::DOUBLE), (47500.0::DOUBLE)) k(strike),
+       (VALUES ('CE'), ('PE')) t(option_type)
+)
+SELECT g.symbol, g.expiry, g.strike, g.option_type, b.token, b.trading_symbol, b.lot_size, b.token IS NOT NULL AS resolved
+FROM g LEFT JOIN best b ON b.symbol = g.symbol AND b.expiry = g.expiry AND b.option_type = g.option_type
+  AND b.cents = CAST(round_even(g.strike * 100, 0) AS BIGINT)"""
+
+OPTION_LADDER_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_STEPS_SQL}, {_BEST_OPTION_SQL},
+g AS (
+  SELECT CAST(k.k AS INT) AS k, t.option_type, round_even(22153.4 / s.step, 0) * s.step + k.k * s.step AS strike
+  FROM steps s, range(-5, 6) k(k), (VALUES ('CE'), ('PE')) t(option_type) WHERE s.symbol = 'NIFTY'
+)
+SELECT g.k, g.option_type, g.strike, b.token, b.trading_symbol, b.token IS NOT NULL AS resolved
+FROM g LEFT JOIN best b ON b.symbol = 'NIFTY' AND b.expiry = DATE '2024-04-25' AND b.option_type = g.option_type
+  AND b.cents = CAST(round_even(g.strike * 100, 0) AS BIGINT)"""
+
+_NEAREST_SQL = """
+nearest AS (SELECT symbol, min(expiry) AS expiry FROM clean WHERE kind = 'OPT' AND expiry IS NOT NULL GROUP BY symbol)"""
+
+OPTION_CHAIN_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_STEPS_SQL}, {_NEAREST_SQL},
+r AS (
+  SELECT q.symbol, n.expiry, round_even(q.price / s.step, 0) * s.step AS atm, s.step, q.d
+  FROM (VALUES ('NIFTY', 22153.4::DOUBLE, 3), ('BANKNIFTY', 47310.0::DOUBLE, 2), ('RELIANCE', 2931.5::DOUBLE, 2)) q(symbol, price, d)
+  JOIN steps s ON s.symbol = q.symbol JOIN nearest n ON n.symbol = q.symbol
+)
+SELECT c.symbol, c.expiry, c.strike, c.option_type, c.exchange, c.token, c.trading_symbol, c.lot_size
+FROM r JOIN clean c ON c.kind = 'OPT' AND c.symbol = r.symbol AND c.expiry = r.expiry
+  AND c.strike BETWEEN r.atm - r.d * r.step AND r.atm + r.d * r.step"""
+
+_ATM_SQL = f"""
+lp AS ({bar_jobs.LAST_PRICE_SQL}),
+atm AS (
+  SELECT lp.exch, lp.token, m.symbol, lp.price, s.step, round_even(lp.price / s.step, 0) * s.step AS atm, c.kind
+  FROM lp JOIN contracts c ON c.exchange = lp.exch AND c.token = lp.token
+  CROSS JOIN LATERAL (SELECT CASE c.symbol WHEN 'NIFTY 50' THEN 'NIFTY' WHEN 'NIFTY BANK' THEN 'BANKNIFTY'
+    WHEN 'NIFTY FIN SERVICE' THEN 'FINNIFTY' WHEN 'NIFTY MID SELECT' THEN 'MIDCPNIFTY' ELSE c.symbol END AS symbol) m
+  JOIN steps s ON s.symbol = m.symbol
+  WHERE c.kind IN ('SPOT', 'FUT')
+)"""
+
+ATM_STRIKE_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_STEPS_SQL}, {_ATM_SQL}
+SELECT exch, token, symbol, price, step, atm FROM atm"""
+
+OFFSET_STRIKE_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_STEPS_SQL}, {_ATM_SQL}
+SELECT exch, token, CAST(d.d AS INT) AS d, symbol, atm + d.d * step AS strike FROM atm, range(-2, 3) d(d)"""
+
+OPTION_CHAIN_AT_LAST_PRICE_SQL = f"""
+WITH {K.CONTRACTS_SQL}, {_STEPS_SQL}, {_ATM_SQL}, {_NEAREST_SQL}
+SELECT a.symbol, a.price, a.atm, c.expiry, c.strike, c.option_type, c.exchange, c.token, c.trading_symbol, c.lot_size
+FROM atm a JOIN nearest n ON n.symbol = a.symbol
+JOIN clean c ON c.kind = 'OPT' AND c.symbol = a.symbol AND c.expiry = n.expiry
+  AND c.strike BETWEEN a.atm - 2 * a.step AND a.atm + 2 * a.step
+WHERE a.kind = 'SPOT'"""

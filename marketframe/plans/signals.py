@@ -64,7 +64,9 @@ def signal_log(spark: SparkSession, base: str, bars: DataFrame | None = None, na
     log = S.signal_log(events, rows)
     path = output_path(spark, name)
     S.write_signal_log(log, path)
-    return spark.read.parquet(path).select(*S.LOG_COLUMNS)
+    # The days this run wrote; other stored days belong to other runs.
+    days = events.select(F.to_date("ts").alias("day")).distinct()
+    return spark.read.parquet(path).join(days, "day", "left_semi").select(*S.LOG_COLUMNS)
 
 
 def intraday_signal_run(spark: SparkSession, base: str) -> DataFrame:

@@ -98,28 +98,32 @@ def typed_orders(order_book: DataFrame) -> DataFrame:
 
 
 def latest_order_states(order_book: DataFrame) -> DataFrame:
-    """One row per order: its snapshot with the latest ``fetched_at`` (copies count once)."""
-    t = typed_orders(order_book)
-    w = Window.partitionBy("oms_order_id").orderBy(F.desc("fetched_at"))
-    return (
-        t.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    )
+    """One row per order: its snapshot with the latest ``fetched_at`` (copies count once).
+
+    Rows of one snapshot that disagree are ordered by their fields, so the pick is stable.
+    """
+    tie_break = [F.asc_nulls_last(src) for src, _ in ORDER_FIELDS if src != "nstordno"]
+    w = Window.partitionBy("nstordno").orderBy(F.desc("fetched_at"), *tie_break)
+    latest = order_book.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return typed_orders(latest)
 
 
 def upsert_order_states(spark, new_states: DataFrame, path: str) -> DataFrame:
     """Merge order states into the stored table at ``path``, keyed by order number.
 
-    An order keeps the state with the latest ``fetched_at``. The merged rows are
-    checkpointed first, which cuts their lineage to the old files before they are replaced.
+    An order keeps the state with the latest ``fetched_at``; on equal times the newly
+    loaded state wins. The merged rows are checkpointed first, which cuts their lineage
+    to the old files before they are replaced. Returns the stored states of the orders in
+    ``new_states``.
     """
     try:
-        old = spark.read.parquet(path).select(*TYPED_ORDER_COLUMNS)
-        merged = old.unionByName(new_states.select(*TYPED_ORDER_COLUMNS))
-        w = Window.partitionBy("oms_order_id").orderBy(F.desc("fetched_at"))
+        old = spark.read.parquet(path).select(*TYPED_ORDER_COLUMNS).withColumn("_src", F.lit(1))
+        merged = old.unionByName(new_states.select(*TYPED_ORDER_COLUMNS).withColumn("_src", F.lit(0)))
+        w = Window.partitionBy("oms_order_id").orderBy(F.desc("fetched_at"), "_src")
         merged = (
             merged.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
-            .drop("_rn")
+            .drop("_rn", "_src")
             .checkpoint(eager=True)
         )
     except Exception as err:  # no stored table yet
@@ -127,7 +131,8 @@ def upsert_order_states(spark, new_states: DataFrame, path: str) -> DataFrame:
             raise
         merged = new_states.select(*TYPED_ORDER_COLUMNS)
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    loaded = new_states.select("oms_order_id")
+    return spark.read.parquet(path).join(loaded, "oms_order_id", "left_semi").select(*TYPED_ORDER_COLUMNS)
 
 
 def position_status(positions: DataFrame) -> DataFrame:

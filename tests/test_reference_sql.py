@@ -60,6 +60,16 @@ CASES = {
     "position_status": (PA.position_status, PA.POSITION_STATUS_SQL),
     "find_orders": (PA.find_orders, PA.FIND_ORDERS_SQL),
     "related_orders": (PA.related_orders, PA.RELATED_ORDERS_SQL),
+    "open_positions_detail": (PA.open_positions_detail, PA.OPEN_POSITIONS_DETAIL_SQL),
+    "account_snapshot_load": (PA.account_snapshot_load, PA.ACCOUNT_SNAPSHOT_LOAD_SQL),
+    "lookup_option": (PC.lookup_option, PC.LOOKUP_OPTION_SQL),
+    "resolve_instruments": (PC.resolve_instruments, PC.RESOLVE_INSTRUMENTS_SQL),
+    "option_grid": (PC.option_grid, PC.OPTION_GRID_SQL),
+    "option_ladder": (PC.option_ladder, PC.OPTION_LADDER_SQL),
+    "option_chain": (PC.option_chain, PC.OPTION_CHAIN_SQL),
+    "atm_strike": (PC.atm_strike, PC.ATM_STRIKE_SQL),
+    "offset_strike": (PC.offset_strike, PC.OFFSET_STRIKE_SQL),
+    "option_chain_at_last_price": (PC.option_chain_at_last_price, PC.OPTION_CHAIN_AT_LAST_PRICE_SQL),
 }
 
 
