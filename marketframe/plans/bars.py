@@ -177,20 +177,43 @@ SELECT * FROM bars WHERE ts >= TIMESTAMP '2024-04-10 00:00:00' AND ts < TIMESTAM
 
 _BUCKET_15 = "(date_trunc('hour', ts) + to_minutes(CAST(minute(ts) // 15 * 15 AS BIGINT)))"
 
-RESAMPLE_BARS_SQL = f"""
-WITH {K.BARS_SQL}
-SELECT token, {_BUCKET_15} AS ts, last(symbol ORDER BY ts) AS symbol, last(exchange ORDER BY ts) AS exchange,
-  first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close,
-  sum(volume) AS volume
-FROM bars GROUP BY token, {_BUCKET_15}"""
+_RESAMPLED_SQL = f"""
+resampled AS (
+  SELECT token, {_BUCKET_15} AS ts, last(symbol ORDER BY ts) AS symbol, last(exchange ORDER BY ts) AS exchange,
+    first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close,
+    sum(volume) AS volume
+  FROM bars GROUP BY token, {_BUCKET_15}
+)"""
 
-TRADING_CALENDAR_SQL = f"""
-WITH {K.CONTRACTS_SQL}
-SELECT DISTINCT CAST(t.ts AS DATE) AS day FROM ticks t
-JOIN contracts c ON t.exch = c.exchange AND t.token = c.token
-WHERE c.exchange = 'NSE' AND c.kind = 'SPOT' AND c.symbol = 'RELIANCE'
-  AND t.ts >= TIMESTAMP '2024-04-09 00:00:00' AND t.ts < TIMESTAMP '2024-04-25 00:00:00'
-UNION SELECT DATE '2024-04-24'"""
+RESAMPLE_BARS_SQL = f"WITH {K.BARS_SQL}, {_RESAMPLED_SQL} SELECT * FROM resampled"
+
+_CALENDAR_SQL = """
+calendar AS (
+  SELECT DISTINCT CAST(t.ts AS DATE) AS day FROM ticks t
+  JOIN contracts c ON t.exch = c.exchange AND t.token = c.token
+  WHERE c.exchange = 'NSE' AND c.kind = 'SPOT' AND c.symbol = 'RELIANCE'
+    AND t.ts >= TIMESTAMP '2024-04-09 00:00:00' AND t.ts < TIMESTAMP '2024-04-25 00:00:00'
+  UNION SELECT DATE '2024-04-24'
+)"""
+
+TRADING_CALENDAR_SQL = f"WITH {K.CONTRACTS_SQL}, {_CALENDAR_SQL} SELECT day FROM calendar"
+
+FILL_BARS_SQL = f"""
+WITH {K.BARS_SQL}, {K.CONTRACTS_SQL}, {_RESAMPLED_SQL}, {_CALENDAR_SQL},
+g AS (SELECT *, lead(ts) OVER (PARTITION BY token ORDER BY ts) AS nxt FROM resampled),
+slots AS (
+  SELECT token, ts AS bar_ts, symbol, exchange, open, high, low, close, volume,
+    unnest(generate_series(ts, coalesce(nxt - INTERVAL 15 MINUTE, ts), INTERVAL 15 MINUTE)) AS slot
+  FROM g
+)
+SELECT token, slot AS ts, symbol, exchange, open, high, low, close,
+  CASE WHEN slot = bar_ts THEN volume ELSE 0 END AS volume
+FROM slots
+WHERE CAST(slot AS DATE) IN (SELECT day FROM calendar)
+  AND CASE WHEN exchange IN ('NSE', 'NFO')
+             THEN hour(slot) * 3600 + minute(slot) * 60 + second(slot) BETWEEN 33300 AND 55799
+           WHEN exchange = 'MCX' THEN hour(slot) * 3600 + minute(slot) * 60 + second(slot) BETWEEN 32400 AND 84599
+           ELSE TRUE END"""
 
 OPENING_RANGE_SQL = f"""
 WITH {K.BARS_SQL}

@@ -185,6 +185,8 @@ LOAD_CONTRACTS_SQL = f"WITH {K.CONTRACTS_SQL} SELECT * FROM contracts"
 
 CLEAN_CONTRACTS_SQL = f"WITH {K.CONTRACTS_SQL} SELECT * FROM clean"
 
+CONTRACT_MASTER_REFRESH_SQL = CLEAN_CONTRACTS_SQL
+
 _EXPIRIES_SQL = """
 e AS (
   SELECT symbol, kind, expiry, CAST(row_number() OVER (PARTITION BY symbol, kind ORDER BY expiry) - 1 AS INT) AS n

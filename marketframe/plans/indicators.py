@@ -211,8 +211,7 @@ WITH {K.BARS_SQL}
 SELECT token, ts, CASE WHEN sum(volume) OVER d <> 0 THEN sum(close * volume) OVER d / sum(volume) OVER d END AS vwap
 FROM bars WINDOW d AS (PARTITION BY token, CAST(ts AS DATE) ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
-FRACTALS_SQL = f"""
-WITH {K.BARS_SQL},
+_FRACTALS_CTE = f"""
 f AS (
   SELECT token, ts,
     coalesce(lag(high, 2) OVER s > high AND lag(high, 2) OVER s > lag(high, 1) OVER s
@@ -221,10 +220,39 @@ f AS (
       AND lag(low, 2) OVER s < lag(low, 3) OVER s AND lag(low, 2) OVER s < lag(low, 4) OVER s, FALSE) AS lo,
     lag(high, 2) OVER s AS h2, lag(low, 2) OVER s AS l2
   FROM bars WINDOW s AS {_SERIES}
+),
+fr AS (
+  SELECT token, ts, hi AND NOT lo AS swing_high, lo AND NOT hi AS swing_low,
+    CASE WHEN hi AND NOT lo THEN h2 WHEN lo AND NOT hi THEN l2 END AS swing_value
+  FROM f
+)"""
+
+FRACTALS_SQL = f"WITH {K.BARS_SQL}, {_FRACTALS_CTE} SELECT * FROM fr"
+
+FRACTAL_BANDS_SQL = f"""
+WITH {K.BARS_SQL}, {_FRACTALS_CTE},
+hl AS (
+  SELECT token, ts,
+    CASE WHEN swing_high THEN sum(swing_value) OVER (PARTITION BY token, swing_high ORDER BY ts
+      ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) / 3 END AS h,
+    CASE WHEN swing_low THEN sum(swing_value) OVER (PARTITION BY token, swing_low ORDER BY ts
+      ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) / 3 END AS l
+  FROM fr
 )
-SELECT token, ts, hi AND NOT lo AS swing_high, lo AND NOT hi AS swing_low,
-  CASE WHEN hi AND NOT lo THEN h2 WHEN lo AND NOT hi THEN l2 END AS swing_value
-FROM f"""
+SELECT token, ts, coalesce(last_value(h IGNORE NULLS) OVER w, 0.0) AS high_line,
+  coalesce(last_value(l IGNORE NULLS) OVER w, 0.0) AS low_line
+FROM hl WINDOW w AS (PARTITION BY token ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+def _wma_sql(col: str, n: int) -> str:
+    terms = " + ".join(f"{i} * lag({col}, {n - i}) OVER s" if i < n else f"{n} * {col}" for i in range(1, n + 1))
+    return f"(({terms}) / {n * (n + 1) / 2})"
+
+
+HMA_SQL = f"""
+WITH {K.BARS_SQL},
+d AS (SELECT token, ts, close, 2 * {_wma_sql("close", 7)} - {_wma_sql("close", 14)} AS d FROM bars WINDOW s AS {_SERIES})
+SELECT token, ts, close, {_wma_sql("d", 4)} AS hma FROM d WINDOW s AS {_SERIES}"""
 
 STOCHASTIC_SQL = f"""
 WITH {K.BARS_SQL},

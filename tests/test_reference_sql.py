@@ -20,6 +20,10 @@ CASES = {
     "history_bar_load": (PB.history_bar_load, PB.HISTORY_BAR_LOAD_SQL),
     "load_bars": (PB.load_bars, PB.LOAD_BARS_SQL),
     "resample_bars": (PB.resample_bars, PB.RESAMPLE_BARS_SQL),
+    "fill_bars": (PB.fill_bars, PB.FILL_BARS_SQL),
+    "hma": (PI.hma, PI.HMA_SQL),
+    "fractal_bands": (PI.fractal_bands, PI.FRACTAL_BANDS_SQL),
+    "contract_master_refresh": (PC.contract_master_refresh, PC.CONTRACT_MASTER_REFRESH_SQL),
     "trading_calendar": (PB.trading_calendar, PB.TRADING_CALENDAR_SQL),
     "opening_range": (PB.opening_range, PB.OPENING_RANGE_SQL),
     "daily_history_build": (PB.daily_history_build, PB.DAILY_HISTORY_BUILD_SQL),
