@@ -202,6 +202,21 @@ def opening_range(
     )
 
 
+def opening_range_between(
+    bars: DataFrame, start: dt.datetime | str, end: dt.datetime | str, keys: tuple[str, ...] = ("token",)
+) -> DataFrame:
+    """The same range over absolute bounds [start, end], one row per key."""
+
+    def wall_clock(v):
+        # ISO text keeps the wall-clock reading; a datetime literal would pass through the session zone.
+        text = v.isoformat(sep=" ") if isinstance(v, dt.datetime) else str(v)
+        return F.lit(text).cast("timestamp_ntz")
+
+    lo, hi = wall_clock(start), wall_clock(end)
+    inside = bars.filter((F.col("ts") >= lo) & (F.col("ts") <= hi))
+    return inside.groupBy(*keys).agg(*_first_last_aggs(), F.max("ts").alias("end_ts"))
+
+
 def daily_bars(bars: DataFrame, keys: tuple[str, ...] = ("token",)) -> DataFrame:
     """One bar per key and calendar day: the daily history pivot levels read."""
     return (

@@ -5,6 +5,8 @@ from marketframe.sources.contracts import (
     CONTRACT_COLUMNS,
     clean_contracts,
     load_contracts,
+    load_contracts_instrument_dialect,
+    load_contracts_segment_dialect,
     store_contracts,
 )
 from marketframe.sources.feed import decode_feed, feed_quarantine
@@ -15,7 +17,7 @@ from marketframe.sources.orders import (
     typed_orders,
     upsert_order_states,
 )
-from marketframe.sources.tables import output_path, output_root, read_table
+from marketframe.sources.tables import output_path, output_root, read_table, read_text_table
 from marketframe.sources.watchlist import load_watchlist
 
 __all__ = [
@@ -27,6 +29,8 @@ __all__ = [
     "latest_order_states",
     "load_bars",
     "load_contracts",
+    "load_contracts_instrument_dialect",
+    "load_contracts_segment_dialect",
     "load_watchlist",
     "normalize_bars",
     "normalize_orders",
@@ -34,6 +38,7 @@ __all__ = [
     "output_root",
     "position_status",
     "read_table",
+    "read_text_table",
     "store_contracts",
     "typed_orders",
     "upsert_order_states",

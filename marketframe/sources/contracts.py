@@ -53,6 +53,53 @@ def load_contracts(raw: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def load_contracts_instrument_dialect(raw: DataFrame) -> DataFrame:
+    """A master with columns exchange, name, instrument, expiryDate, strikePrice, tradingSymbol.
+
+    kind comes from the instrument text (containing FUT or OPT); the option type from the
+    trading symbol's CE/PE suffix; this dialect carries no token or lot size.
+    """
+    inst, tsym = F.col("instrument"), F.trim("tradingSymbol")
+    kind = F.when(inst.contains("FUT"), "FUT").when(inst.contains("OPT"), "OPT").otherwise("SPOT")
+    suffix = F.substring(tsym, -2, 2)
+    out = raw.select(
+        F.col("exchange").alias("exchange"),
+        F.lit(None).cast("long").alias("token"),
+        F.col("name").alias("symbol"),
+        tsym.alias("trading_symbol"),
+        kind.alias("kind"),
+        inst.alias("instrument_type"),
+        F.try_to_date(F.col("expiryDate").cast("string"), "yyyy-MM-dd").alias("expiry"),
+        F.when(kind == "OPT", F.col("strikePrice").try_cast("double")).alias("strike"),
+        F.when((kind == "OPT") & suffix.isin("CE", "PE"), suffix).alias("option_type"),
+        F.lit(None).cast("long").alias("lot_size"),
+    )
+    return out.distinct()
+
+
+def load_contracts_segment_dialect(raw: DataFrame) -> DataFrame:
+    """A master with columns instrument_token, tradingsymbol, name, expiry, strike, segment, instrument_type.
+
+    The exchange is the segment's prefix (NFO-OPT -> NFO); FUT and OPT segments mark futures
+    and options, and instrument_type holds the option type (CE/PE).
+    """
+    seg, it = F.col("segment"), F.col("instrument_type")
+    kind = F.when(seg.endswith("-FUT"), "FUT").when(seg.endswith("-OPT"), "OPT").otherwise("SPOT")
+    out = raw.select(
+        F.split(seg, "-").getItem(0).alias("exchange"),
+        F.col("instrument_token").cast("long").alias("token"),
+        F.col("name").alias("symbol"),
+        F.trim("tradingsymbol").alias("trading_symbol"),
+        kind.alias("kind"),
+        F.lit(None).cast("string").alias("instrument_type"),
+        F.try_to_date(F.col("expiry").cast("string"), "yyyy-MM-dd").alias("expiry"),
+        F.when(kind == "OPT", F.col("strike").try_cast("double")).alias("strike"),
+        F.when(it.isin("CE", "PE"), it).alias("option_type"),
+        F.lit(None).cast("long").alias("lot_size"),
+    )
+    return out.distinct()
+
+
 def clean_contracts(
     contracts: DataFrame,
     as_of: dt.date | str,

@@ -13,6 +13,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+# Stored text tables as all-text columns, for CSV and JSON copies of them.
+TEXT_SCHEMAS = {
+    "raw_bars": "symbol string, exchange string, token long, date_time string, open string, high string, "
+    "low string, close string, volume string",
+    "watchlist": "symbol string, lots string",
+}
+
+
+def read_text_table(spark: SparkSession, path: str, name: str, fmt: str = "csv", header: bool = False) -> DataFrame:
+    """A stored text table kept as CSV (headerless by default) or JSON lines, with its schema.
+
+    Every value stays text, so the same parsing (and quarantine) applies as for Parquet.
+    """
+    schema = TEXT_SCHEMAS[name]
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
+    if fmt == "json":
+        return spark.read.schema(schema).json(path)
+    raise ValueError(f"unsupported format {fmt!r}; use csv or json")
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables, stream checkpoints and lineage cuts.
 
