@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import orders as O
@@ -11,6 +12,7 @@ from marketframe.sources import (
     feed_quarantine,
     latest_order_states,
     output_path,
+    parse_feed,
     position_status as _position_status,
     read_table,
     upsert_order_states,
@@ -55,11 +57,17 @@ def open_positions_detail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_decode(spark: SparkSession, base: str) -> DataFrame:
-    """The feed log decoded to typed rows and written; unreadable messages quarantined."""
-    msgs = read_table(spark, base, "feed_messages")
-    path = output_path(spark, "feed_rows")
-    decode_feed(msgs).write.mode("overwrite").parquet(path)
-    feed_quarantine(msgs).write.mode("overwrite").parquet(output_path(spark, "feed_quarantine"))
+    """The feed log decoded to typed rows and written; unreadable messages quarantined.
+
+    Every message is parsed once: the parsed log is persisted for the two writes.
+    """
+    parsed = parse_feed(read_table(spark, base, "feed_messages")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = output_path(spark, "feed_rows")
+        decode_feed(parsed).write.mode("overwrite").parquet(path)
+        feed_quarantine(parsed).write.mode("overwrite").parquet(output_path(spark, "feed_quarantine"))
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(path)
 
 

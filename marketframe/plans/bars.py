@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from marketframe.sources import (
     read_table,
     write_bars,
 )
-from marketframe.sources.bars import BAR_COLUMNS
+from marketframe.sources.bars import BAR_COLUMNS, typed_raw_bars
 
 BAR_OUT = ["exch", "token", "ts", "open", "high", "low", "close", "volume"]
 TICK_COLUMNS = ["token", "exch", "ts", "seq", "price", "volume", "recv_ts"]
@@ -53,11 +54,18 @@ def normalize_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_bar_load(spark: SparkSession, base: str) -> DataFrame:
-    """Typed, de-duplicated session bars written as a table; unreadable rows quarantined."""
-    bars, quarantine = bars_from_raw(read_table(spark, base, "raw_bars"))
-    path = output_path(spark, "bars")
-    write_bars(bars, path)
-    quarantine.write.mode("overwrite").parquet(output_path(spark, "bars_quarantine"))
+    """Typed, de-duplicated session bars written as a table; unreadable rows quarantined.
+
+    Every stored row is parsed once: the parsed rows are persisted for the two writes.
+    """
+    typed = typed_raw_bars(read_table(spark, base, "raw_bars")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bars, quarantine = bars_from_raw(typed)
+        path = output_path(spark, "bars")
+        write_bars(bars, path)
+        quarantine.write.mode("overwrite").parquet(output_path(spark, "bars_quarantine"))
+    finally:
+        typed.unpersist()
     return spark.read.parquet(path).select(*BAR_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from marketframe.sources.contracts import (
     load_contracts_segment_dialect,
     store_contracts,
 )
-from marketframe.sources.feed import decode_feed, feed_quarantine
+from marketframe.sources.feed import decode_feed, feed_quarantine, parse_feed
 from marketframe.sources.orders import (
     latest_order_states,
     normalize_orders,
@@ -36,6 +36,7 @@ __all__ = [
     "normalize_orders",
     "output_path",
     "output_root",
+    "parse_feed",
     "position_status",
     "read_table",
     "read_text_table",

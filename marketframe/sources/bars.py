@@ -47,6 +47,15 @@ def normalize_bars(raw: DataFrame, sessions=None) -> DataFrame:
     )
 
 
+def typed_raw_bars(raw: DataFrame) -> DataFrame:
+    """Raw bars with their parsed columns added (``_ts``, ``_open`` ... ``_volume``).
+
+    ``bars_from_raw`` accepts this output and does not parse again, so a job writing both
+    bars and quarantine can persist it and parse every row once.
+    """
+    return raw if "_ts" in raw.columns else _typed(raw)
+
+
 def bars_from_raw(raw: DataFrame, sessions=None) -> tuple[DataFrame, DataFrame]:
     """(bars, quarantine): one clean bar per (token, ts), and the unreadable rows as given.
 
@@ -58,11 +67,12 @@ def bars_from_raw(raw: DataFrame, sessions=None) -> tuple[DataFrame, DataFrame]:
     out hash-partitioned by token and sorted by (token, ts): the series operators that
     follow reuse that layout without another shuffle.
     """
-    t = _typed(raw)
+    t = typed_raw_bars(raw)
+    given = [c for c in t.columns if not c.startswith("_")]
     readable = F.col("_ts").isNotNull()
     for c in [*PRICE_COLUMNS, "volume"]:
         readable = readable & F.col(f"_{c}").isNotNull()
-    quarantine = t.filter(~readable).select(*raw.columns)
+    quarantine = t.filter(~readable).select(*given)
 
     good = t.filter(readable & in_session("exchange", "_ts", sessions)).select(
         F.col("token").cast("long").alias("token"),

@@ -67,10 +67,20 @@ def _num(m, key: str):
     return nan_to_null(m[key].try_cast("double"))
 
 
+def parse_feed(messages: DataFrame) -> DataFrame:
+    """Messages with their JSON parsed once into a map of text (``_m``).
+
+    A map of text keeps bare numbers as their JSON text, so quoted and bare parse alike.
+    ``decode_feed`` and ``feed_quarantine`` accept this output and do not parse again, so a
+    job writing both can persist it and parse every message a single time.
+    """
+    if "_m" in messages.columns:
+        return messages
+    return messages.withColumn("_m", F.from_json("value", "map<string,string>"))
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
-    # A map of text keeps bare numbers as their JSON text, so quoted and bare parse alike.
-    m = F.from_json("value", "map<string,string>")
-    return messages.withColumn("_m", m)
+    return parse_feed(messages)
 
 
 def _readable():
