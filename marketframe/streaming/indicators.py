@@ -10,7 +10,7 @@ bars are not warm-up rows. Bars are emitted strictly in time order and never cha
   passed their minute, when no live bar for it can still arrive.
 
 State per instrument is the last Heikin-Ashi open and close, the last n - 1 closes for the
-bands, and the stored bars not yet released. Requires a state store that supports
+bands, and the stored bars not yet released, kept one day per map entry. Requires a state store that supports
 ``transformWithState`` (RocksDB).
 """
 
@@ -34,7 +34,10 @@ OUTPUT_SCHEMA = (
     "exch string, token bigint, ts timestamp_ntz, ha_open double, ha_high double, ha_low double, "
     "ha_close double, upper double, middle double, lower double"
 )
-BAR_STATE = "ts timestamp_ntz, open double, high double, low double, close double, volume bigint, expiry_day boolean"
+BAR_STRUCT = (
+    "struct<ts: timestamp_ntz, open: double, high: double, low: double, close: double, volume: bigint, "
+    "expiry_day: boolean>"
+)
 _BAR_FIELDS = ("ts", "open", "high", "low", "close", "volume", "expiry_day")
 _MINUTE = dt.timedelta(minutes=1)
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -117,6 +120,65 @@ def _clean(v):
     return v
 
 
+class PendingBars:
+    """An instrument's stored bars not yet released, kept in state one day per map entry.
+
+    Releasing bars reads and rewrites only the days it touches, so the cost of a micro-batch
+    does not grow with the length of the stored history.
+    """
+
+    def __init__(self, bars_by_day, days_state):
+        self.bars_by_day, self.days_state = bars_by_day, days_state
+        self.days = sorted(days_state.get()[0] or []) if days_state.exists() else []
+        self.loaded: dict = {}
+        self.touched: set = set()
+
+    def _bars(self, day) -> list[dict]:
+        if day not in self.loaded:
+            value = self.bars_by_day.getValue((day,))
+            rows = value[0] if value is not None else []
+            self.loaded[day] = [{c: _clean(getattr(r, c)) for c in _BAR_FIELDS} for r in rows or []]
+        return self.loaded[day]
+
+    def peek(self) -> dict | None:
+        while self.days:
+            bars = self._bars(self.days[0])
+            if bars:
+                return bars[0]
+            self.touched.add(self.days.pop(0))
+        return None
+
+    def pop(self) -> dict:
+        bar = self.peek()
+        self._bars(self.days[0]).pop(0)
+        self.touched.add(self.days[0])
+        return bar
+
+    def add(self, bars: list[dict]) -> None:
+        for b in bars:
+            day = b["ts"].date()
+            if day not in self.days:
+                self.days.append(day)
+            self._bars(day).append(b)
+            self.touched.add(day)
+        self.days.sort()
+        for day in self.touched:
+            self.loaded[day].sort(key=lambda r: r["ts"])
+
+    def save(self, handle) -> None:
+        for day in self.touched:
+            remaining = self.loaded.get(day, [])
+            if remaining:
+                self.bars_by_day.updateValue((day,), ([tuple(r[c] for c in _BAR_FIELDS) for r in remaining],))
+            elif self.bars_by_day.containsKey((day,)):
+                self.bars_by_day.removeKey((day,))
+        self.days = [d for d in self.days if self.loaded.get(d, [None])]
+        self.days_state.update((self.days,))
+        first = self.peek()
+        if first is not None:
+            handle.registerTimer(_ms(first["ts"] + _MINUTE))
+
+
 class IndicatorProcessor(StatefulProcessor):
     """Emits merged bars' Heikin-Ashi values and bands in time order, warmed from history."""
 
@@ -125,7 +187,8 @@ class IndicatorProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getListState("pending", BAR_STATE)
+        self.bars_by_day = handle.getMapState("pending_bars", "day date", f"bars array<{BAR_STRUCT}>")
+        self.pending_days = handle.getValueState("pending_days", "days array<date>")
         self.series = handle.getValueState("series", "ha_open double, ha_close double, closes array<double>")
 
     # -- state helpers
@@ -141,17 +204,8 @@ class IndicatorProcessor(StatefulProcessor):
         po, pc, closes = s.snapshot()
         self.series.update((po, pc, list(closes)))
 
-    def _pending(self) -> list[dict]:
-        if not self.pending.exists():
-            return []
-        rows = [dict(zip(_BAR_FIELDS, (_clean(v) for v in t))) for t in self.pending.get()]
-        return sorted(rows, key=lambda r: r["ts"])
-
-    def _set_pending(self, rows: list[dict]) -> None:
-        self.pending.clear()
-        if rows:
-            self.pending.put([tuple(r[c] for c in _BAR_FIELDS) for r in rows])
-            self.handle.registerTimer(_ms(rows[0]["ts"] + _MINUTE))
+    def _pending(self) -> PendingBars:
+        return PendingBars(self.bars_by_day, self.pending_days)
 
     def _emit(self, key, s: BarSeries, bars: list[dict]) -> pd.DataFrame | None:
         out = []
@@ -165,9 +219,10 @@ class IndicatorProcessor(StatefulProcessor):
     # -- callbacks
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        rows = [{c: _clean(r.get(c)) for c in _BAR_FIELDS}
-                for r in initialState.to_dict("records")]
-        self._set_pending(sorted(rows, key=lambda r: r["ts"]) + self._pending())
+        rows = [{c: _clean(r.get(c)) for c in _BAR_FIELDS} for r in initialState.to_dict("records")]
+        pending = self._pending()
+        pending.add(rows)
+        pending.save(self.handle)
 
     def _release(self, key, live: list[dict], watermark_ms: int):
         """Merge live bars with stored ones and emit, in time order, everything now final:
@@ -175,25 +230,21 @@ class IndicatorProcessor(StatefulProcessor):
         watermark has passed. The rest stays pending."""
         live = sorted(live, key=lambda r: r["ts"])
         pending = self._pending()
-        ordered, i = [], 0
+        ordered = []
         for bar in live:
-            while i < len(pending) and pending[i]["ts"] < bar["ts"]:
-                ordered.append(pending[i])
-                i += 1
-            hist = None
-            if i < len(pending) and pending[i]["ts"] == bar["ts"]:
-                hist = pending[i]
-                i += 1
+            while (p := pending.peek()) is not None and p["ts"] < bar["ts"]:
+                ordered.append(pending.pop())
+            p = pending.peek()
+            hist = pending.pop() if p is not None and p["ts"] == bar["ts"] else None
             ordered.append(_merge(hist, bar))
-        while i < len(pending) and _ms(pending[i]["ts"] + _MINUTE) <= watermark_ms:
-            ordered.append(pending[i])
-            i += 1
+        while (p := pending.peek()) is not None and _ms(p["ts"] + _MINUTE) <= watermark_ms:
+            ordered.append(pending.pop())
         out = None
         if ordered:
             s = self._load()
             out = self._emit(key, s, ordered)
             self._save(s)
-        self._set_pending(pending[i:])
+        pending.save(self.handle)
         return out
 
     def _after(self, key, watermark_ms: int):
