@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import pivots as P
+from marketframe.operators.blocks import in_blocks
 from marketframe.operators import recursive as RC
 from marketframe.operators import rolling as R
 from marketframe.plans import common as K
@@ -12,24 +15,41 @@ from marketframe.plans import common as K
 KEY = ["token", "ts"]
 
 
-def sma(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
+def _series(spark: SparkSession, base: str, chain, halo: int, block_rows: int | None) -> DataFrame:
+    """Run a window chain per instrument, or block by block when ``block_rows`` is given.
+
+    Blocks let one instrument with a very long series spread over many tasks; the result is
+    the same (see ``operators.blocks``).
+    """
+    bars = K.bars(spark, base)
+    if block_rows is None:
+        return chain(bars, ("token",))
+    return in_blocks(bars, chain, ("token",), "ts", halo, block_rows)
+
+
+def sma(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
     """Mean close of the last n bars."""
-    return R.sma(K.bars(spark, base), "close", n).select(*KEY, "close", "sma")
+    out = _series(spark, base, lambda d, k: R.sma(d, "close", n, k), n - 1, block_rows)
+    return out.select(*KEY, "close", "sma")
 
 
-def wma(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
+def wma(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
     """Linearly weighted mean close, newest bar heaviest."""
-    return R.wma(K.bars(spark, base), "close", n).select(*KEY, "close", "wma")
+    out = _series(spark, base, lambda d, k: R.wma(d, "close", n, k), n - 1, block_rows)
+    return out.select(*KEY, "close", "wma")
 
 
-def hma(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
+def hma(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
     """Hull moving average of close."""
-    return R.hma(K.bars(spark, base), "close", n).select(*KEY, "close", "hma")
+    halo = (n - 1) + int(math.floor(math.sqrt(n) + 0.5)) - 1
+    out = _series(spark, base, lambda d, k: R.hma(d, "close", n, k), halo, block_rows)
+    return out.select(*KEY, "close", "hma")
 
 
-def rolling_extremes(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+def rolling_extremes(spark: SparkSession, base: str, n: int = 10, block_rows: int | None = None) -> DataFrame:
     """Highest and lowest close of the last n bars."""
-    return R.rolling_extremes(K.bars(spark, base), "close", n).select(*KEY, "close", "roll_max", "roll_min")
+    out = _series(spark, base, lambda d, k: R.rolling_extremes(d, "close", n, k), n - 1, block_rows)
+    return out.select(*KEY, "close", "roll_max", "roll_min")
 
 
 def shift_bars(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
@@ -37,24 +57,30 @@ def shift_bars(spark: SparkSession, base: str, n: int = 1) -> DataFrame:
     return R.shift(K.bars(spark, base), "close", n).select(*KEY, "close", "prev_close", "next_close")
 
 
-def bollinger(spark: SparkSession, base: str, n: int = K.BAND_PERIOD, k: float = K.BAND_WIDTH) -> DataFrame:
+def bollinger(spark: SparkSession, base: str, n: int = K.BAND_PERIOD, k: float = K.BAND_WIDTH,
+              block_rows: int | None = None) -> DataFrame:
     """Mean close plus and minus k sample standard deviations."""
-    return R.bollinger(K.bars(spark, base), "close", n, k).select(*KEY, "close", "upper", "middle", "lower")
+    out = _series(spark, base, lambda d, keys: R.bollinger(d, "close", n, k, keys), n - 1, block_rows)
+    return out.select(*KEY, "close", "upper", "middle", "lower")
 
 
-def donchian(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+def donchian(spark: SparkSession, base: str, n: int = 20, block_rows: int | None = None) -> DataFrame:
     """Highest high, lowest low and their midpoint over n bars."""
-    return R.donchian(K.bars(spark, base), n).select(*KEY, "upper", "middle", "lower")
+    out = _series(spark, base, lambda d, k: R.donchian(d, n, k), n - 1, block_rows)
+    return out.select(*KEY, "upper", "middle", "lower")
 
 
-def true_range(spark: SparkSession, base: str) -> DataFrame:
+def true_range(spark: SparkSession, base: str, block_rows: int | None = None) -> DataFrame:
     """True range against the previous close."""
-    return R.true_range(K.bars(spark, base)).select(*KEY, "tr")
+    return _series(spark, base, lambda d, k: R.true_range(d, k), 1, block_rows).select(*KEY, "tr")
 
 
-def stochastic(spark: SparkSession, base: str, length: int = 14, k: int = 3, d: int = 3) -> DataFrame:
+def stochastic(spark: SparkSession, base: str, length: int = 14, k: int = 3, d: int = 3,
+               block_rows: int | None = None) -> DataFrame:
     """Close within the recent high-low range, smoothed into %K and %D."""
-    return R.stochastic(K.bars(spark, base), "close", length, k, d).select(*KEY, "pct_k", "pct_d")
+    halo = (length - 1) + (k - 1) + (d - 1)
+    out = _series(spark, base, lambda df, keys: R.stochastic(df, "close", length, k, d, keys), halo, block_rows)
+    return out.select(*KEY, "pct_k", "pct_d")
 
 
 def vwap(spark: SparkSession, base: str) -> DataFrame:
@@ -62,9 +88,10 @@ def vwap(spark: SparkSession, base: str) -> DataFrame:
     return R.vwap(K.bars(spark, base)).select(*KEY, "vwap")
 
 
-def fractals(spark: SparkSession, base: str) -> DataFrame:
+def fractals(spark: SparkSession, base: str, block_rows: int | None = None) -> DataFrame:
     """Five-bar swing highs and lows, flagged two bars late."""
-    return R.fractals(K.bars(spark, base)).select(*KEY, "swing_high", "swing_low", "swing_value")
+    out = _series(spark, base, lambda d, k: R.fractals(d, k), 4, block_rows)
+    return out.select(*KEY, "swing_high", "swing_low", "swing_value")
 
 
 def fractal_bands(spark: SparkSession, base: str, lookback: int = 3) -> DataFrame:
