@@ -49,6 +49,21 @@ def expiry_list(contracts: DataFrame, kinds: Sequence[str] = ("OPT", "FUT")) ->
     return e.withColumn("n", (F.row_number().over(w) - 1).cast("int"))
 
 
+def expiries_by_instrument(contracts: DataFrame) -> DataFrame:
+    """Distinct expiries per (symbol, instrument type), numbered n = 0, 1, ... in date order.
+
+    One table answers the index-option, stock-option, index-future and commodity-future
+    expiry lists at once.
+    """
+    e = (
+        contracts.filter(F.col("instrument_type").isNotNull() & F.col("expiry").isNotNull())
+        .select("symbol", "instrument_type", "expiry")
+        .distinct()
+    )
+    w = Window.partitionBy("symbol", "instrument_type").orderBy("expiry")
+    return e.withColumn("n", (F.row_number().over(w) - 1).cast("int"))
+
+
 def nth_expiry(expiries: DataFrame, ns: Sequence[int] = (0, 1)) -> DataFrame:
     """The n-th entry of ``expiry_list`` for each requested n that exists."""
     return expiries.filter(F.col("n").isin(*ns)).select("symbol", "kind", "n", "expiry")

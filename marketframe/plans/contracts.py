@@ -51,6 +51,11 @@ def expiry_list(spark: SparkSession, base: str) -> DataFrame:
     return C.expiry_list(K.clean(spark, base)).select("symbol", "kind", "expiry", "n")
 
 
+def expiry_list_by_instrument(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted distinct expiries per symbol and instrument type (OPTIDX, FUTIDX, FUTCOM, ...)."""
+    return C.expiries_by_instrument(K.clean(spark, base)).select("symbol", "instrument_type", "expiry", "n")
+
+
 def nth_expiry(spark: SparkSession, base: str) -> DataFrame:
     """Nearest and next expiry per symbol and kind."""
     return C.nth_expiry(C.expiry_list(K.clean(spark, base)), (0, 1))
@@ -195,6 +200,13 @@ e AS (
 
 EXPIRY_LIST_SQL = f"WITH {K.CONTRACTS_SQL}, {_EXPIRIES_SQL} SELECT symbol, kind, expiry, n FROM e"
 
+EXPIRY_LIST_BY_INSTRUMENT_SQL = f"""
+WITH {K.CONTRACTS_SQL}
+SELECT symbol, instrument_type, expiry,
+  CAST(row_number() OVER (PARTITION BY symbol, instrument_type ORDER BY expiry) - 1 AS INT) AS n
+FROM (SELECT DISTINCT symbol, instrument_type, expiry FROM clean
+      WHERE instrument_type IS NOT NULL AND expiry IS NOT NULL)"""
+
 NTH_EXPIRY_SQL = f"WITH {K.CONTRACTS_SQL}, {_EXPIRIES_SQL} SELECT symbol, kind, n, expiry FROM e WHERE n IN (0, 1)"
 
 STRIKE_LIST_SQL = f"""

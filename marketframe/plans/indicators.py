@@ -88,6 +88,11 @@ def vwap(spark: SparkSession, base: str) -> DataFrame:
     return R.vwap(K.bars(spark, base)).select(*KEY, "vwap")
 
 
+def vwap_running(spark: SparkSession, base: str) -> DataFrame:
+    """Volume-weighted close running over each instrument's whole series, never reset."""
+    return R.vwap(K.bars(spark, base), daily=False).select(*KEY, "vwap")
+
+
 def fractals(spark: SparkSession, base: str, block_rows: int | None = None) -> DataFrame:
     """Five-bar swing highs and lows, flagged two bars late."""
     out = _series(spark, base, lambda d, k: R.fractals(d, k), 4, block_rows)
@@ -174,6 +179,14 @@ def alligator(spark: SparkSession, base: str) -> DataFrame:
     return RC.alligator(K.bars(spark, base)).select(*KEY, "jaw", "teeth", "lips")
 
 
+def heikin_ashi_bands(spark: SparkSession, base: str, n: int = K.BAND_PERIOD, k: float = K.BAND_WIDTH) -> DataFrame:
+    """Heikin-Ashi bars with Bollinger bands on their close: the pair the signals read."""
+    ha = RC.heikin_ashi(K.bars(spark, base), passthrough=())
+    return R.bollinger(ha, "ha_close", n, k).select(
+        *KEY, "ha_open", "ha_high", "ha_low", "ha_close", "upper", "middle", "lower"
+    )
+
+
 def heikin_ashi(spark: SparkSession, base: str) -> DataFrame:
     """Heikin-Ashi bars floored to the tick grid."""
     return RC.heikin_ashi(K.bars(spark, base)).select(*KEY, "ha_open", "ha_high", "ha_low", "ha_close", "volume")
@@ -233,6 +246,11 @@ SELECT token, ts, CASE WHEN lag(ts) OVER s IS NOT NULL THEN greatest(abs(high -
   abs(high - lag(close) OVER s), abs(low - lag(close) OVER s)) END AS tr
 FROM bars WINDOW s AS {_SERIES}"""
 
+VWAP_RUNNING_SQL = f"""
+WITH {K.BARS_SQL}
+SELECT token, ts, CASE WHEN sum(volume) OVER d <> 0 THEN sum(close * volume) OVER d / sum(volume) OVER d END AS vwap
+FROM bars WINDOW d AS (PARTITION BY token ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 VWAP_SQL = f"""
 WITH {K.BARS_SQL}
 SELECT token, ts, CASE WHEN sum(volume) OVER d <> 0 THEN sum(close * volume) OVER d / sum(volume) OVER d END AS vwap

@@ -218,3 +218,22 @@ def test_signal_log_is_consistent(spark, sf001):
 
 def test_close_to_helper():
     assert close_to(None, None) and not close_to(None, 1.0)
+
+
+def test_heikin_ashi_bands_match_pandas(spark, sf001):
+    from marketframe.plans import indicators as PI
+
+    got = PI.heikin_ashi_bands(spark, sf001).toPandas()
+    ha = PI.heikin_ashi(spark, sf001).toPandas()
+
+    def bands(g):
+        g = g.sort_values("ts")
+        roll = g.ha_close.rolling(20)
+        g["middle"] = roll.mean()
+        g["upper"] = g["middle"] + 2 * roll.std(ddof=1)
+        g["lower"] = g["middle"] - 2 * roll.std(ddof=1)
+        return g
+
+    exp = pd.concat(bands(g) for _, g in ha.groupby("token"))
+    _compare(PI.heikin_ashi_bands(spark, sf001), exp, ["ha_open", "ha_close", "upper", "middle", "lower"], tol=1e-9)
+    assert len(got) == len(exp)

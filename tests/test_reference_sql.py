@@ -38,6 +38,8 @@ CASES = {
     "donchian": (PI.donchian, PI.DONCHIAN_SQL),
     "true_range": (PI.true_range, PI.TRUE_RANGE_SQL),
     "vwap": (PI.vwap, PI.VWAP_SQL),
+    "vwap_running": (PI.vwap_running, PI.VWAP_RUNNING_SQL),
+    "expiry_list_by_instrument": (PC.expiry_list_by_instrument, PC.EXPIRY_LIST_BY_INSTRUMENT_SQL),
     "fractals": (PI.fractals, PI.FRACTALS_SQL),
     "stochastic": (PI.stochastic, PI.STOCHASTIC_SQL),
     "pivot_cpr": (PI.pivot_cpr, PI.PIVOT_CPR_SQL),
