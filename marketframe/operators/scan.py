@@ -20,6 +20,7 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -56,14 +57,12 @@ def ordered_scan(
         for pdf in batches:
             if pdf.empty:
                 continue
-            key_lists = [pdf[k].tolist() for k in keys]
-            n = len(pdf)
-            start = 0
+            starts = _run_starts(pdf[keys])
+            key_rows = pdf[keys].iloc[starts].itertuples(index=False, name=None)
+            bounds = starts + [len(pdf)]
             outs = []
-            for i in range(1, n + 1):
-                if i < n and all(kl[i] == kl[i - 1] or _both_missing(kl[i], kl[i - 1]) for kl in key_lists):
-                    continue
-                key = tuple(kl[start] for kl in key_lists)
+            for j, key in enumerate(key_rows):
+                key = tuple(None if _missing(v) else v for v in key)
                 if current is None or not _same_key(key, current):
                     if current is not None and finish is not None:
                         tail = finish(current, state)
@@ -71,10 +70,9 @@ def ordered_scan(
                             outs.append(tail)
                     current = key
                     state = kernel.init(key)
-                state, out = kernel.process(key, state, pdf.iloc[start:i])
+                state, out = kernel.process(key, state, pdf.iloc[bounds[j]:bounds[j + 1]])
                 if out is not None and len(out):
                     outs.append(out)
-                start = i
             if outs:
                 yield pd.concat(outs, ignore_index=True)
         if current is not None and finish is not None:
@@ -85,6 +83,15 @@ def ordered_scan(
     return laid_out.mapInPandas(run, schema)
 
 
+def _run_starts(keys: pd.DataFrame) -> list[int]:
+    """Row positions where a new run of equal keys begins (NULL keys equal each other)."""
+    prev = keys.shift()
+    differs = keys.ne(prev) & ~(keys.isna() & prev.isna())
+    flags = differs.any(axis=1).to_numpy()
+    flags[0] = True
+    return np.flatnonzero(flags).tolist()
+
+
 def _both_missing(a, b) -> bool:
     return _missing(a) and _missing(b)
 
