@@ -71,7 +71,7 @@ def feed_decode(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 NORMALIZE_ORDERS_SQL = """
 SELECT validity, trgprc AS trigger_price, trantype AS transaction_type, trsym AS trading_symbol,

@@ -135,7 +135,7 @@ def band_breach_scan(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _SOD = "(hour(ts) * 3600 + minute(ts) * 60 + second(ts))"
 _LIVE_BARS_SQL = f"""

@@ -51,7 +51,7 @@ def ticks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ticks")
 
 
-# Reference SQL (DuckDB) for the shared inputs, used by the tests to check the jobs
+# Check SQL (DuckDB) for the shared inputs, used by the tests to check the jobs
 # independently: the canonical contract master and the clean minute bars.
 CONTRACTS_SQL = """
 contracts AS (

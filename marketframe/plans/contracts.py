@@ -184,7 +184,7 @@ def front_month_futures(spark: SparkSession, base: str) -> DataFrame:
     return found
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 LOAD_CONTRACTS_SQL = f"WITH {K.CONTRACTS_SQL} SELECT * FROM contracts"
 

@@ -192,7 +192,7 @@ def heikin_ashi(spark: SparkSession, base: str) -> DataFrame:
     return RC.heikin_ashi(K.bars(spark, base)).select(*KEY, "ha_open", "ha_high", "ha_low", "ha_close", "volume")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 
 def _rows(n: int) -> str:

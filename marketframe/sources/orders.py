@@ -57,7 +57,7 @@ _DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
 
 
 def normalize_orders(order_book: DataFrame) -> DataFrame:
-    """Select and rename the order-book fields; values stay the original text."""
+    """Select and rename the order-book fields; values stay the stored text."""
     return order_book.select(
         *[F.col(src).alias(dst) for src, dst in ORDER_FIELDS], F.col("fetched_at")
     )

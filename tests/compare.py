@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run in DuckDB over the same Parquet tables."""
+"""Comparing Spark results with check SQL run in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain pandas/Python versions on collected data."""
+"""Jobs without check SQL, checked against plain pandas/Python versions on collected data."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run in DuckDB over the same stored tables."""
+"""Each job equals its check SQL, run in DuckDB over the same stored tables."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_check_sql(spark, sf001, name):
     job, sql = CASES[name]
     df = job(spark, sf001)
     cols, expected = duckdb_rows(sf001, sql)
@@ -90,7 +90,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql_on_odd_rows(spark, name):
+def test_job_matches_check_sql_on_odd_rows(spark, name):
     """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
     import os
 
