@@ -104,28 +104,28 @@ def fractal_bands(spark: SparkSession, base: str, lookback: int = 3) -> DataFram
     return R.fractal_bands(R.fractals(K.bars(spark, base)), lookback).select(*KEY, "high_line", "low_line")
 
 
-def pivot_cpr(spark: SparkSession, base: str) -> DataFrame:
-    return P.pivot_cpr(K.bars(spark, base))
+def pivot_cpr(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
+    return P.pivot_cpr(K.bars(spark, base), split_days=split_days)
 
 
-def pivot_classic(spark: SparkSession, base: str) -> DataFrame:
-    return P.pivot_classic(K.bars(spark, base))
+def pivot_classic(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
+    return P.pivot_classic(K.bars(spark, base), split_days=split_days)
 
 
-def pivot_demark(spark: SparkSession, base: str) -> DataFrame:
-    return P.pivot_demark(K.bars(spark, base))
+def pivot_demark(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
+    return P.pivot_demark(K.bars(spark, base), split_days=split_days)
 
 
-def pivot_woodie(spark: SparkSession, base: str) -> DataFrame:
-    return P.pivot_woodie(K.bars(spark, base))
+def pivot_woodie(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
+    return P.pivot_woodie(K.bars(spark, base), split_days=split_days)
 
 
-def pivot_fibonacci(spark: SparkSession, base: str) -> DataFrame:
-    return P.pivot_fibonacci(K.bars(spark, base))
+def pivot_fibonacci(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
+    return P.pivot_fibonacci(K.bars(spark, base), split_days=split_days)
 
 
-def pivot_camarilla(spark: SparkSession, base: str) -> DataFrame:
-    return P.pivot_camarilla(K.bars(spark, base))
+def pivot_camarilla(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
+    return P.pivot_camarilla(K.bars(spark, base), split_days=split_days)
 
 
 def ema(spark: SparkSession, base: str, n: int = 14) -> DataFrame:

@@ -44,3 +44,14 @@ def test_jobs_accept_blocks(spark, sf001, name):
     whole = [tuple(r) for r in job(spark, sf001).collect()]
     split = [tuple(r) for r in job(spark, sf001, block_rows=64).collect()]
     assert same_rows(split, whole, rel=0, abs_tol=0) is None
+
+
+@pytest.mark.parametrize("name", ["pivot_cpr", "pivot_classic", "pivot_demark", "pivot_woodie",
+                                  "pivot_fibonacci", "pivot_camarilla"])
+def test_pivots_split_by_day_equal_windowed(spark, sf001, name):
+    from marketframe.plans import indicators as PI
+
+    job = getattr(PI, name)
+    whole = [tuple(r) for r in job(spark, sf001).collect()]
+    split = [tuple(r) for r in job(spark, sf001, split_days=True).collect()]
+    assert same_rows(split, whole, rel=0, abs_tol=0) is None
