@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import pivots as P
 from marketframe.operators.blocks import in_blocks
+from marketframe.operators.parallel_ewm import ewm_in_blocks
 from marketframe.operators import recursive as RC
 from marketframe.operators import rolling as R
 from marketframe.plans import common as K
@@ -128,14 +129,22 @@ def pivot_camarilla(spark: SparkSession, base: str, split_days: bool = False) ->
     return P.pivot_camarilla(K.bars(spark, base), split_days=split_days)
 
 
-def ema(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
-    """Exponential moving average of close."""
-    return RC.ema(K.bars(spark, base), "close", n).select(*KEY, "close", "ema")
+def ema(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
+    """Exponential moving average of close (block by block when ``block_rows`` is given)."""
+    bars = K.bars(spark, base)
+    if block_rows is not None:
+        return ewm_in_blocks(bars, "close", RC.ema_alpha(n), out="ema", block_rows=block_rows).select(
+            *KEY, "close", "ema")
+    return RC.ema(bars, "close", n).select(*KEY, "close", "ema")
 
 
-def rma(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
-    """Wilder's running average of close."""
-    return RC.rma(K.bars(spark, base), "close", n).select(*KEY, "close", "rma")
+def rma(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
+    """Wilder's running average of close (block by block when ``block_rows`` is given)."""
+    bars = K.bars(spark, base)
+    if block_rows is not None:
+        return ewm_in_blocks(bars, "close", RC.rma_alpha(n), out="rma", block_rows=block_rows).select(
+            *KEY, "close", "rma")
+    return RC.rma(bars, "close", n).select(*KEY, "close", "rma")
 
 
 def smma(spark: SparkSession, base: str, n: int = 14) -> DataFrame:

@@ -55,3 +55,40 @@ def test_pivots_split_by_day_equal_windowed(spark, sf001, name):
     whole = [tuple(r) for r in job(spark, sf001).collect()]
     split = [tuple(r) for r in job(spark, sf001, split_days=True).collect()]
     assert same_rows(split, whole, rel=0, abs_tol=0) is None
+
+
+def test_exponential_average_in_blocks_equals_sequential(spark, sf001):
+    from marketframe.operators import recursive as RC
+    from marketframe.operators.parallel_ewm import ewm_in_blocks
+
+    bars = K.bars(spark, sf001)
+    seq = [tuple(r) for r in RC.ema(bars, "close", 14).select("token", "ts", "close", "ema").collect()]
+    par = ewm_in_blocks(bars, "close", 2 / 15, block_rows=50).select("token", "ts", "close", "ema")
+    assert same_rows([tuple(r) for r in par.collect()], seq, rel=1e-12, abs_tol=1e-9) is None
+
+
+def test_exponential_average_in_blocks_with_gaps(spark):
+    import datetime as dt
+
+    from marketframe.operators import recursive as RC
+    from marketframe.operators.parallel_ewm import ewm_in_blocks
+
+    t0 = dt.datetime(2024, 4, 1, 9, 15)
+    closes = [None, None, 4.0, None, 17.0, None, None, None, 2.0, 3.0, None, 8.0, None, None]
+    rows = [(1, t0 + dt.timedelta(minutes=i), c) for i, c in enumerate(closes)]
+    rows += [(2, t0 + dt.timedelta(minutes=i), None) for i in range(4)]  # a key with no values at all
+    df = spark.createDataFrame(rows, "token bigint, ts timestamp_ntz, close double")
+    seq = [tuple(r) for r in RC.rma(df, "close", 4, out="ema").select("token", "ts", "close", "ema").collect()]
+    for size in (1, 2, 3, 5):
+        par = ewm_in_blocks(df, "close", 1 / 4, block_rows=size).select("token", "ts", "close", "ema")
+        assert same_rows([tuple(r) for r in par.collect()], seq, rel=1e-12, abs_tol=1e-12) is None, size
+
+
+@pytest.mark.parametrize("name", ["ema", "rma"])
+def test_average_jobs_accept_blocks(spark, sf001, name):
+    from marketframe.plans import indicators as PI
+
+    job = getattr(PI, name)
+    whole = [tuple(r) for r in job(spark, sf001).collect()]
+    split = [tuple(r) for r in job(spark, sf001, block_rows=100).collect()]
+    assert same_rows(split, whole, rel=1e-12, abs_tol=1e-9) is None
