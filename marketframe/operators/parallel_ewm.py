@@ -131,3 +131,53 @@ def ewm_in_blocks(df: DataFrame, col: str, alpha: float, keys: Keys = ("token",)
     return ordered_scan(
         with_state, [*keys, "_block"], [ts], lambda: _BlockRunKernel(alpha, col, out, keep), schema
     )
+
+
+def rsi_in_blocks(df: DataFrame, col: str = "close", n: int = 14, keys: Keys = ("token",), ts: str = "ts",
+                  block_rows: int = 100_000) -> DataFrame:
+    """RSI block by block: the price change needs one row of halo, then two Wilder averages."""
+    from marketframe.operators.blocks import in_blocks
+    from marketframe.operators.rolling import series_window
+
+    def deltas(d: DataFrame, k: Keys) -> DataFrame:
+        w = series_window(k, ts)
+        delta = F.col(col) - F.lag(col).over(w)
+        # greatest/least skip NULL, so the first row's missing change is kept NULL explicitly.
+        gain = F.when(delta.isNotNull(), F.greatest(delta, F.lit(0.0)))
+        loss = F.when(delta.isNotNull(), F.least(delta, F.lit(0.0)))
+        return d.withColumn("_gain", gain).withColumn("_loss", loss)
+
+    a = 1 / n
+    d = in_blocks(df.select(*keys, ts, col), deltas, keys, ts, halo=1, block_rows=block_rows)
+    g = ewm_in_blocks(d, "_gain", a, keys, ts, out="_G", block_rows=block_rows, passthrough=("_loss",))
+    gl = ewm_in_blocks(g, "_loss", a, keys, ts, out="_L", block_rows=block_rows, passthrough=("_G",))
+    big_l = F.abs(F.col("_L"))
+    rsi = (
+        F.when(F.col("_G").isNull() | F.col("_L").isNull(), None)
+        .when(big_l == 0, F.when(F.col("_G") > 0, F.lit(100.0)))
+        .otherwise(100 - 100 / (1 + F.col("_G") / big_l))
+    )
+    return gl.select(*keys, ts, rsi.alias("rsi"))
+
+
+def atr_in_blocks(df: DataFrame, n: int = 14, keys: Keys = ("token",), ts: str = "ts",
+                  block_rows: int = 100_000) -> DataFrame:
+    """True range (one row of halo) and its Wilder average, block by block."""
+    from marketframe.operators.blocks import in_blocks
+    from marketframe.operators.rolling import true_range
+
+    tr = in_blocks(df.select(*keys, ts, "high", "low", "close"), lambda d, k: true_range(d, k, ts),
+                   keys, ts, halo=1, block_rows=block_rows)
+    return ewm_in_blocks(tr, "tr", 1 / n, keys, ts, out="atr", block_rows=block_rows, passthrough=("tr",))
+
+
+def macd_in_blocks(df: DataFrame, col: str = "close", fast: int = 12, slow: int = 26, signal: int = 9,
+                   keys: Keys = ("token",), ts: str = "ts", block_rows: int = 100_000) -> DataFrame:
+    """MACD line, signal and histogram from three block-parallel exponential averages."""
+    f = ewm_in_blocks(df.select(*keys, ts, col), col, 2 / (fast + 1), keys, ts, out="_fast",
+                      block_rows=block_rows, passthrough=(col,))
+    s = ewm_in_blocks(f, col, 2 / (slow + 1), keys, ts, out="_slow", block_rows=block_rows, passthrough=("_fast",))
+    line = s.withColumn("macd", F.col("_fast") - F.col("_slow"))
+    sig = ewm_in_blocks(line, "macd", 2 / (signal + 1), keys, ts, out="macd_signal", block_rows=block_rows,
+                        passthrough=("macd",))
+    return sig.select(*keys, ts, "macd", "macd_signal", (F.col("macd") - F.col("macd_signal")).alias("macd_hist"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import pivots as P
 from marketframe.operators.blocks import in_blocks
+from marketframe.operators import parallel_ewm as PE
 from marketframe.operators.parallel_ewm import ewm_in_blocks
 from marketframe.operators import recursive as RC
 from marketframe.operators import rolling as R
@@ -152,18 +153,26 @@ def smma(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
     return RC.smma(K.bars(spark, base), "close", n).select(*KEY, "close", "smma")
 
 
-def rsi(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
+def rsi(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
     """Relative strength index of close."""
+    if block_rows is not None:
+        return PE.rsi_in_blocks(K.bars(spark, base), "close", n, block_rows=block_rows).select(*KEY, "rsi")
     return RC.rsi(K.bars(spark, base), "close", n).select(*KEY, "rsi")
 
 
-def atr(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
+def atr(spark: SparkSession, base: str, n: int = 14, block_rows: int | None = None) -> DataFrame:
     """True range and its Wilder average."""
+    if block_rows is not None:
+        return PE.atr_in_blocks(K.bars(spark, base), n, block_rows=block_rows).select(*KEY, "tr", "atr")
     return RC.atr(K.bars(spark, base), n).select(*KEY, "tr", "atr")
 
 
-def macd(spark: SparkSession, base: str, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+def macd(spark: SparkSession, base: str, fast: int = 12, slow: int = 26, signal: int = 9,
+         block_rows: int | None = None) -> DataFrame:
     """MACD line, signal and histogram of close."""
+    if block_rows is not None:
+        out = PE.macd_in_blocks(K.bars(spark, base), "close", fast, slow, signal, block_rows=block_rows)
+        return out.select(*KEY, "macd", "macd_signal", "macd_hist")
     return RC.macd(K.bars(spark, base), "close", fast, slow, signal).select(*KEY, "macd", "macd_signal", "macd_hist")
 
 
