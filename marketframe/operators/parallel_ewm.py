@@ -181,3 +181,40 @@ def macd_in_blocks(df: DataFrame, col: str = "close", fast: int = 12, slow: int
     sig = ewm_in_blocks(line, "macd", 2 / (signal + 1), keys, ts, out="macd_signal", block_rows=block_rows,
                         passthrough=("macd",))
     return sig.select(*keys, ts, "macd", "macd_signal", (F.col("macd") - F.col("macd_signal")).alias("macd_hist"))
+
+
+def adx_in_blocks(df: DataFrame, di_len: int = 14, adx_len: int = 14, keys: Keys = ("token",), ts: str = "ts",
+                  block_rows: int = 100_000) -> DataFrame:
+    """ADX block by block: directional moves and the simple-mean true range need ``di_len``
+    rows of halo, then three Wilder averages."""
+    from marketframe.operators.blocks import in_blocks
+    from marketframe.operators.rolling import series_window, sma_col
+
+    def prepare(d: DataFrame, k: Keys) -> DataFrame:
+        w = series_window(k, ts)
+        h, low = F.col("high"), F.col("low")
+        ph, pl, pc = F.lag("high").over(w), F.lag("low").over(w), F.lag("close").over(w)
+        tr = F.when(F.lag(ts).over(w).isNull(), h - low).otherwise(
+            F.greatest(F.abs(h - low), F.abs(h - pc), F.abs(low - pc)))
+        up = F.when(ph.isNotNull() & h.isNotNull(), F.greatest(h - ph, F.lit(0.0)))
+        down = F.when(pl.isNotNull() & low.isNotNull(), F.greatest(pl - low, F.lit(0.0)))
+        d = d.withColumn("_up", up).withColumn("_down", down)
+        # The smaller move is zeroed, the up move first; a tie keeps both.
+        d = d.withColumn("_p", F.when(F.col("_up") < F.col("_down"), F.lit(0.0)).otherwise(F.col("_up")))
+        d = d.withColumn("_m", F.when(F.col("_down") < F.col("_p"), F.lit(0.0)).otherwise(F.col("_down")))
+        return d.withColumn("_tr", tr).withColumn("_s", sma_col("_tr", di_len, k, ts))
+
+    d = in_blocks(df.select(*keys, ts, "high", "low", "close"), prepare, keys, ts, halo=di_len,
+                  block_rows=block_rows)
+    a = 1 / di_len
+    rp = ewm_in_blocks(d, "_p", a, keys, ts, out="_rp", block_rows=block_rows, passthrough=("_m", "_s"))
+    rm = ewm_in_blocks(rp, "_m", a, keys, ts, out="_rm", block_rows=block_rows, passthrough=("_rp", "_s"))
+    s = F.col("_s")
+    pdi = F.when(s != 0, 100 * F.col("_rp") / s)
+    mdi = F.when(s != 0, 100 * F.col("_rm") / s)
+    di = rm.withColumn("plus_di", pdi).withColumn("minus_di", mdi)
+    total = F.col("plus_di") + F.col("minus_di")
+    di = di.withColumn("_dx", F.when(total != 0, 100 * F.abs(F.col("plus_di") - F.col("minus_di")) / total))
+    out = ewm_in_blocks(di, "_dx", 1 / adx_len, keys, ts, out="adx", block_rows=block_rows,
+                        passthrough=("plus_di", "minus_di"))
+    return out.select(*keys, ts, "plus_di", "minus_di", "adx")

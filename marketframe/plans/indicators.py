@@ -176,8 +176,11 @@ def macd(spark: SparkSession, base: str, fast: int = 12, slow: int = 26, signal:
     return RC.macd(K.bars(spark, base), "close", fast, slow, signal).select(*KEY, "macd", "macd_signal", "macd_hist")
 
 
-def adx(spark: SparkSession, base: str, di_len: int = 14, adx_len: int = 14) -> DataFrame:
+def adx(spark: SparkSession, base: str, di_len: int = 14, adx_len: int = 14, block_rows: int | None = None) -> DataFrame:
     """Directional indicators and average directional index."""
+    if block_rows is not None:
+        out = PE.adx_in_blocks(K.bars(spark, base), di_len, adx_len, block_rows=block_rows)
+        return out.select(*KEY, "plus_di", "minus_di", "adx")
     return RC.adx(K.bars(spark, base), di_len, adx_len).select(*KEY, "plus_di", "minus_di", "adx")
 
 

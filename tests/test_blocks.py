@@ -84,7 +84,7 @@ def test_exponential_average_in_blocks_with_gaps(spark):
         assert same_rows([tuple(r) for r in par.collect()], seq, rel=1e-12, abs_tol=1e-12) is None, size
 
 
-@pytest.mark.parametrize("name", ["ema", "rma", "rsi", "atr", "macd"])
+@pytest.mark.parametrize("name", ["ema", "rma", "rsi", "atr", "macd", "adx"])
 def test_average_jobs_accept_blocks(spark, sf001, name):
     from marketframe.plans import indicators as PI
 
