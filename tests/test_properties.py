@@ -71,3 +71,26 @@ def test_series_properties(spark, a, b, extra):
 
     appended = _apply(spark.createDataFrame(_rows(1, a + extra) + _rows(2, b), SCHEMA))
     assert _same(base, appended, keys=base.keys())
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a=series_st, b=series_st, size=st.integers(min_value=1, max_value=12))
+def test_blocks_never_change_results(spark, a, b, size):
+    from marketframe.operators.blocks import in_blocks
+    from marketframe.operators.parallel_ewm import ewm_in_blocks
+    from tests.compare import same_rows
+
+    df = spark.createDataFrame(_rows(1, a) + _rows(2, b), SCHEMA)
+
+    def chain(d, k):
+        return R.bollinger(R.wma(d, n=3, keys=k), n=4, keys=k)
+
+    cols = ["token", "ts", "wma", "upper", "lower"]
+    if size >= 5:  # the chain looks back 5 rows, and a block must hold its halo
+        whole = [tuple(r) for r in chain(df, ("token",)).select(*cols).collect()]
+        split = [tuple(r) for r in in_blocks(df, chain, halo=5, block_rows=size).select(*cols).collect()]
+        assert same_rows(split, whole, rel=0, abs_tol=0) is None
+
+    seq = [tuple(r) for r in RC.ema(df, n=4).select("token", "ts", "ema").collect()]
+    par = [tuple(r) for r in ewm_in_blocks(df, "close", 2 / 5, block_rows=size).select("token", "ts", "ema").collect()]
+    assert same_rows(par, seq, rel=1e-12, abs_tol=1e-12) is None
