@@ -10,6 +10,7 @@ from marketframe.operators import pivots as P
 from marketframe.operators.blocks import in_blocks
 from marketframe.operators import parallel_ewm as PE
 from marketframe.operators.parallel_ewm import ewm_in_blocks
+from marketframe.operators.parallel_fractals import fractal_bands_in_blocks
 from marketframe.operators import recursive as RC
 from marketframe.operators import rolling as R
 from marketframe.plans import common as K
@@ -101,8 +102,11 @@ def fractals(spark: SparkSession, base: str, block_rows: int | None = None) -> D
     return out.select(*KEY, "swing_high", "swing_low", "swing_value")
 
 
-def fractal_bands(spark: SparkSession, base: str, lookback: int = 3) -> DataFrame:
+def fractal_bands(spark: SparkSession, base: str, lookback: int = 3, block_rows: int | None = None) -> DataFrame:
     """Average of the last few swing highs and lows as band lines."""
+    if block_rows is not None:
+        out = fractal_bands_in_blocks(K.bars(spark, base), lookback, block_rows=block_rows)
+        return out.select(*KEY, "high_line", "low_line")
     return R.fractal_bands(R.fractals(K.bars(spark, base)), lookback).select(*KEY, "high_line", "low_line")
 
 

@@ -92,3 +92,13 @@ def test_average_jobs_accept_blocks(spark, sf001, name):
     whole = [tuple(r) for r in job(spark, sf001).collect()]
     split = [tuple(r) for r in job(spark, sf001, block_rows=100).collect()]
     assert same_rows(split, whole, rel=1e-12, abs_tol=1e-9) is None
+
+
+def test_fractal_bands_in_blocks(spark, sf001):
+    from marketframe.plans import indicators as PI
+
+    whole = [tuple(r) for r in PI.fractal_bands(spark, sf001).collect()]
+    for size in (7, 100):
+        split = [tuple(r) for r in PI.fractal_bands(spark, sf001, block_rows=size).collect()]
+        # The three-value sums may round in a different order than Spark's window frame.
+        assert same_rows(split, whole, rel=1e-12, abs_tol=1e-12) is None, size
