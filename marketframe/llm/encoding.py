@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Texts are cut before white space that follows other text. Both supported tokenizers always
+# Texts are cut after letters and digits and before white space. Byte-level BPE tokenizers always
 # start a new piece there, so the ids of the cuts joined are the ids of the whole text.
-CUTS = re.compile(r"\s*\S+|\s+")
+CUTS = re.compile(r"\s*[^\W_]+|\s*\S+|\s+")
 # Separators that Python counts as white space and the tokenizers do not.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -30,18 +39,37 @@ class Encoder:
     def __init__(self, path: str, kept: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        if "ByteLevel" not in self.tokenizer.to_str():
+            raise ValueError(f"{path} is not a byte-level tokenizer")
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.letters = byte_letters()
+        self.blank = "" if self._whole([" a"]) == self._whole(["a"]) else " "  # kept before a word?
         self.kept = kept
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _new(self, cuts: list[str]) -> list[bytes]:
+        """Ids of cuts not seen lately. One of letters alone is one piece, which goes straight to the model."""
+        found = {}
+        for w in cuts:
+            word = w[1:] if w[0] == " " else w
+            if word.isalpha():
+                plain = self.normalizer.normalize_str(word) if self.normalizer else word
+                plain = (self.blank if w[0] == " " else "") + plain
+                tokens = self.model.tokenize(plain.encode().decode("latin-1").translate(self.letters))
+                found[w] = struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
+        rest = [w for w in cuts if w not in found]
+        found.update(zip(rest, self._whole(rest)))
+        return [found[w] for w in cuts]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        cuts = [[t] if ODD_SPACE.search(t) else CUTS.findall(t) for t in texts]
-        words = {w for c in cuts for w in c}
-        known = {}
+        cuts = [CUTS.findall(t) if is_normalized("NFC", t) and not ODD_SPACE.search(t) else [t] for t in texts]
+        words = {w for c in cuts for w in c if w}
+        known = {"": b""}
         missing = []
         for w in words:
             ids = self.young.get(w)
@@ -52,7 +80,7 @@ class Encoder:
                     continue
                 self.young[w] = ids
             known[w] = ids
-        for w, ids in zip(missing, self._ids(missing)):
+        for w, ids in zip(missing, self._new(missing)):
             known[w] = ids
             if len(w) < 64:
                 self.young[w] = ids

@@ -18,6 +18,7 @@ from marketframe.llm.token_files import mapped, read_token_files, write_token_fi
 TEXTS = [
     "", None, "Hello  world,\n\n it's 3 o'clock", "a b " * 900, "x", "x", "été 日本 \U0001f600",
     "<|endoftext|> is text", "tab\tand\x1codd\x1d separators     end ", " lead", "word " * 40, "trail \n\n\n",
+    "cafe\u0301 _under_score, 12ab!? \u03a3\u03a3 \u0130x it's IT'S don'tcha\u00a0nbsp  \u00b2 (word),next ...and",
 ]
 
 
