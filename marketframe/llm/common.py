@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +43,35 @@ def popcount(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values).astype(np.int64)
 
 
+def paired_blocks(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+    """``rows`` of groups with more than one member, dealt so that every two members of a group meet.
+
+    A group beyond ``block_rows`` is cut into blocks, and every two blocks meet in a ``pair`` of
+    their own, so a pair holds at most about two blocks. ``own`` is a row's block, ``other`` the
+    one it meets; in a group of one block both are 0.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy(group))
+    rows = rows.withColumn("size", size).where("size > 1").withColumn("blocks", F.ceil(F.col("size") / block_rows))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+    return rows.withColumn("pair", pair).drop("size", "blocks")
+
+
+def whole_groups(frames, key: str):
+    """Pandas batches sorted by ``key``, cut anew so that no group of equal keys is parted."""
+    held = None
+    for frame in frames:
+        frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        keys = frame[key].to_numpy()
+        first = int(np.searchsorted(keys, keys[-1]))
+        held = frame.iloc[first:].reset_index(drop=True)
+        if first:
+            yield frame.iloc[:first].reset_index(drop=True)
+    if held is not None:
+        yield held
+
+
 def extended(docs: DataFrame, added: str, compute, shard_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` with the columns of the schema text ``added``, computed from shards of consecutive rows.
 

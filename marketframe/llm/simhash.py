@@ -18,11 +18,11 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketframe.llm.common import popcount, written
+from marketframe.llm.common import paired_blocks, popcount, whole_groups, written
 from marketframe.llm.components import components
 from marketframe.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def _bucket_links(distance: int):
     ]
 
     def links(rows: pd.DataFrame):
-        bucket = rows["bucket"].to_numpy()
+        bucket = rows["pair"].to_numpy()
         prints = rows["fingerprint"].to_numpy().view(np.uint64)
         start, node = rows["start"].to_numpy(), rows["node"].to_numpy()
         up = list(range(len(rows)))
@@ -115,16 +115,8 @@ def _bucket_links(distance: int):
             step += 1
 
     def run(frames):
-        held = None
-        for frame in frames:
-            frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
-            # Rows come in bucket order; the last bucket may go on in the next batch.
-            bucket = frame["bucket"].to_numpy()
-            first = int(np.searchsorted(bucket, bucket[-1]))
-            held = frame.iloc[first:].reset_index(drop=True)
-            yield pd.DataFrame(links(frame.iloc[:first]), columns=["a", "b"], dtype="int64")
-        if held is not None:
-            yield pd.DataFrame(links(held), columns=["a", "b"], dtype="int64")
+        for frame in whole_groups(frames, "pair"):
+            yield pd.DataFrame(links(frame), columns=["a", "b"], dtype="int64")
 
     return run
 
@@ -143,14 +135,9 @@ def near_links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
         )
     )
     rows = nodes.select("node", "fingerprint", F.explode(keys).alias("k")).select("node", "fingerprint", "k.*")
-    rows = rows.withColumn("bucket", F.xxhash64("start", "key"))
-    size = F.count(F.lit(1)).over(Window.partitionBy("bucket"))
-    rows = rows.withColumn("blocks", F.ceil(size / BUCKET_ROWS)).withColumn("size", size).where("size > 1")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    rows = rows.select("node", "fingerprint", "start", F.when(F.col("blocks") == 1, F.col("bucket")).otherwise(pair).alias("bucket"))
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_bucket_links(distance), "a long, b long")
+    rows = rows.withColumn("bucket", F.xxhash64("start", "key")).drop("key")
+    rows = paired_blocks(rows, "bucket", "fingerprint", BUCKET_ROWS).select("node", "fingerprint", "start", "pair")
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInPandas(_bucket_links(distance), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
