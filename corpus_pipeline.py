@@ -21,11 +21,16 @@ from marketframe.llm.toxicity import toxicity_scores
 from marketframe.sources.tables import read_table
 
 
-def _as(docs: DataFrame, edited: DataFrame) -> DataFrame:
-    """``edited`` in the columns of ``docs``, with the length of the new text if they hold one."""
+def _edited(docs: DataFrame, edit) -> DataFrame:
+    """``docs`` with their texts edited and the length column brought up to date.
+
+    Documents that the edit leaves without any text go; those that had none before stay.
+    """
+    marked = docs.withColumn("_had_text", F.coalesce(F.length("text") > 0, F.lit(False)))
+    out = edit(marked).where("NOT (_had_text AND text = '')")
     if "n_chars" in docs.columns:
-        edited = edited.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return edited.select(*docs.columns)
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -35,7 +40,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id. Null ids stay."""
+    """One document of each near-duplicate group: that with the smallest id.
+
+    Rows that share an id are one document and stay or go together; rows without an id stay.
+    """
     groups = near_duplicates(docs)
     copies = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -43,13 +51,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those left without text go."""
-    return _as(docs, without_repeated(find_repeated(docs))).where("text <> ''")
+    return _edited(docs, lambda d: without_repeated(find_repeated(d)))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the benchmark passages they held; those left without text go."""
-    found = find_passages(docs, read_table(spark, base, "benchmark"))
-    return _as(docs, without_passages(found)).where("text <> ''")
+    benchmark = read_table(spark, base, "benchmark")
+    return _edited(docs, lambda d: without_passages(find_passages(d, benchmark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
