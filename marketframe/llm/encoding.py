@@ -36,7 +36,7 @@ class Encoder:
     bounded and frequent words stay known. Strings of special tokens inside a text are text.
     """
 
-    def __init__(self, path: str, kept: int = 300_000):
+    def __init__(self, path: str, kept: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         if "ByteLevel" not in self.tokenizer.to_str():
