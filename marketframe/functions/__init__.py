@@ -7,6 +7,7 @@ from marketframe.functions.prices import (
     floor_to_tick_exact,
     gcd_of,
     nan_to_null,
+    text_number,
 )
 from marketframe.functions.timecols import (
     DEFAULT_SESSIONS,
@@ -37,5 +38,6 @@ __all__ = [
     "nan_to_null",
     "order_key",
     "seconds_of_day",
+    "text_number",
     "to_instant",
 ]

@@ -23,6 +23,16 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def text_number(text: Column | str) -> Column:
+    """A plain decimal number from text, NULL for anything else.
+
+    A cast alone would also read texts such as ``5d``, ``NaN`` or ``Infinity``.
+    """
+    c = F.trim(_col(text))
+    plain = c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$")
+    return F.when(plain, c.try_cast("double"))
+
+
 def floor_to_tick(price: Column | str) -> Column:
     """Round to two decimals (half to even), then floor to a multiple of 0.05.
 

@@ -66,6 +66,26 @@ def ticks_to_bars(ticks: DataFrame, period: str = "1 minute", sessions=None) ->
     )
 
 
+def bars_with_volume(ticks: DataFrame, sessions=None) -> DataFrame:
+    """One-minute bars with the volume traded in each, from ticks that carry the day's running total.
+
+    ``day_volume`` is the largest total seen in the minute. ``volume`` is what it adds to the
+    largest total of the day's earlier minutes, so late and repeated ticks change nothing and a
+    day's volumes add up to its total. Both are NULL for a minute without any total.
+    """
+    kept = ticks.filter(after_session_start("exch", "ts", sessions))
+    minute = F.window("ts", "1 minute").start.alias("_minute")
+    totals = kept.select("exch", "token", minute, "volume").groupBy("exch", "token", F.col("_minute").alias("ts"))
+    totals = totals.agg(F.max("volume").alias("day_volume"))
+    bars = ticks_to_bars(ticks, sessions=sessions).drop("volume").join(totals, ["exch", "token", "ts"])
+    day = Window.partitionBy("exch", "token", F.to_date("ts")).orderBy("ts")
+    before = F.max("day_volume").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    added = F.greatest(F.col("day_volume") - F.greatest(F.coalesce(before, F.lit(0)), F.lit(0)), F.lit(0))
+    return bars.withColumn("volume", F.when(F.col("day_volume").isNotNull(), added)).select(
+        "exch", "token", "ts", "open", "high", "low", "close", "day_volume", "volume"
+    )
+
+
 def last_price(ticks: DataFrame) -> DataFrame:
     """Latest tick per (exch, token) in (ts, seq) order, with its floored price.
 

@@ -25,7 +25,9 @@ def blocked(df: DataFrame, keys: Keys, ts: str, halo: int, block_rows: int) -> D
     """``df`` with ``_block`` (block number) and ``_own`` (false on halo copies)."""
     if halo < 0 or block_rows <= 0 or halo > block_rows:
         raise ValueError("need 0 <= halo <= block_rows and block_rows > 0")
-    d = df.withColumn("_day", F.to_date(ts))
+    # Asked for by name: a layout by instrument alone would satisfy these windows too, and keep
+    # all days and blocks of an instrument in one task.
+    d = df.withColumn("_day", F.to_date(ts)).repartition(*keys, "_day")
     counts = d.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
@@ -41,7 +43,7 @@ def blocked(df: DataFrame, keys: Keys, ts: str, halo: int, block_rows: int) -> D
     copies = copies.otherwise(F.array(own))
     return idx.withColumn("_c", F.explode(copies)).select(
         *df.columns, F.col("_c.b").alias("_block"), F.col("_c.own").alias("_own")
-    )
+    ).repartition(*keys, "_block")
 
 
 def in_blocks(

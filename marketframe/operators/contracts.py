@@ -52,8 +52,8 @@ def expiry_list(contracts: DataFrame, kinds: Sequence[str] = ("OPT", "FUT")) ->
 def expiries_by_instrument(contracts: DataFrame) -> DataFrame:
     """Distinct expiries per (symbol, instrument type), numbered n = 0, 1, ... in date order.
 
-    One table answers the index-option, stock-option, index-future and commodity-future
-    expiry lists at once.
+    One table answers the expiry lists of options on indices and on stocks and of futures on
+    indices and commodities at once.
     """
     e = (
         contracts.filter(F.col("instrument_type").isNotNull() & F.col("expiry").isNotNull())
@@ -282,25 +282,15 @@ def resolve_instruments(requests: DataFrame, contracts: DataFrame) -> DataFrame:
     stock = lookup_by_symbol(r.filter(F.col("request_kind") == "stock"), contracts).withColumn(
         "request_kind", F.lit("stock")
     )
-    fut = lookup_future(
-        r.filter((F.col("request_kind") == "future") & F.col("strike").isNull()), contracts
-    ).withColumn("request_kind", F.lit("future"))
+    # A request without an option type is for a future, whether or not it names a strike.
+    fut = lookup_future(r.filter(F.col("request_kind") == "future"), contracts).withColumn(
+        "request_kind", F.lit("future")
+    )
     opt = lookup_option(r.filter(F.col("request_kind") == "option"), contracts).withColumn(
         "request_kind", F.lit("option")
     )
     cols = ["request_id", "request_kind", "exchange", "token", "trading_symbol"]
-    # A future request that also carries a strike is neither a future nor an option lookup.
-    odd = (
-        r.filter((F.col("request_kind") == "future") & F.col("strike").isNotNull())
-        .select(
-            "request_id",
-            "request_kind",
-            F.lit(None).cast("string").alias("exchange"),
-            F.lit(None).cast("long").alias("token"),
-            F.lit(None).cast("string").alias("trading_symbol"),
-        )
-    )
-    out = stock.select(*cols).unionByName(fut.select(*cols)).unionByName(opt.select(*cols)).unionByName(odd)
+    out = stock.select(*cols).unionByName(fut.select(*cols)).unionByName(opt.select(*cols))
     return out.withColumn("resolved", F.col("token").isNotNull())
 
 
@@ -331,10 +321,8 @@ def _resolve_grid(grid: DataFrame, contracts: DataFrame) -> DataFrame:
         & (F.col("option_type") == F.col("_type"))
         & (cents("strike") == F.col("_cents"))
     )
-    # The grid is built from call parameters, so its size is known to be small.
     return (
-        F.broadcast(grid)
-        .join(listed, cond, "left")
+        grid.join(listed, cond, "left")
         .drop("_sym", "_exp", "_type", "_cents")
         .withColumn("resolved", F.col("token").isNotNull())
     )

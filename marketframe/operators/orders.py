@@ -44,7 +44,10 @@ def related_orders(order_book: DataFrame, given: DataFrame) -> DataFrame:
     latest = latest_order_rows(order_book).select("nstordno", "sym")
     g = given.select("nstordno").distinct().join(latest, "nstordno")
     rel = latest.select(F.col("nstordno").alias("related_nstordno"), F.col("sym").alias("_rsym"))
-    return g.join(rel, g.sym == rel._rsym).select("nstordno", "related_nstordno", "sym")
+    pairs = g.join(rel, g.sym == rel._rsym).select("nstordno", "related_nstordno", "sym")
+    # An order without a symbol is related to itself alone.
+    alone = g.filter(g.sym.isNull()).select("nstordno", F.col("nstordno").alias("related_nstordno"), "sym")
+    return pairs.unionByName(alone)
 
 
 def rejected_at_latest(order_book: DataFrame) -> DataFrame:

@@ -252,7 +252,7 @@ def select_contracts(events: DataFrame, contracts: DataFrame, steps: DataFrame,
     return ev.select(
         "token", "ts", "event", "symbol", "option_type", "strike", "expiry", "opt_token", "trading_symbol",
         F.when(F.col("event") == "entry", "BUY").otherwise("SELL").alias("action"),
-        (F.col("_lot") * F.col("_lots")).alias("quantity"),
+        (F.col("_lot") * F.col("_lots")).alias("quantity"), "exchange",
     )
 
 
@@ -267,15 +267,11 @@ def signal_log(events: DataFrame, contract_rows: DataFrame) -> DataFrame:
     reason = reason.when(
         (F.col("event") == "trail") & (F.col("side") == "BUY"), TRAIL_REASONS["BUY"]
     ).when((F.col("event") == "trail") & (F.col("side") == "SELL"), TRAIL_REASONS["SELL"])
-    rows = contract_rows.select("token", "ts", "event", "trading_symbol", "action")
+    # A token is unique only within its exchange.
+    rows = contract_rows.select("exchange", "token", "ts", "event", "trading_symbol", "action")
     return (
-        events.select(*EVENT_COLUMNS)
-        .join(rows, ["token", "ts", "event"], "left")
+        events.select(*EVENT_COLUMNS, "exchange")
+        .join(rows, ["exchange", "token", "ts", "event"], "left")
         .select("token", "ts", F.to_date("ts").alias("day"), "event", "side", "stop", "mark",
                 reason.alias("reason"), "trading_symbol", "action")
     )
-
-
-def write_signal_log(log: DataFrame, path: str) -> None:
-    """Store the log by day; a rerun replaces the days it writes and never duplicates them."""
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)

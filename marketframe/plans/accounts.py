@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import orders as O
@@ -11,12 +10,13 @@ from marketframe.sources import (
     decode_feed,
     feed_quarantine,
     latest_order_states,
-    output_path,
-    parse_feed,
+    stored_path,
+    run_path,
     position_status as _position_status,
     read_table,
     upsert_order_states,
 )
+from marketframe.sources.feed import quote_board
 from marketframe.sources import normalize_orders as _normalize_orders
 
 SEARCH_SYMBOLS = ("BANKNIFTY", "FINNIFTY")
@@ -30,7 +30,7 @@ def normalize_orders(spark: SparkSession, base: str) -> DataFrame:
 def account_snapshot_load(spark: SparkSession, base: str) -> DataFrame:
     """Latest typed state of every order, upserted into the stored order-state table."""
     states = latest_order_states(read_table(spark, base, "order_book"))
-    return upsert_order_states(spark, states, output_path(spark, "order_states"))
+    return upsert_order_states(spark, states, stored_path(spark, base, "order_states"))
 
 
 def find_orders(spark: SparkSession, base: str, symbols=SEARCH_SYMBOLS) -> DataFrame:
@@ -59,18 +59,20 @@ def open_positions_detail(spark: SparkSession, base: str) -> DataFrame:
 def feed_decode(spark: SparkSession, base: str) -> DataFrame:
     """The feed log decoded to typed rows and written; unreadable messages quarantined.
 
-    Every message is parsed once: the parsed log is persisted for the two writes.
+    Both writes are filters of the scan, so the log is read twice and nothing is kept between.
     """
-    parsed = parse_feed(read_table(spark, base, "feed_messages")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        path = output_path(spark, "feed_rows")
-        decode_feed(parsed).write.mode("overwrite").parquet(path)
-        feed_quarantine(parsed).write.mode("overwrite").parquet(output_path(spark, "feed_quarantine"))
-    finally:
-        parsed.unpersist()
+    messages = read_table(spark, base, "feed_messages")
+    path = run_path(spark, "feed_rows")
+    decode_feed(messages).write.parquet(path)
+    feed_quarantine(messages).write.parquet(run_path(spark, "feed_quarantine"))
     return spark.read.parquet(path)
 
 
+def feed_quote_board(spark: SparkSession, base: str) -> DataFrame:
+    """The current quote of every instrument, each value from the last message that had it."""
+    return quote_board(decode_feed(read_table(spark, base, "feed_messages")))
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 
 NORMALIZE_ORDERS_SQL = """
@@ -99,7 +101,7 @@ WITH latest AS (
     SELECT *, row_number() OVER (PARTITION BY nstordno ORDER BY fetched_at DESC) AS rn FROM order_book) WHERE rn = 1
 )
 SELECT g.nstordno, r.nstordno AS related_nstordno, g.sym
-FROM latest g JOIN latest r ON g.sym = r.sym WHERE g.status = 'rejected'"""
+FROM latest g JOIN latest r ON g.sym = r.sym OR g.nstordno = r.nstordno WHERE g.status = 'rejected'"""
 
 OPEN_POSITIONS_DETAIL_SQL = f"""
 WITH {K.CONTRACTS_SQL}, ps AS ({POSITION_STATUS_SQL}),

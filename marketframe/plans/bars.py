@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +12,11 @@ from marketframe.sources import (
     bars_from_raw,
     load_bars as _load_bars,
     normalize_bars as _normalize_bars,
-    output_path,
     read_table,
+    run_path,
     write_bars,
 )
-from marketframe.sources.bars import BAR_COLUMNS, typed_raw_bars
+from marketframe.sources.bars import BAR_COLUMNS
 
 BAR_OUT = ["exch", "token", "ts", "open", "high", "low", "close", "volume"]
 TICK_COLUMNS = ["token", "exch", "ts", "seq", "price", "volume", "recv_ts"]
@@ -28,6 +27,11 @@ def ticks_to_bars(spark: SparkSession, base: str) -> DataFrame:
     return B.ticks_to_bars(K.ticks(spark, base)).select(*BAR_OUT)
 
 
+def live_bars_with_volume(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute bars from ticks with the volume traded in each minute."""
+    return B.bars_with_volume(K.ticks(spark, base))
+
+
 def last_price(spark: SparkSession, base: str) -> DataFrame:
     """Latest floored price of every instrument, pre-open ticks included."""
     return B.last_price(K.ticks(spark, base))
@@ -56,16 +60,13 @@ def normalize_bars(spark: SparkSession, base: str) -> DataFrame:
 def history_bar_load(spark: SparkSession, base: str) -> DataFrame:
     """Typed, de-duplicated session bars written as a table; unreadable rows quarantined.
 
-    Every stored row is parsed once: the parsed rows are persisted for the two writes.
+    The stored rows are read twice: the quarantine is a filter of the scan, which costs less
+    than keeping all parsed rows on the executors.
     """
-    typed = typed_raw_bars(read_table(spark, base, "raw_bars")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bars, quarantine = bars_from_raw(typed)
-        path = output_path(spark, "bars")
-        write_bars(bars, path)
-        quarantine.write.mode("overwrite").parquet(output_path(spark, "bars_quarantine"))
-    finally:
-        typed.unpersist()
+    bars, quarantine = bars_from_raw(read_table(spark, base, "raw_bars"))
+    path = run_path(spark, "bars")
+    write_bars(bars, path)
+    quarantine.write.parquet(run_path(spark, "bars_quarantine"))
     return spark.read.parquet(path).select(*BAR_COLUMNS)
 
 
@@ -98,8 +99,8 @@ def opening_range(spark: SparkSession, base: str, start: str = "09:15:00", end:
 def daily_history_build(spark: SparkSession, base: str) -> DataFrame:
     """Daily bars per instrument, written as the table pivot levels read."""
     daily = B.daily_bars(K.bars(spark, base))
-    path = output_path(spark, "daily_bars")
-    daily.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "daily_bars")
+    daily.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -118,8 +119,8 @@ def minute_bar_build(spark: SparkSession, base: str) -> DataFrame:
     tagged = bars.join(master, ["exch", "token"], "left").select(
         "exch", "token", "ts", "trading_symbol", "symbol", "open", "high", "low", "close", "volume"
     )
-    path = output_path(spark, "minute_bars")
-    tagged.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "minute_bars")
+    tagged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -9,8 +9,7 @@ from marketframe.operators import bars as B
 from marketframe.operators import contracts as C
 from marketframe.plans import bars as bar_jobs
 from marketframe.plans import common as K
-from marketframe.sources import CONTRACT_COLUMNS, output_path, read_table, store_contracts
-from marketframe.sources.contracts import read_stored_contracts
+from marketframe.sources import CONTRACT_COLUMNS, publish, read_table, run_path
 
 # The option grid and ladder a trader resolves by default.
 GRID_NAMES = ("NIFTY", "BANKNIFTY")
@@ -32,13 +31,8 @@ def clean_contracts(spark: SparkSession, base: str, as_of=K.AS_OF) -> DataFrame:
 
 
 def contract_master_refresh(spark: SparkSession, base: str, as_of=K.AS_OF) -> DataFrame:
-    """Clean master stored by exchange, replacing earlier partitions of those exchanges."""
-    path = output_path(spark, "contracts")
-    clean = K.clean(spark, base, as_of).select(*CONTRACT_COLUMNS)
-    store_contracts(clean, path)
-    # The exchanges this run replaced; other stored exchanges belong to other runs.
-    written = clean.select("exchange").distinct()
-    return read_stored_contracts(spark, path).join(written, "exchange", "left_semi").select(*CONTRACT_COLUMNS)
+    """Clean master stored by exchange, replacing the copy that an earlier run stored."""
+    return publish(K.clean(spark, base, as_of).select(*CONTRACT_COLUMNS), base, "contracts", "exchange")
 
 
 def load_watchlist(spark: SparkSession, base: str) -> DataFrame:
@@ -123,12 +117,12 @@ def lookup_option(spark: SparkSession, base: str) -> DataFrame:
 def resolve_instruments(spark: SparkSession, base: str) -> DataFrame:
     """Mixed lookups classified and resolved; successes and failures written as tables."""
     out = C.resolve_instruments(_requests(spark, base), K.clean(spark, base))
-    path = output_path(spark, "resolved_instruments")
-    out.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "resolved_instruments")
+    out.write.parquet(path)
     stored = spark.read.parquet(path)
-    stored.filter(F.col("resolved")).write.mode("overwrite").parquet(output_path(spark, "resolved_tokens"))
-    stored.filter(~F.col("resolved")).select("request_id", "request_kind").write.mode("overwrite").parquet(
-        output_path(spark, "failed_requests")
+    stored.filter(F.col("resolved")).write.parquet(run_path(spark, "resolved_tokens"))
+    stored.filter(~F.col("resolved")).select("request_id", "request_kind").write.parquet(
+        run_path(spark, "failed_requests")
     )
     return stored
 
@@ -180,7 +174,7 @@ def option_chain_at_last_price(spark: SparkSession, base: str, d: int = 2) -> Da
 def front_month_futures(spark: SparkSession, base: str) -> DataFrame:
     """Each watchlist name's future at the anchor's front expiry; skipped names written aside."""
     found, skipped = C.front_month_futures(K.watchlist(spark, base), K.clean(spark, base))
-    skipped.write.mode("overwrite").parquet(output_path(spark, "watchlist_skipped"))
+    skipped.write.parquet(run_path(spark, "watchlist_skipped"))
     return found
 
 
@@ -331,10 +325,7 @@ res AS (
   UNION ALL
   SELECT r.request_id, 'future', f.exchange, f.token, f.trading_symbol
   FROM lookup_requests r LEFT JOIN fut f ON f.symbol = upper(r.symbol) AND f.expiry = r.expiry
-  WHERE r.expiry IS NOT NULL AND r.option_type IS NULL AND r.strike IS NULL
-  UNION ALL
-  SELECT request_id, 'future', NULL, NULL, NULL FROM lookup_requests
-  WHERE expiry IS NOT NULL AND option_type IS NULL AND strike IS NOT NULL
+  WHERE r.expiry IS NOT NULL AND r.option_type IS NULL
   UNION ALL
   SELECT request_id, 'option', exchange, token, trading_symbol FROM ({_LOOKUP_OPTION_BODY})
 )

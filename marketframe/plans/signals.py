@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketframe.operators import bars as B
 from marketframe.operators import signals as S
 from marketframe.plans import common as K
-from marketframe.sources import output_path
+from marketframe.sources import publish, run_path
 
 PASSTHROUGH = ("volume", "close", "exchange")
 
@@ -44,8 +43,8 @@ def _events_and_contracts(spark: SparkSession, base: str, bars: DataFrame | None
     # the shared folder runs the ordered scans a single time and cuts the lineage the two
     # consumers would otherwise repeat (an RDD checkpoint would compute it twice).
     keys = ("token",) if bars is None else KEYS_LIVE
-    path = output_path(spark, f"{name}_events")
-    S.position_events(_frame(spark, base, bars, keys), keys=keys).write.mode("overwrite").parquet(path)
+    path = run_path(spark, f"{name}_events")
+    S.position_events(_frame(spark, base, bars, keys), keys=keys).write.parquet(path)
     events = spark.read.parquet(path)
     rows = S.select_contracts(
         events, K.contracts(spark, base), K.steps(spark, base), K.watchlist(spark, base), K.STRIKE_DEVIATION
@@ -59,14 +58,13 @@ def select_contracts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def signal_log(spark: SparkSession, base: str, bars: DataFrame | None = None, name: str = "signal_log") -> DataFrame:
-    """Every event with its reason and contract, stored by day; a rerun replaces its days."""
+    """Every event with its reason and contract, stored by day.
+
+    A run covers all days of its input, so a rerun replaces the stored log as a whole: days
+    that no longer have events leave it too.
+    """
     events, rows = _events_and_contracts(spark, base, bars, name)
-    log = S.signal_log(events, rows)
-    path = output_path(spark, name)
-    S.write_signal_log(log, path)
-    # The days this run wrote; other stored days belong to other runs.
-    days = events.select(F.to_date("ts").alias("day")).distinct()
-    return spark.read.parquet(path).join(days, "day", "left_semi").select(*S.LOG_COLUMNS)
+    return publish(S.signal_log(events, rows), base, name, "day")
 
 
 def intraday_signal_run(spark: SparkSession, base: str) -> DataFrame:

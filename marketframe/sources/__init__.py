@@ -7,9 +7,8 @@ from marketframe.sources.contracts import (
     load_contracts,
     load_contracts_instrument_dialect,
     load_contracts_segment_dialect,
-    store_contracts,
 )
-from marketframe.sources.feed import decode_feed, feed_quarantine, parse_feed
+from marketframe.sources.feed import decode_feed, feed_quarantine
 from marketframe.sources.orders import (
     latest_order_states,
     normalize_orders,
@@ -17,7 +16,15 @@ from marketframe.sources.orders import (
     typed_orders,
     upsert_order_states,
 )
-from marketframe.sources.tables import output_path, output_root, read_table, read_text_table
+from marketframe.sources.tables import (
+    output_path,
+    output_root,
+    publish,
+    read_table,
+    read_text_table,
+    run_path,
+    stored_path,
+)
 from marketframe.sources.watchlist import load_watchlist
 
 __all__ = [
@@ -36,11 +43,12 @@ __all__ = [
     "normalize_orders",
     "output_path",
     "output_root",
-    "parse_feed",
     "position_status",
+    "publish",
     "read_table",
     "read_text_table",
-    "store_contracts",
+    "run_path",
+    "stored_path",
     "typed_orders",
     "upsert_order_states",
     "write_bars",

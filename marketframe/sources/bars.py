@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions import in_session, nan_to_null
+from marketframe.functions import in_session, text_number
 
 BAR_COLUMNS = ["token", "ts", "symbol", "exchange", "open", "high", "low", "close", "volume"]
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -15,10 +15,6 @@ PRICE_COLUMNS = ["open", "high", "low", "close"]
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def _number(c: str):
-    return nan_to_null(F.col(c).try_cast("double"))
-
-
 def _typed(raw: DataFrame, time_col: str = "date_time", trim_chars: int = 2) -> DataFrame:
     """Typed view of raw bars: the time text loses ``trim_chars`` trailing characters."""
     text = F.expr(f"substring({time_col}, 1, length({time_col}) - {trim_chars})")
@@ -26,8 +22,8 @@ def _typed(raw: DataFrame, time_col: str = "date_time", trim_chars: int = 2) ->
     return raw.select(
         "*",
         ts.alias("_ts"),
-        *[_number(c).alias(f"_{c}") for c in PRICE_COLUMNS],
-        _number("volume").try_cast("long").alias("_volume"),
+        *[text_number(c).alias(f"_{c}") for c in PRICE_COLUMNS],
+        text_number("volume").try_cast("long").alias("_volume"),
     )
 
 

@@ -111,17 +111,3 @@ def clean_contracts(
         ~F.col("exchange").isin(*excluded_exchanges)
         & (F.col("expiry").isNull() | (F.col("expiry") >= day))
     )
-
-
-def store_contracts(contracts: DataFrame, path: str) -> None:
-    """Write the master partitioned by exchange, replacing only the exchanges written."""
-    (
-        contracts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("exchange")
-        .parquet(path)
-    )
-
-
-def read_stored_contracts(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CONTRACT_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions import text_number
+
 # Broker order-book field -> readable order-history column, in output order.
 ORDER_FIELDS = [
     ("validity", "validity"),
@@ -90,7 +92,7 @@ def typed_orders(order_book: DataFrame) -> DataFrame:
                 F.trim(col).try_cast("decimal(38,10)").try_cast("long"),
             )
         elif c in _DOUBLE:
-            col = F.nanvl(F.trim(col).try_cast("double"), F.lit(None).cast("double"))
+            col = text_number(col)
         elif c == "exchange_time":
             col = _day_first_time(col)
         cols.append(col.alias(c))
@@ -129,10 +131,10 @@ def upsert_order_states(spark, new_states: DataFrame, path: str) -> DataFrame:
     except Exception as err:  # no stored table yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        merged = new_states.select(*TYPED_ORDER_COLUMNS)
+        merged = new_states.select(*TYPED_ORDER_COLUMNS).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
     loaded = new_states.select("oms_order_id")
-    return spark.read.parquet(path).join(loaded, "oms_order_id", "left_semi").select(*TYPED_ORDER_COLUMNS)
+    return merged.join(loaded, "oms_order_id", "left_semi").select(*TYPED_ORDER_COLUMNS)
 
 
 def position_status(positions: DataFrame) -> DataFrame:

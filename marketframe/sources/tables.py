@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +62,25 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), "marketframe", *parts])
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for a table of one run, so that no later run touches what it returned."""
+    return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored_path(spark: SparkSession, base: str, name: str) -> str:
+    """Folder of a table kept between runs over the same folder of input tables."""
+    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, "stored", source, name)
+
+
+def publish(df: DataFrame, base: str, name: str, partition: str) -> DataFrame:
+    """Replace the stored table ``name`` by ``df``; returns the same rows from this run's own copy."""
+    spark = df.sparkSession
+    own = run_path(spark, name)
+    df.write.partitionBy(partition).parquet(own)
+    rows = spark.read.schema(df.schema).parquet(own).select(*df.columns)
+    whole = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    whole.partitionBy(partition).parquet(stored_path(spark, base, name))
+    return rows
