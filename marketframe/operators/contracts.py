@@ -28,7 +28,7 @@ SPOT_ALIASES = {"NIFTY": "NIFTY 50", "BANKNIFTY": "NIFTY BANK"}
 ANCHOR = "RELIANCE"
 
 
-def _map_names(col, mapping: dict[str, str]):
+def map_names(col, mapping: dict[str, str]):
     expr = None
     for src, dst in mapping.items():
         expr = F.when(col == src, dst) if expr is None else expr.when(col == src, dst)
@@ -188,7 +188,7 @@ def lookup_by_symbol(requests: DataFrame, contracts: DataFrame, exchange: str =
             F.col("_m.trading_symbol").alias("trading_symbol"),
         )
     )
-    r = requests.withColumn("_name", _map_names(F.upper("symbol"), SPOT_ALIASES))
+    r = requests.withColumn("_name", map_names(F.upper("symbol"), SPOT_ALIASES))
     return r.join(spot, "_name", "left").select("request_id", "symbol", "exchange", "token", "trading_symbol")
 
 
@@ -402,7 +402,7 @@ def atm_for_last_prices(last: DataFrame, contracts: DataFrame, steps: DataFrame,
         F.col("exchange").alias("exch"), "token", F.col("symbol").alias("_raw_sym"), "kind"
     )
     joined = last.join(master, ["exch", "token"]).filter(F.col("kind").isin(*kinds))
-    named = joined.withColumn("symbol", _map_names(F.col("_raw_sym"), INDEX_NAMES))
+    named = joined.withColumn("symbol", map_names(F.col("_raw_sym"), INDEX_NAMES))
     return named.join(steps.select("symbol", "step"), "symbol").select(
         "exch", "token", "symbol", "price", "step", atm_strike("price", "step").alias("atm"), "kind"
     )

@@ -228,7 +228,9 @@ def select_contracts(events: DataFrame, contracts: DataFrame, steps: DataFrame,
     the same contract. Quantity is lot size times the name's watchlist lots.
     """
     ev = events.filter((F.col("event") == "entry") | F.col("event").startswith("exit_"))
-    master = contracts.select(F.col("exchange").alias("_mx"), F.col("token").alias("_mt"), "symbol")
+    # Options are listed under an index's derivative name, not its spot name.
+    symbol = C.map_names(F.col("symbol"), C.INDEX_NAMES).alias("symbol")
+    master = contracts.select(F.col("exchange").alias("_mx"), F.col("token").alias("_mt"), symbol)
     ev = ev.join(master, (F.col("exchange") == F.col("_mx")) & (F.col("token") == F.col("_mt")), "left")
     ev = ev.join(steps.select("symbol", "step"), "symbol", "left").withColumn("_eday", F.to_date("entry_ts"))
     days = C.next_expiry_for_days(ev.select(F.col("_eday").alias("day")), contracts)
