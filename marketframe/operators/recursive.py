@@ -1,7 +1,8 @@
 """Recursive indicators: each row depends on the previous row's output.
 
 A window frame cannot express these, so each is a small per-key state machine (a
-"stepper") driven by ``ordered_scan``. Anything that is a plain window (true range
+"stepper") driven by ``ordered_scan``. What is built from exponential averages runs on whole
+slices of a series (``averages``); SuperTrend and Heikin-Ashi need every row's own output. Anything that is a plain window (true range
 means, lags) is computed in the JVM first and passed in as a column.
 
 NULL rules follow the exponential average convention: before the first value the output
@@ -12,13 +13,25 @@ g missing values ``y = (w y + a x) / (w + a)`` with ``w = (1 - a)^(g + 1)``.
 from __future__ import annotations
 
 import math
-from collections import deque
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.operators import averages
+from marketframe.operators.averages import (
+    Adx,
+    Alligator,
+    Atr,
+    Average,
+    Macd,
+    One,
+    Rsi,
+    Smoothed,
+    ema_alpha,
+    rma_alpha,
+)
 from marketframe.operators.rolling import sma_col, series_window
 from marketframe.operators.scan import nullable, ordered_scan, ship_by_value, values
 
@@ -53,40 +66,6 @@ class Ewm:
         return self.y
 
 
-def ema_alpha(n: int) -> float:
-    return 2 / (n + 1)
-
-
-def rma_alpha(n: int) -> float:
-    return 1 / n
-
-
-class Smma:
-    """n - 1 NULL rows, the mean of the first n, then (y (n - 1) + x) / n; a NULL poisons the rest."""
-
-    __slots__ = ("n", "i", "s", "y", "dead")
-
-    def __init__(self, n: int):
-        self.n, self.i, self.s, self.y, self.dead = n, 0, 0.0, None, False
-
-    def step(self, x):
-        n, i = self.n, self.i
-        self.i += 1
-        if x is None:
-            self.dead = True
-        if self.dead:
-            return None
-        if i < n - 1:
-            self.s += x
-            return None
-        if i == n - 1:
-            self.s += x
-            self.y = self.s / n
-            return self.y
-        self.y = (self.y * (n - 1) + x) / n
-        return self.y
-
-
 class TrueRange:
     """Largest non-NULL of |H-L|, |H-prevC|, |L-prevC|; NULL on the first row."""
 
@@ -145,7 +124,10 @@ def _nonnull(*xs):
 
 
 class RowKernel:
-    """Feeds each row's inputs to a per-key stepper and appends its outputs."""
+    """Feeds each row's inputs to a per-key stepper and appends its outputs.
+
+    A stepper with ``run`` takes the rows of a slice together, one with ``step`` one by one.
+    """
 
     def __init__(self, inputs, passthrough, outputs, make_stepper):
         self.inputs, self.passthrough = list(inputs), list(passthrough)
@@ -155,6 +137,10 @@ class RowKernel:
         return self.make_stepper()
 
     def process(self, key, stepper, rows: pd.DataFrame):
+        if hasattr(stepper, "run"):  # whole slices at once
+            out = rows[self.passthrough].reset_index(drop=True)
+            found = stepper.run(*(rows[c].to_numpy(dtype="float64", na_value=math.nan) for c in self.inputs))
+            return stepper, out.assign(**{name: x for (name, _), x in zip(self.outputs, found)})
         cols = [values(rows[c]) for c in self.inputs]
         results = [stepper.step(*vals) for vals in zip(*cols)]
         out = rows[self.passthrough].reset_index(drop=True)
@@ -183,7 +169,7 @@ def row_scan(
     cols = list(dict.fromkeys([*keep, *inputs]))
     schema = ", ".join(_ddl(df, keep) + [f"`{n}` {t}" for n, t in outputs])
 
-    ship_by_value(__name__, getattr(make_stepper, "__module__", ""))
+    ship_by_value(__name__, averages.__name__, getattr(make_stepper, "__module__", ""))
 
     def kernel_factory():
         return RowKernel(inputs, keep, outputs, make_stepper)
@@ -197,121 +183,42 @@ def row_scan(
 def ema(df, col="close", n=14, keys: Keys = ("token",), ts="ts", out="ema", passthrough=("close",)):
     """Exponential moving average, a = 2 / (n + 1), seeded with the first value."""
     a = ema_alpha(n)
-    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: _Single(Ewm(a)), passthrough)
+    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: One(Average(a)), passthrough)
 
 
 def rma(df, col="close", n=14, keys: Keys = ("token",), ts="ts", out="rma", passthrough=("close",)):
     """Wilder's running average, a = 1 / n."""
     a = rma_alpha(n)
-    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: _Single(Ewm(a)), passthrough)
+    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: One(Average(a)), passthrough)
 
 
 def smma(df, col="close", n=14, keys: Keys = ("token",), ts="ts", out="smma", passthrough=("close",)):
     """Smoothed moving average: mean of the first n, then (y (n - 1) + x) / n."""
-    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: _Single(Smma(n)), passthrough)
-
-
-class _Single:
-    __slots__ = ("inner",)
-
-    def __init__(self, inner):
-        self.inner = inner
-
-    def step(self, x):
-        return (self.inner.step(x),)
-
-
-class _Rsi:
-    def __init__(self, n):
-        self.g, self.l = Ewm(rma_alpha(n)), Ewm(rma_alpha(n))
-        self.seen, self.pc = False, None
-
-    def step(self, c):
-        delta = c - self.pc if (self.seen and c is not None and self.pc is not None) else None
-        self.seen, self.pc = True, c
-        gain = None if delta is None else max(delta, 0.0)
-        loss = None if delta is None else min(delta, 0.0)
-        g = self.g.step(gain)
-        lr = self.l.step(loss)
-        if g is None or lr is None:
-            return (None,)
-        big_l = abs(lr)
-        if big_l == 0:
-            return (100.0 if g > 0 else None,)
-        return (100 - 100 / (1 + g / big_l),)
+    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: One(Smoothed(n)), passthrough)
 
 
 def rsi(df, col="close", n=14, keys: Keys = ("token",), ts="ts", out="rsi", passthrough=()):
     """100 - 100 / (1 + RMA(gain) / |RMA(loss)|); 100 with gains only, NULL with neither."""
-    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: _Rsi(n), passthrough)
-
-
-class _Atr:
-    def __init__(self, n):
-        self.tr, self.avg = TrueRange(), Ewm(rma_alpha(n))
-
-    def step(self, h, low, c):
-        tr = self.tr.step(h, low, c)
-        return (tr, self.avg.step(tr))
+    return row_scan(df, keys, ts, [col], [(out, "double")], lambda: Rsi(n), passthrough)
 
 
 def atr(df, n=14, keys: Keys = ("token",), ts="ts", passthrough=()):
     """True range and its Wilder average (seeded with the second row's range)."""
     return row_scan(
         df, keys, ts, ["high", "low", "close"], [("tr", "double"), ("atr", "double")],
-        lambda: _Atr(n), passthrough,
+        lambda: Atr(n), passthrough,
     )
 
 
-class _Macd:
-    def __init__(self, fast, slow, signal):
-        self.f, self.s, self.sig = Ewm(ema_alpha(fast)), Ewm(ema_alpha(slow)), Ewm(ema_alpha(signal))
-
-    def step(self, c):
-        f, s = self.f.step(c), self.s.step(c)
-        m = f - s if f is not None and s is not None else None
-        sig = self.sig.step(m)
-        h = m - sig if m is not None and sig is not None else None
-        return (m, sig, h)
-
-
 def macd(df, col="close", fast=12, slow=26, signal=9, keys: Keys = ("token",), ts="ts", passthrough=()):
     """EMA(fast) - EMA(slow), its EMA(signal), and their difference."""
     return row_scan(
         df, keys, ts, [col],
         [("macd", "double"), ("macd_signal", "double"), ("macd_hist", "double")],
-        lambda: _Macd(fast, slow, signal), passthrough,
+        lambda: Macd(fast, slow, signal), passthrough,
     )
 
 
-class _Adx:
-    def __init__(self, di_len, adx_len):
-        self.p, self.m = Ewm(rma_alpha(di_len)), Ewm(rma_alpha(di_len))
-        self.adx = Ewm(rma_alpha(adx_len))
-        self.seen, self.ph, self.pl = False, None, None
-
-    def step(self, h, low, s):
-        p = m = None
-        if self.seen:
-            if h is not None and self.ph is not None:
-                p = max(h - self.ph, 0.0)
-            if low is not None and self.pl is not None:
-                m = max(self.pl - low, 0.0)
-            if p is not None and m is not None:
-                if p < m:
-                    p = 0.0
-                if m < p:
-                    m = 0.0
-        self.seen, self.ph, self.pl = True, h, low
-        rp, rm = self.p.step(p), self.m.step(m)
-        pdi = 100 * rp / s if rp is not None and s is not None and s != 0 else None
-        mdi = 100 * rm / s if rm is not None and s is not None and s != 0 else None
-        dx = None
-        if pdi is not None and mdi is not None and pdi + mdi != 0:
-            dx = 100 * abs(pdi - mdi) / (pdi + mdi)
-        return (pdi, mdi, self.adx.step(dx))
-
-
 def adx(df, di_len=14, adx_len=14, keys: Keys = ("token",), ts="ts", passthrough=()):
     """Directional indicators over a simple-mean true range, and their Wilder-smoothed DX.
 
@@ -328,7 +235,7 @@ def adx(df, di_len=14, adx_len=14, keys: Keys = ("token",), ts="ts", passthrough
     return row_scan(
         prepared, keys, ts, ["high", "low", "_adx_s"],
         [("plus_di", "double"), ("minus_di", "double"), ("adx", "double")],
-        lambda: _Adx(di_len, adx_len), passthrough,
+        lambda: Adx(di_len, adx_len), passthrough,
     )
 
 
@@ -382,24 +289,11 @@ def supertrend(df, n=14, multiplier=3.0, keys: Keys = ("token",), ts="ts", passt
 ALLIGATOR_LINES = (("jaw", 13, 8), ("teeth", 8, 5), ("lips", 5, 3))
 
 
-class _Alligator:
-    def __init__(self, lines):
-        self.lines = [(Smma(n), deque(maxlen=delay + 1), delay) for _, n, delay in lines]
-
-    def step(self, h, low):
-        mid = (h + low) / 2 if h is not None and low is not None else None
-        out = []
-        for sm, hist, delay in self.lines:
-            hist.append(sm.step(mid))
-            out.append(hist[0] if len(hist) == delay + 1 else None)
-        return tuple(out)
-
-
 def alligator(df, keys: Keys = ("token",), ts="ts", lines=ALLIGATOR_LINES, passthrough=()):
     """Smoothed averages of the bar midpoint, each delayed by a fixed number of rows."""
     return row_scan(
         df, keys, ts, ["high", "low"], [(name, "double") for name, _, _ in lines],
-        lambda: _Alligator(lines), passthrough,
+        lambda: Alligator(lines), passthrough,
     )
 
 
