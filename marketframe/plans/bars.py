@@ -72,7 +72,7 @@ def history_bar_load(spark: SparkSession, base: str) -> DataFrame:
 
 def load_bars(spark: SparkSession, base: str, to_day=K.AS_OF, days: int = K.HISTORY_DAYS) -> DataFrame:
     """Bars of the 15 calendar days ending on ``to_day``."""
-    return _load_bars(K.bars(spark, base), to_day, days)
+    return _load_bars(read_table(spark, base, "raw_bars"), to_day, days)
 
 
 def resample_bars(spark: SparkSession, base: str, period: str = "15 minutes") -> DataFrame:

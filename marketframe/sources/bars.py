@@ -95,11 +95,16 @@ def bars_from_raw(raw: DataFrame, sessions=None) -> tuple[DataFrame, DataFrame]:
     return bars.select(*BAR_COLUMNS), quarantine
 
 
-def load_bars(bars: DataFrame, to_day: dt.date | str, days: int = 15) -> DataFrame:
-    """Bars of the ``days`` calendar days ending on ``to_day`` (both ends included)."""
-    end = F.date_add(F.lit(to_day).cast("date"), 1).cast("timestamp_ntz")
-    start = F.date_sub(F.lit(to_day).cast("date"), days - 1).cast("timestamp_ntz")
-    return bars.filter((F.col("ts") >= start) & (F.col("ts") < end))
+def load_bars(raw: DataFrame, to_day: dt.date | str, days: int = 15) -> DataFrame:
+    """Clean bars of the ``days`` calendar days ending on ``to_day`` (both ends included).
+
+    The stored times are ISO text, which sorts as the times do, so the days are picked from the
+    text: the scan skips other days' row groups, and only these days are parsed and sorted.
+    """
+    last = dt.date.fromisoformat(str(to_day))
+    first, end = last - dt.timedelta(days=days - 1), last + dt.timedelta(days=1)
+    wanted = raw.filter((F.col("date_time") >= str(first)) & (F.col("date_time") < str(end)))
+    return bars_from_raw(wanted)[0]
 
 
 def write_bars(bars: DataFrame, path: str) -> None:

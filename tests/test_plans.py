@@ -8,7 +8,11 @@ import re
 
 import pytest
 
+from marketframe.operators import pivots as P
+from marketframe.operators import rolling as R
+from marketframe.operators.blocks import in_blocks
 from marketframe.plans import bars as PB
+from marketframe.plans import common as K
 from marketframe.plans import indicators as PI
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
@@ -60,3 +64,16 @@ def test_tagging_broadcasts_the_bounded_master(spark, sf0001):
 def test_calendar_pushes_the_time_range_into_the_tick_scan(spark, sf0001):
     p = plan(PB.trading_calendar(spark, sf0001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts", p)
+
+
+def test_stored_bars_of_some_days_are_picked_by_the_scan(spark, sf0001):
+    pushed = re.findall(r"PushedFilters: \[.*", plan(PB.load_bars(spark, sf0001)))
+    assert pushed and all("GreaterThanOrEqual(date_time,2024-04-10)" in p and "LessThan(date_time,2024-04-25)" in p for p in pushed)
+
+
+def test_blocks_and_days_of_one_series_are_dealt_to_different_tasks(spark, sf0001):
+    bars = K.bars(spark, sf0001)
+    by_block = plan(in_blocks(bars, lambda d, keys: R.bollinger(d, keys=keys), halo=20, block_rows=1000))
+    assert re.search(r"Exchange hashpartitioning\(token#\d+L?, _block#\d+L?", by_block)
+    by_day = plan(P.pivot_cpr(bars, split_days=True))
+    assert re.search(r"Exchange hashpartitioning\(token#\d+L?, _day#\d+", by_day)
