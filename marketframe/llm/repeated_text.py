@@ -28,7 +28,8 @@ from marketframe.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 20
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+BATCH_ROWS = 50_000
 POSITION_BITS = 24
 LAST_ID = np.iinfo(np.int64).max
 
@@ -73,36 +74,48 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     """(doc, anchor, place) of every run of windows; ``place`` holds the first one and their number."""
 
+    def rows(parts):
+        return pd.DataFrame(dict(zip(("doc", "anchor", "place"), map(np.concatenate, zip(*parts)))))
+
     def run(frames):
         for frame in frames:
-            parts = []
+            parts, size = [], 0
             for doc, raw in zip(frame["doc"].to_numpy(), frame["raw"]):
                 # Long texts go piece by piece; pieces overlap by all but one byte of a window.
                 for a in range(0, max(0, len(raw) - length + 1), CHUNK_BYTES):
                     text = np.frombuffer(raw, np.uint8, min(CHUNK_BYTES + length - 1, len(raw) - a), a)
                     found, first, count = anchors(text, length)
                     parts.append((np.full(len(first), doc), found.view(np.int64), (first + a) << 6 | count))
+                    size += len(first)
+                    if size >= BATCH_ROWS:
+                        yield rows(parts)
+                        parts, size = [], 0
             if parts:
-                doc, anchor, place = (np.concatenate(x) for x in zip(*parts))
-                yield pd.DataFrame({"doc": doc, "anchor": anchor, "place": place})
+                yield rows(parts)
 
     return docs.mapInPandas(run, "doc long, anchor long, place long")
 
 
 def context_rows(docs: DataFrame, length: int) -> DataFrame:
     """(anchor, context, doc, start): the bytes of every run of windows whose anchor is shared."""
+    columns = ["anchor", "context", "doc", "start"]
 
     def run(frames):
         for frame in frames:
             rows = []
-            for doc, raw, shared in zip(frame["doc"], frame["raw"], frame["shared"]):
-                for s in shared:
-                    start, count = s["place"] >> 6, s["place"] & 63
+            for doc, raw, anchors, places in zip(frame["doc"], frame["raw"], frame["anchors"], frame["places"]):
+                for anchor, place in zip(anchors.tolist(), places.tolist()):
+                    start, count = place >> 6, place & 63
                     context = raw[start : start + count + length - 1]
                     if len(context) >= length:
-                        rows.append((s["anchor"], context, doc, start))
-            yield pd.DataFrame(rows, columns=["anchor", "context", "doc", "start"])
-
+                        rows.append((anchor, context, doc, start))
+                if len(rows) >= BATCH_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
+
+    shared = [F.col(f"shared.{c}").alias(f"{c}s") for c in ("anchor", "place")]
+    docs = docs.select("doc", "raw", *shared)
     return docs.mapInPandas(run, "anchor long, context binary, doc long, start long")
 
 
