@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from unicodedata import is_normalized
 
 import numpy as np
@@ -36,14 +36,15 @@ class Encoder:
     bounded and frequent words stay known. Strings of special tokens inside a text are text.
     """
 
-    def __init__(self, path: str, kept: int = 1_000_000):
+    def __init__(self, path: str, kept: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         if "ByteLevel" not in self.tokenizer.to_str():
             raise ValueError(f"{path} is not a byte-level tokenizer")
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.letters = byte_letters()
-        self.blank = "" if self._whole([" a"]) == self._whole(["a"]) else " "  # kept before a word?
+        drops_blanks = self._whole([" a"]) == self._whole(["a"])
+        self.blank = "" if drops_blanks else self.letters[ord(" ")]
         self.kept = kept
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -59,9 +60,10 @@ class Encoder:
             word = w[1:] if w[0] == " " else w
             if word.isalpha():
                 plain = self.normalizer.normalize_str(word) if self.normalizer else word
-                plain = (self.blank if w[0] == " " else "") + plain
-                tokens = self.model.tokenize(plain.encode().decode("latin-1").translate(self.letters))
-                found[w] = struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
+                if not plain.isascii():
+                    plain = plain.encode().decode("latin-1").translate(self.letters)
+                tokens = self.model.tokenize(self.blank + plain if w[0] == " " else plain)
+                found[w] = array("I", [t.id for t in tokens]).tobytes()
         rest = [w for w in cuts if w not in found]
         found.update(zip(rest, self._whole(rest)))
         return [found[w] for w in cuts]
