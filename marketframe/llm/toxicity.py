@@ -31,6 +31,7 @@ FOLDS, TEST_FOLD = 5, 0
 TERMS = 2000
 SHORTEST, LONGEST = 4, 14
 WINDOW = 8
+COUNTED_ROWS = 100
 KEPT_WORDS = 300_000
 KEPT_STATES = 100_000
 
@@ -176,7 +177,7 @@ def learn_terms(sample: DataFrame, terms: int = TERMS) -> list[str]:
         return []
 
     def count(frames):
-        for frame in frames:
+        for frame in (f.iloc[a : a + COUNTED_ROWS] for f in frames for a in range(0, len(f), COUNTED_ROWS)):
             found: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for text, label in zip(frame["text"], frame["label"]):
                 if label in found:
