@@ -120,6 +120,22 @@ def _first_last_aggs(ts: str = "ts"):
     ]
 
 
+def resample_merged(bars: DataFrame, periods: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Coarser bars of merged history and live bars for each (period, offset) in minutes.
+
+    Buckets lie a period apart without a break across days, counted from midnight of the
+    instrument's first day plus the offset, so a period need not divide a day.
+    """
+    first = bars.groupBy("exch", "token").agg(F.to_date(F.min("ts")).alias("_first"))
+    kinds = F.array(*(F.struct(F.lit(p).alias("period"), F.lit(o).alias("_offset")) for p, o in periods))
+    b = bars.join(first, ["exch", "token"]).select("*", F.inline(kinds))
+    minute = F.datediff(F.to_date("ts"), F.col("_first")) * 1440 + F.hour("ts") * 60 + F.minute("ts")
+    start = F.floor((minute - F.col("_offset")) / F.col("period")) * F.col("period") + F.col("_offset")
+    b = b.withColumn("_start", F.col("_first").cast("timestamp_ntz") + F.make_dt_interval(mins=start.cast("int")))
+    out = b.groupBy("exch", "token", "period", "_start").agg(*_first_last_aggs(), F.sum("volume").alias("volume"))
+    return out.withColumnRenamed("_start", "ts").select("exch", "token", "period", "ts", *OHLCV)
+
+
 def resample_bars(
     bars: DataFrame,
     period: str = "15 minutes",

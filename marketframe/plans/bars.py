@@ -110,6 +110,12 @@ def merge_history_live(spark: SparkSession, base: str) -> DataFrame:
     return B.merge_history_live(K.bars(spark, base), live).select(*BAR_OUT)
 
 
+def history_live_resample(spark: SparkSession, base: str, periods=((15, 0), (60, 15), (75, 30))) -> DataFrame:
+    """Coarser bars over the traded instruments' stored history and live ticks together."""
+    history = bars_from_raw(read_table(spark, base, "traded_bars"))[0]
+    return B.resample_merged(B.merge_history_live(history, B.ticks_to_bars(K.ticks(spark, base))), periods)
+
+
 def minute_bar_build(spark: SparkSession, base: str) -> DataFrame:
     """Minute bars from ticks, tagged with trading symbol and symbol, written as a table."""
     bars = B.ticks_to_bars(K.ticks(spark, base))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import pivots as P
+from marketframe.operators.bars import daily_bars
 from marketframe.operators.blocks import in_blocks
 from marketframe.operators import parallel_ewm as PE
 from marketframe.operators.parallel_ewm import ewm_in_blocks
@@ -110,6 +111,11 @@ def fractal_bands(spark: SparkSession, base: str, lookback: int = 3, block_rows:
     return R.fractal_bands(R.fractals(K.bars(spark, base)), lookback).select(*KEY, "high_line", "low_line")
 
 
+def pivot_level_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Every pivot level of all six methods per instrument and day."""
+    return P.level_sheet(daily_bars(K.bars(spark, base)))
+
+
 def pivot_cpr(spark: SparkSession, base: str, split_days: bool = False) -> DataFrame:
     return P.pivot_cpr(K.bars(spark, base), split_days=split_days)
 
