@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from string import ascii_letters
 from unicodedata import is_normalized
 
 import numpy as np
@@ -43,6 +44,9 @@ class Encoder:
             raise ValueError(f"{path} is not a byte-level tokenizer")
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.letters = byte_letters()
+        # What the normalizer does to ASCII letters, so that words of them need not go through it.
+        plain = self.normalizer.normalize_str(ascii_letters) if self.normalizer else ascii_letters
+        self.ascii = str.maketrans(ascii_letters, plain)
         drops_blanks = self._whole([" a"]) == self._whole(["a"])
         self.blank = "" if drops_blanks else self.letters[ord(" ")]
         self.kept = kept
@@ -59,8 +63,10 @@ class Encoder:
         for w in cuts:
             word = w[1:] if w[0] == " " else w
             if word.isalpha():
-                plain = self.normalizer.normalize_str(word) if self.normalizer else word
-                if not plain.isascii():
+                if word.isascii():
+                    plain = word.translate(self.ascii)
+                else:
+                    plain = self.normalizer.normalize_str(word) if self.normalizer else word
                     plain = plain.encode().decode("latin-1").translate(self.letters)
                 tokens = self.model.tokenize(self.blank + plain if w[0] == " " else plain)
                 found[w] = array("I", [t.id for t in tokens]).tobytes()
@@ -70,8 +76,8 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cuts = [CUTS.findall(t) if is_normalized("NFC", t) and not ODD_SPACE.search(t) else [t] for t in texts]
-        words = {w for c in cuts for w in c if w}
-        known = {"": b""}
+        words = set().union(*cuts)
+        known = {}
         missing = []
         for w in words:
             ids = self.young.get(w)
