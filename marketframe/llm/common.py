@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from marketframe.sources.tables import output_path
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SLICE_ROWS = 1000
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -77,7 +78,7 @@ def extended(docs: DataFrame, added: str, compute, shard_bytes: int = 32 << 20)
 
     ``compute`` gets a shard as a pyarrow table with all columns of ``docs`` and returns the new
     columns as a dict of lists or arrays. A column of ``docs`` that has the name of a new one is
-    replaced. A shard closes with the batch that brings it over ``shard_bytes``.
+    replaced. A shard closes with the slice of a batch that brings it over ``shard_bytes``.
     """
     new = StructType.fromDDL(added)
     kept = [c for c in docs.columns if c not in new.names]
@@ -91,7 +92,7 @@ def extended(docs: DataFrame, added: str, compute, shard_bytes: int = 32 << 20)
 
     def run(batches):
         held, size = [], 0
-        for batch in batches:
+        for batch in (b.slice(a, SLICE_ROWS) for b in batches for a in range(0, b.num_rows, SLICE_ROWS)):
             held.append(batch)
             size += batch.nbytes
             if size >= shard_bytes:
