@@ -5,7 +5,9 @@ smaller id. To compare only text that can repeat, every window of that length na
 smallest-hashed short string in it, its anchor: equal windows have equal anchors. Windows whose
 anchor occurs in one document only are done. The others meet by anchor, with the few bytes
 around it, and are put in suffix order bucket by bucket; neighbours in that order that agree on
-``length`` bytes are the same string.
+``length`` bytes are the same string. An anchor with very many places, as at the edges of a
+passage that many documents quote, is not held in one task: its windows are dealt by their own
+bytes, and each finds the smallest document that has it.
 
 Null texts are empty. Null ids count as larger than all others. Rows that share an id count as
 one document, and the spans found for it hold for each of them. An empty table gives an empty
@@ -30,6 +32,7 @@ LENGTH = 50
 ANCHOR = 20
 CHUNK_BYTES = 2 << 20
 BATCH_ROWS = 50_000
+COMMON_ROWS = 20_000
 POSITION_BITS = 24
 LAST_ID = np.iinfo(np.int64).max
 
@@ -97,18 +100,18 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def context_rows(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, context, doc, start): the bytes of every run of windows whose anchor is shared."""
-    columns = ["anchor", "context", "doc", "start"]
+    """(anchor, context, doc, start, common): the bytes of every run of windows whose anchor is shared."""
+    columns = ["anchor", "context", "doc", "start", "common"]
 
     def run(frames):
         for frame in frames:
             rows = []
             for doc, raw, anchors, places in zip(frame["doc"], frame["raw"], frame["anchors"], frame["places"]):
                 for anchor, place in zip(anchors.tolist(), places.tolist()):
-                    start, count = place >> 6, place & 63
+                    start, count, common = place >> 7, place >> 1 & 63, bool(place & 1)
                     context = raw[start : start + count + length - 1]
                     if len(context) >= length:
-                        rows.append((anchor, context, doc, start))
+                        rows.append((anchor, context, doc, start, common))
                 if len(rows) >= BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -116,7 +119,7 @@ def context_rows(docs: DataFrame, length: int) -> DataFrame:
 
     shared = [F.col(f"shared.{c}").alias(f"{c}s") for c in ("anchor", "place")]
     docs = docs.select("doc", "raw", *shared)
-    return docs.mapInPandas(run, "anchor long, context binary, doc long, start long")
+    return docs.mapInPandas(run, "anchor long, context binary, doc long, start long, common boolean")
 
 
 def repeated_windows(contexts: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,16 +183,38 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
     return contexts.mapInPandas(run, "doc long, start long, end long")
 
 
+def common_spans(contexts: DataFrame, length: int) -> DataFrame:
+    """(doc, start, end) spans to remove, from context rows of anchors with any number of places.
+
+    Equal contexts are first reduced to their smallest document, then equal windows of those.
+    """
+    firsts = written(contexts.groupBy("context").agg(F.min("doc").alias("owner")), "first-contexts")
+    windows = firsts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("context") - length)))
+    windows = windows.withColumn("window", F.substring("context", F.col("at") + 1, F.lit(length)))
+    least = windows.groupBy("window").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least < most")
+    # All windows of a context share its anchor's bytes, so those found make up one span.
+    cuts = windows.join(least, "window").where("least < owner").groupBy("context")
+    cuts = cuts.agg(F.min("at").alias("begin"), (F.max("at") + length).alias("stop"))
+    rows = contexts.join(firsts.join(cuts, "context", "left"), "context")
+    later = F.col("doc") > F.col("owner")
+    begin, stop = F.when(later, 0).otherwise(F.col("begin")), F.when(later, F.length("context")).otherwise(F.col("stop"))
+    return rows.select("doc", (F.col("start") + begin).alias("start"), (F.col("start") + stop).alias("end")).where("end IS NOT NULL")
+
+
 def find_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``spans``, the byte ranges (start, end) to remove, unmerged."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID).cast("long")).alias("doc")
     raw = docs.select(doc, F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
     by_anchor = Window.partitionBy("anchor")
-    found = anchor_rows(raw, length).withColumns({"low": F.min("doc").over(by_anchor), "high": F.max("doc").over(by_anchor)})
-    shared = found.where("low < high").groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("shared"))
+    seen = {"low": F.min("doc"), "high": F.max("doc"), "places": F.count(F.lit(1))}
+    found = anchor_rows(raw, length).withColumns({name: c.over(by_anchor) for name, c in seen.items()})
+    place = (F.col("place") * 2 + (F.col("places") > COMMON_ROWS).cast("long")).alias("place")
+    shared = found.where("low < high").groupBy("doc").agg(F.collect_list(F.struct("anchor", place)).alias("shared"))
     contexts = written(context_rows(raw.join(written(shared, "shared-anchors"), "doc"), length), "contexts")
-    ordered = contexts.repartition("anchor").sortWithinPartitions("anchor", "context", "doc")
-    spans = repeated_spans(ordered, length).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rare = contexts.where("NOT common").drop("common")
+    ordered = rare.repartition("anchor").sortWithinPartitions("anchor", "context", "doc")
+    spans = repeated_spans(ordered, length).unionByName(common_spans(contexts.where("common"), length))
+    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     keyed = docs.drop("spans").withColumn("_doc", doc)
     return keyed.join(written(spans, "spans").withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
 

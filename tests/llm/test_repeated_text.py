@@ -1,6 +1,7 @@
 """Repeated text found by anchors and suffix order against every window compared (texts are made up)."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,9 +43,10 @@ def expected(rows, length):
     return out
 
 
-@pytest.mark.parametrize("chunk", [4 << 20, 700])
-def test_same_bytes_as_comparing_every_window(spark, monkeypatch, chunk):
+@pytest.mark.parametrize(("chunk", "common"), [(4 << 20, 20_000), (700, 20_000), (4 << 20, 6), (700, 0)])
+def test_same_bytes_as_comparing_every_window(spark, monkeypatch, chunk, common):
     monkeypatch.setattr(repeated_text, "CHUNK_BYTES", chunk)
+    monkeypatch.setattr(repeated_text, "COMMON_ROWS", common)
     random.seed(3)
     word = lambda: "".join(random.choice("abcdeé日") for _ in range(random.randint(1, 9)))
     shared = [" ".join(word() for _ in range(n)) for n in (7, 12, 12, 30, 80)] + ["ha " * 60, "z" * 130]
@@ -74,3 +76,22 @@ def test_empty_table_and_repeated_rows(spark):
     found = sorted((r["doc_id"], len(r["spans"] or [])) for r in find_repeated(docs).collect())
     assert found[:2] == [(1, 0), (1, 0)] and found[2][1] > 0
     assert find_repeated(docs.where("false")).count() == 0
+
+
+def test_no_task_holds_all_contexts_of_a_common_anchor(spark, monkeypatch):
+    ordered = repeated_text.repeated_windows
+
+    def bounded(contexts, owners, length):
+        held = Counter(int(repeated_text.anchors(np.frombuffer(c, np.uint8), length)[0][0]) for c in contexts)
+        assert max(held.values(), default=0) <= 20
+        return ordered(contexts, owners, length)
+
+    monkeypatch.setattr(repeated_text, "COMMON_ROWS", 20)
+    monkeypatch.setattr(repeated_text, "repeated_windows", bounded)
+    random.seed(5)
+    word = lambda: "".join(random.choice("abcdefgh") for _ in range(40))
+    passage = word() + word() + word()
+    rows = [(k, word() + passage + word()) for k in range(200)]
+    found = find_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r, gone in zip(sorted(found), expected(rows, 50)):
+        assert {k for a, b in merged(r["spans"], 200) for k in range(a, b)} == gone
