@@ -9,8 +9,8 @@ around it, and are put in suffix order bucket by bucket; neighbours in that orde
 passage that many documents quote, is not held in one task: its windows are dealt by their own
 bytes, and each finds the smallest document that has it.
 
-Null texts are empty. Null ids count as larger than all others. Rows that share an id count as
-one document, and the spans found for it hold for each of them. An empty table gives an empty
+Null texts are empty. Null ids count as larger than all others. Of rows that share an id none is
+earlier than another, and each has spans of its own. An empty table gives an empty
 result, and other columns are passed on.
 """
 
@@ -75,20 +75,20 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, anchor, place) of every run of windows; ``place`` holds the first one and their number."""
+    """(row, anchor, place) of every run of windows; ``place`` holds the first one and their number."""
 
     def rows(parts):
-        return pd.DataFrame(dict(zip(("doc", "anchor", "place"), map(np.concatenate, zip(*parts)))))
+        return pd.DataFrame(dict(zip(("row", "anchor", "place"), map(np.concatenate, zip(*parts)))))
 
     def run(frames):
         for frame in frames:
             parts, size = [], 0
-            for doc, raw in zip(frame["doc"].to_numpy(), frame["raw"]):
+            for row, raw in zip(frame["row"].to_numpy(), frame["raw"]):
                 # Long texts go piece by piece; pieces overlap by all but one byte of a window.
                 for a in range(0, max(0, len(raw) - length + 1), CHUNK_BYTES):
                     text = np.frombuffer(raw, np.uint8, min(CHUNK_BYTES + length - 1, len(raw) - a), a)
                     found, first, count = anchors(text, length)
-                    parts.append((np.full(len(first), doc), found.view(np.int64), (first + a) << 6 | count))
+                    parts.append((np.full(len(first), row), found.view(np.int64), (first + a) << 6 | count))
                     size += len(first)
                     if size >= BATCH_ROWS:
                         yield rows(parts)
@@ -96,30 +96,30 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             if parts:
                 yield rows(parts)
 
-    return docs.mapInPandas(run, "doc long, anchor long, place long")
+    return docs.mapInPandas(run, "row long, anchor long, place long")
 
 
 def context_rows(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, context, doc, start, common): the bytes of every run of windows whose anchor is shared."""
-    columns = ["anchor", "context", "doc", "start", "common"]
+    """(anchor, context, doc, row, start, common): the bytes of every run of windows whose anchor is shared."""
+    columns = ["anchor", "context", "doc", "row", "start", "common"]
 
     def run(frames):
         for frame in frames:
             rows = []
-            for doc, raw, anchors, places in zip(frame["doc"], frame["raw"], frame["anchors"], frame["places"]):
+            for doc, row, raw, anchors, places in zip(*(frame[c] for c in ("doc", "row", "raw", "anchors", "places"))):
                 for anchor, place in zip(anchors.tolist(), places.tolist()):
                     start, count, common = place >> 7, place >> 1 & 63, bool(place & 1)
                     context = raw[start : start + count + length - 1]
                     if len(context) >= length:
-                        rows.append((anchor, context, doc, start, common))
+                        rows.append((anchor, context, doc, row, start, common))
                 if len(rows) >= BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
     shared = [F.col(f"shared.{c}").alias(f"{c}s") for c in ("anchor", "place")]
-    docs = docs.select("doc", "raw", *shared)
-    return docs.mapInPandas(run, "anchor long, context binary, doc long, start long, common boolean")
+    docs = docs.select("doc", "row", "raw", *shared)
+    return docs.mapInPandas(run, "anchor long, context binary, doc long, row long, start long, common boolean")
 
 
 def repeated_windows(contexts: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,22 +146,22 @@ def repeated_windows(contexts: list[bytes], owners: np.ndarray, length: int) ->
 
 
 def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
-    """(doc, start, end) spans to remove, from context rows sorted by anchor, context and document."""
+    """(row, start, end) spans to remove, from context rows sorted by anchor, context and document."""
 
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
-        anchor, doc, start = (frame[c].to_numpy() for c in ("anchor", "doc", "start"))
+        anchor, doc, row, start = (frame[c].to_numpy() for c in ("anchor", "doc", "row", "start"))
         texts = frame["context"].to_numpy()
         new = np.ones(len(frame), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (texts[1:] != texts[:-1])
         group = np.cumsum(new) - 1
         first = np.flatnonzero(new)  # the smallest document with this context
         later = doc > doc[first][group]
-        whole = pd.DataFrame({"doc": doc[later], "start": start[later]})
+        whole = pd.DataFrame({"row": row[later], "start": start[later]})
         whole["end"] = whole["start"] + np.array([len(t) for t in texts[later]], np.int64)
         context, begin, end = repeated_windows(list(texts[first]), doc[first], length)
         parts = pd.DataFrame({"group": context, "begin": begin, "stop": end})
-        rows = pd.DataFrame({"group": group[~later], "doc": doc[~later], "at": start[~later]}).merge(parts, on="group")
-        rows = pd.DataFrame({"doc": rows["doc"], "start": rows["at"] + rows["begin"], "end": rows["at"] + rows["stop"]})
+        rows = pd.DataFrame({"group": group[~later], "row": row[~later], "at": start[~later]}).merge(parts, on="group")
+        rows = pd.DataFrame({"row": rows["row"], "start": rows["at"] + rows["begin"], "end": rows["at"] + rows["stop"]})
         return pd.concat([whole, rows], ignore_index=True)
 
     def run(frames):
@@ -180,11 +180,11 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
         if held:
             yield spans(pd.concat(held, ignore_index=True))
 
-    return contexts.mapInPandas(run, "doc long, start long, end long")
+    return contexts.mapInPandas(run, "row long, start long, end long")
 
 
 def common_spans(contexts: DataFrame, length: int) -> DataFrame:
-    """(doc, start, end) spans to remove, from context rows of anchors with any number of places.
+    """(row, start, end) spans to remove, from context rows of anchors with any number of places.
 
     Equal contexts are first reduced to their smallest document, then equal windows of those.
     """
@@ -198,25 +198,25 @@ def common_spans(contexts: DataFrame, length: int) -> DataFrame:
     rows = contexts.join(firsts.join(cuts, "context", "left"), "context")
     later = F.col("doc") > F.col("owner")
     begin, stop = F.when(later, 0).otherwise(F.col("begin")), F.when(later, F.length("context")).otherwise(F.col("stop"))
-    return rows.select("doc", (F.col("start") + begin).alias("start"), (F.col("start") + stop).alias("end")).where("end IS NOT NULL")
+    return rows.select("row", (F.col("start") + begin).alias("start"), (F.col("start") + stop).alias("end")).where("end IS NOT NULL")
 
 
 def find_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``spans``, the byte ranges (start, end) to remove, unmerged."""
+    keyed = written(docs.drop("spans").withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID).cast("long")).alias("doc")
-    raw = docs.select(doc, F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
+    raw = keyed.select(F.col("_row").alias("row"), doc, F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
     by_anchor = Window.partitionBy("anchor")
-    seen = {"low": F.min("doc"), "high": F.max("doc"), "places": F.count(F.lit(1))}
-    found = anchor_rows(raw, length).withColumns({name: c.over(by_anchor) for name, c in seen.items()})
+    seen = {"low": F.min("row"), "high": F.max("row"), "places": F.count(F.lit(1))}
+    found = anchor_rows(raw.select("row", "raw"), length).withColumns({name: c.over(by_anchor) for name, c in seen.items()})
     place = (F.col("place") * 2 + (F.col("places") > COMMON_ROWS).cast("long")).alias("place")
-    shared = found.where("low < high").groupBy("doc").agg(F.collect_list(F.struct("anchor", place)).alias("shared"))
-    contexts = written(context_rows(raw.join(written(shared, "shared-anchors"), "doc"), length), "contexts")
+    shared = found.where("low < high").groupBy("row").agg(F.collect_list(F.struct("anchor", place)).alias("shared"))
+    contexts = written(context_rows(raw.join(written(shared, "shared-anchors"), "row"), length), "contexts")
     rare = contexts.where("NOT common").drop("common")
     ordered = rare.repartition("anchor").sortWithinPartitions("anchor", "context", "doc")
     spans = repeated_spans(ordered, length).unionByName(common_spans(contexts.where("common"), length))
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    keyed = docs.drop("spans").withColumn("_doc", doc)
-    return keyed.join(written(spans, "spans").withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
+    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return keyed.join(written(spans, "spans").withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
 
 
 def merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:

@@ -95,3 +95,17 @@ def test_no_task_holds_all_contexts_of_a_common_anchor(spark, monkeypatch):
     found = find_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     for r, gone in zip(sorted(found), expected(rows, 50)):
         assert {k for a, b in merged(r["spans"], 200) for k in range(a, b)} == gone
+
+
+def test_rows_without_id_or_with_a_repeated_one_keep_their_own_text(spark):
+    random.seed(6)
+    line = lambda: "".join(random.choice("abcdefgh ") for _ in range(90))
+    a, b = line(), line()
+    rows = [(1, a + b), (None, line() + a), (None, b + line()), (None, None), (None, line()), (7, a + line()), (7, line() + b), (7, None)]
+    docs = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, n int")
+    found = {r["n"]: r["spans"] for r in find_repeated(docs).collect()}
+    clean = {r["n"]: r["text"] for r in without_repeated(find_repeated(docs)).collect()}
+    for n, gone in enumerate(expected(rows, 50)):
+        text = rows[n][1]
+        assert {k for a, b in merged(found[n], 180) for k in range(a, b)} == gone
+        assert clean[n] == (text and "".join(c for k, c in enumerate(text) if k not in gone))
