@@ -77,6 +77,8 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     """(row, anchor, place) of every run of windows; ``place`` holds the first one and their number."""
 
+    bits = length.bit_length()
+
     def rows(parts):
         return pd.DataFrame(dict(zip(("row", "anchor", "place"), map(np.concatenate, zip(*parts)))))
 
@@ -88,7 +90,7 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                 for a in range(0, max(0, len(raw) - length + 1), CHUNK_BYTES):
                     text = np.frombuffer(raw, np.uint8, min(CHUNK_BYTES + length - 1, len(raw) - a), a)
                     found, first, count = anchors(text, length)
-                    parts.append((np.full(len(first), row), found.view(np.int64), (first + a) << 6 | count))
+                    parts.append((np.full(len(first), row), found.view(np.int64), (first + a) << bits | count))
                     size += len(first)
                     if size >= BATCH_ROWS:
                         yield rows(parts)
@@ -102,13 +104,14 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 def context_rows(docs: DataFrame, length: int) -> DataFrame:
     """(anchor, context, doc, row, start, common): the bytes of every run of windows whose anchor is shared."""
     columns = ["anchor", "context", "doc", "row", "start", "common"]
+    bits = length.bit_length()
 
     def run(frames):
         for frame in frames:
             rows = []
             for doc, row, raw, anchors, places in zip(*(frame[c] for c in ("doc", "row", "raw", "anchors", "places"))):
                 for anchor, place in zip(anchors.tolist(), places.tolist()):
-                    start, count, common = place >> 7, place >> 1 & 63, bool(place & 1)
+                    start, count, common = place >> bits + 1, place >> 1 & (1 << bits) - 1, bool(place & 1)
                     context = raw[start : start + count + length - 1]
                     if len(context) >= length:
                         rows.append((anchor, context, doc, row, start, common))
@@ -203,6 +206,8 @@ def common_spans(contexts: DataFrame, length: int) -> DataFrame:
 
 def find_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``spans``, the byte ranges (start, end) to remove, unmerged."""
+    if length < ANCHOR:
+        raise ValueError(f"length must be at least {ANCHOR}, not {length}")
     keyed = written(docs.drop("spans").withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID).cast("long")).alias("doc")
     raw = keyed.select(F.col("_row").alias("row"), doc, F.coalesce("text", F.lit("")).cast("binary").alias("raw"))

@@ -109,3 +109,19 @@ def test_rows_without_id_or_with_a_repeated_one_keep_their_own_text(spark):
         text = rows[n][1]
         assert {k for a, b in merged(found[n], 180) for k in range(a, b)} == gone
         assert clean[n] == (text and "".join(c for k, c in enumerate(text) if k not in gone))
+
+
+@pytest.mark.parametrize("length", [20, 100])
+def test_other_lengths(spark, length):
+    random.seed(7)
+    line = lambda n: "".join(random.choice("abcdefgh ") for _ in range(n))
+    passage = line(3000)
+    rows = [(k, line(30) + passage[k * 200 :] + line(30)) for k in range(8)]
+    found = sorted(find_repeated(spark.createDataFrame(rows, "doc_id long, text string"), length).collect())
+    for r, gone in zip(found, expected(rows, length)):
+        assert {k for a, b in merged(r["spans"], 4000) for k in range(a, b)} == gone
+
+
+def test_length_below_an_anchor_is_refused(spark):
+    with pytest.raises(ValueError, match="at least 20"):
+        find_repeated(spark.createDataFrame([(1, "a")], "doc_id long, text string"), 19)
