@@ -2,9 +2,10 @@
 
 Every block element of a page gets a density: its characters per tag, lowered by the share of
 them that stands in links. Page furniture that names itself (by element, role or class) holds no
-text from the start. The element whose children's densities add up highest is the article; the
-lowest density on its path from the body is the threshold from which neighbouring blocks on that
-path belong to it as well.
+text from the start. The element whose children's densities add up highest is the chosen block.
+All else in the article or main element around it belongs to it as well, unless it is mostly
+links. Outside that element, or if there is none, the lowest density on the block's path from the
+body is the threshold from which neighbouring blocks on that path belong to it.
 
 Null and empty pages give an empty text, repeated pages are handled one by one, broken markup is
 read as far as it goes, and an empty table gives an empty result. Other columns are ignored.
@@ -173,13 +174,17 @@ def main_text(html: str | None) -> str:
         path.append(k)
     threshold = min(density[k] for k in path)
     on_path = set(path)
+    tags = [page.tag[k] for k in path]
+    holder = next((t for t in ("article", "main") if t in tags), None)
+    # The path up to the outermost article, whose sections and own text all count
+    within = set(path[: len(path) - tags[::-1].index(holder)]) if holder else set()
     for k in range(1, len(sums)):
         up = page.parent[k]
         beside = up in on_path and up != best and k not in on_path
         heading = page.tag[k] in HEADINGS and k < best and page.tag[up] not in ("body", "html")
         own = not page.link_chars[k] * 2 > page.chars[k]
-        taken[k] = taken[k] or taken[up] or (beside and own and density[k] > 0 and (heading or density[k] >= threshold))
-    return "\n".join(text for k, text in page.blocks if taken[k])
+        taken[k] = taken[k] or taken[up] or (beside and own and density[k] > 0 and (heading or up in within or density[k] >= threshold))
+    return "\n".join(text for k, text in page.blocks if taken[k] or k in within)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,15 @@ def test_nested_articles_keep_headings_and_lists():
     assert main_text(html) == "Top\nOne text.\na\nb"
 
 
+def test_all_sections_of_an_article_are_kept():
+    long = "<p>" + "word " * 75 + "</p>"
+    links = "<ul><li><a href=/a>Another page</a><li><a href=/b>One more page</a></ul>"
+    for tag in ("article", "main"):
+        sections = f"<section>{long * 10}</section><section>{long}</section>{links}<section><ul><li>a<li>b</ul></section>"
+        lines = main_text(f"<body>{MENU}<{tag}>Lead{sections}</{tag}>{BELOW}").split("\n")
+        assert lines == ["Lead", *[("word " * 75).strip()] * 11, "a", "b"]
+
+
 def test_short_and_broken_pages():
     assert main_text("<body><p>Ok") == "Ok"
     assert main_text("just text &lt;b&gt;") == "just text <b>"
