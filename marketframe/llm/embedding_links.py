@@ -3,8 +3,10 @@
 Vectors meet first in small groups that lie on the same side of random planes. Then every
 vector introduces its neighbours, and those that have it as theirs, to each other, and each keeps
 the best it has met. A list full of links above the threshold is too short and may double in
-every round. Rounds end when hardly any new link turns up; a random sample of vectors is then
-compared with all others, and missing links start another turn with new planes. At last each
+every round. Rounds end when hardly any new link turns up; random vectors are then compared with
+all others until enough of them have links, and missing links start another turn with new planes.
+If links are still missing after many turns, that is an error. Where hardly any vector has a link,
+this comparison grows with the square of the table. At last each
 vector's links are counted exactly within its component, outside which it has none.
 
 Only vectors of one label are compared. Vectors that are null or zero or hold null or non-finite
@@ -31,9 +33,10 @@ GROUP_ROWS = 64
 BLOCK_ROWS = 2048
 ROUNDS = 4
 NEW_LINKS = 0.002
-AUDITED = 500
+AUDITED = 2000
+AUDITED_LINKED = 200
 RECALL = 0.98
-TURNS = 4
+TURNS = 30
 
 EDGES = "node long, neighbour long, similarity double"
 
@@ -126,25 +129,35 @@ def introductions(graph: DataFrame, nodes: DataFrame, seed: int, neighbours: int
 
 
 def _missing(nodes: DataFrame, roots: DataFrame, threshold: float) -> float:
-    """Share of a bounded sample's true links whose ends the graph has not connected."""
+    """Mean share of a vector's true links whose ends the graph has not connected.
+
+    Vectors are drawn slice by slice until enough of them have links or all have been drawn; each
+    is compared with all others. Every linked vector counts the same, however many links it has.
+    """
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = written(named.select("node", "label", "vector", "root"), "named")
-    sample = named.orderBy(F.xxhash64("node")).limit(AUDITED).toPandas()
-
-    def run(frames):
-        for frame in frames:
-            true = lost = 0
-            for (label, size), part in frame.groupby([frame["label"], frame["vector"].str.len()]):
-                asked = sample[(sample["label"] == label) & (sample["vector"].str.len() == size)]
-                if len(asked):
-                    near = unit_rows(asked["vector"]) @ unit_rows(part["vector"]).T >= threshold
-                    near &= asked["node"].to_numpy()[:, None] != part["node"].to_numpy()
-                    true += int(near.sum())
-                    lost += int((near & (asked["root"].to_numpy()[:, None] != part["root"].to_numpy())).sum())
-            yield pd.DataFrame({"true": [true], "lost": [lost]})
-
-    found = named.mapInPandas(run, "true long, lost long").agg(F.sum("true").alias("true"), F.sum("lost").alias("lost")).first()
-    return (found["lost"] or 0) / max(1, found["true"] or 0)
+    slices = max(1, -(-named.count() // AUDITED))
+    linked, lost = 0, 0.0
+    for k in range(slices):
+        sample = named.where(F.pmod(F.xxhash64("node"), F.lit(slices)) == k).toPandas()
+
+        def run(frames, sample=sample):
+            for frame in frames:
+                for (label, size), part in frame.groupby([frame["label"], frame["vector"].str.len()]):
+                    asked = sample[(sample["label"] == label) & (sample["vector"].str.len() == size)]
+                    if len(asked):
+                        near = unit_rows(asked["vector"]) @ unit_rows(part["vector"]).T >= threshold
+                        near &= asked["node"].to_numpy()[:, None] != part["node"].to_numpy()
+                        apart = near & (asked["root"].to_numpy()[:, None] != part["root"].to_numpy())
+                        found = pd.DataFrame({"node": asked["node"], "true": near.sum(1), "lost": apart.sum(1)})
+                        yield found[found["true"] > 0]
+
+        found = named.mapInPandas(run, "node long, true long, lost long").groupBy("node")
+        found = found.agg((F.sum("lost") / F.sum("true")).alias("share")).agg(F.count("share"), F.sum("share")).first()
+        linked, lost = linked + found[0], lost + (found[1] or 0.0)
+        if linked >= AUDITED_LINKED:
+            break
+    return lost / max(1, linked)
 
 
 def neighbour_graph(nodes: DataFrame, threshold: float = THRESHOLD, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -162,10 +175,14 @@ def neighbour_graph(nodes: DataFrame, threshold: float = THRESHOLD, neighbours:
             before, count = count, graph.where(F.col("similarity") >= threshold).count()
             if count - before <= NEW_LINKS * count:
                 break
-        roots = components(graph.where(F.col("similarity") >= threshold).select("node", "neighbour"))
-        if _missing(nodes, roots, threshold) <= 1 - RECALL:
-            break
-    return roots
+        joined = graph.where(F.col("similarity") >= threshold).select("node", "neighbour")
+        if roots is not None:  # what earlier turns connected stays so, even if lists were cut since
+            joined = joined.union(roots.select("node", "root"))
+        roots = components(joined)
+        missing = _missing(nodes, roots, threshold)
+        if missing <= 1 - RECALL:
+            return roots
+    raise RuntimeError(f"after {TURNS} turns, {missing:.1%} of the audited vectors' links are still missing")
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:

@@ -47,3 +47,29 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     found = sorted((tuple(r)[:3] for r in linked_vectors(table).collect()), key=str)
     assert found == [(3, 1, 3), (3, 1, 3), (5, 0, 5), (None, 0, None)]
     assert linked_vectors(table.where("false")).count() == 0
+
+
+def test_audit_weighs_isolated_pairs_like_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "AUDITED", 50)
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(251, 32))
+    near = lambda k: (centres[k] + draw.normal(size=32) * 0.01).astype("<f4").tobytes()
+    rows = [(n, 1, near(0)) for n in range(300)] + [(300 + n, 1, near(1 + n // 2)) for n in range(300)]
+    nodes = spark.createDataFrame(rows, "node long, label long, vector binary")
+    group = spark.createDataFrame([(n, 0) for n in range(1, 300)], "node long, root long")
+    assert 0.3 < embedding_links._missing(nodes, group, 0.93) < 0.7
+    # 1,000 vectors without links and one pair, which no small sample is sure to hold
+    alone = [(n, 1, draw.normal(size=32).astype("<f4").tobytes()) for n in range(1000)]
+    pair = [(1000, 1, near(1)), (1001, 1, near(1))]
+    monkeypatch.setattr(embedding_links, "AUDITED", 400)
+    nodes = spark.createDataFrame(alone + pair, "node long, label long, vector binary")
+    assert embedding_links._missing(nodes, group.where("false"), 0.93) == 1
+
+
+def test_links_that_stay_missing_are_an_error(spark, monkeypatch):
+    nothing = spark.createDataFrame([], embedding_links.EDGES)
+    monkeypatch.setattr(embedding_links, "first_meetings", lambda *_: nothing)
+    monkeypatch.setattr(embedding_links, "TURNS", 2)
+    rows = [(1, [1.0, 2.0], 1, ""), (2, [1.0, 2.1], 1, "")]
+    with pytest.raises(RuntimeError, match="still missing"):
+        linked_vectors(spark.createDataFrame(rows, SCHEMA))
