@@ -43,11 +43,17 @@ def ordered_scan(
     order: Sequence[str],
     make_kernel: Callable[[], object],
     schema: str,
+    spread: bool = False,
 ) -> DataFrame:
-    """Run a stateful kernel over each key's rows in ``order``; returns ``schema`` rows."""
+    """Run a stateful kernel over each key's rows in ``order``; returns ``schema`` rows.
+
+    Spark puts small partitions together by their bytes. ``spread`` keeps them apart, for kernels
+    that take long over few bytes.
+    """
     keys, order = list(keys), list(order)
     ship_by_value(__name__, getattr(make_kernel, "__module__", ""))
-    laid_out = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    parts = [int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if spread else []
+    laid_out = df.repartition(*parts, *keys).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kernel = make_kernel()

@@ -16,15 +16,19 @@ _TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _typed(raw: DataFrame, time_col: str = "date_time", trim_chars: int = 2) -> DataFrame:
-    """Typed view of raw bars: the time text loses ``trim_chars`` trailing characters."""
+    """Typed view of raw bars: the time text loses ``trim_chars`` trailing characters.
+
+    The parsed values come out of a generator, one row each. Filters on them then stay behind it;
+    moved before it, they would parse every text again for each comparison.
+    """
     text = F.expr(f"substring({time_col}, 1, length({time_col}) - {trim_chars})")
     ts = F.when(text.rlike(_TS_SHAPE), text.try_cast("timestamp_ntz"))
-    return raw.select(
-        "*",
+    parsed = F.struct(
         ts.alias("_ts"),
         *[text_number(c).alias(f"_{c}") for c in PRICE_COLUMNS],
         text_number("volume").try_cast("long").alias("_volume"),
     )
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def normalize_bars(raw: DataFrame, sessions=None) -> DataFrame:
