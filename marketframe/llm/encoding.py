@@ -1,15 +1,9 @@
-"""Token ids of whole texts with a public tokenizer file, encoding each distinct word once."""
+"""Where texts can be cut before they are tokenized, and where tokenizer files lie."""
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from string import ascii_letters
-from unicodedata import is_normalized
-
-import numpy as np
-from tokenizers import Tokenizer
 
 # Texts are cut after letters and digits and before white space. Byte-level BPE tokenizers always
 # start a new piece there, so the ids of the cuts joined are the ids of the whole text.
@@ -30,84 +24,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
-
-    Words seen lately are kept in two generations of at most ``kept`` words, so memory stays
-    bounded and frequent words stay known. Strings of special tokens inside a text are text.
-    """
-
-    def __init__(self, path: str, kept: int = 400_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        if "ByteLevel" not in self.tokenizer.to_str():
-            raise ValueError(f"{path} is not a byte-level tokenizer")
-        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
-        self.letters = byte_letters()
-        # What the normalizer does to ASCII letters, so that words of them need not go through it.
-        plain = self.normalizer.normalize_str(ascii_letters) if self.normalizer else ascii_letters
-        self.ascii = str.maketrans(ascii_letters, plain)
-        drops_blanks = self._whole([" a"]) == self._whole(["a"])
-        self.blank = "" if drops_blanks else self.letters[ord(" ")]
-        self.kept = kept
-        self.young: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _new(self, cuts: list[str]) -> list[bytes]:
-        """Ids of cuts not seen lately. One of letters alone is one piece, which goes straight to the model."""
-        found = {}
-        for w in cuts:
-            word = w[1:] if w[0] == " " else w
-            if word.isalpha():
-                if word.isascii():
-                    plain = word.translate(self.ascii)
-                else:
-                    plain = self.normalizer.normalize_str(word) if self.normalizer else word
-                    plain = plain.encode().decode("latin-1").translate(self.letters)
-                tokens = self.model.tokenize(self.blank + plain if w[0] == " " else plain)
-                found[w] = array("I", [t.id for t in tokens]).tobytes()
-        rest = [w for w in cuts if w not in found]
-        found.update(zip(rest, self._whole(rest)))
-        return [found[w] for w in cuts]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cuts = [CUTS.findall(t) if is_normalized("NFC", t) and not ODD_SPACE.search(t) else [t] for t in texts]
-        words = set().union(*cuts)
-        known = {}
-        missing = []
-        for w in words:
-            ids = self.young.get(w)
-            if ids is None:
-                ids = self.old.get(w)
-                if ids is None:
-                    missing.append(w)
-                    continue
-                self.young[w] = ids
-            known[w] = ids
-        for w, ids in zip(missing, self._new(missing)):
-            known[w] = ids
-            if len(w) < 64:
-                self.young[w] = ids
-        if len(self.young) > self.kept:
-            self.old, self.young = self.young, {}
-        return [b"".join(map(known.__getitem__, c)) for c in cuts]
-
-
-_encoders: dict[str, Encoder] = {}
-
-
-def encoder(path: str) -> Encoder:
-    """This Python worker's encoder for a tokenizer file, kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
-
-
 def slices(texts: list[str], characters: int = 1_000_000):
     """Ranges of consecutive texts of about so many characters, to bound what is held at once."""
     start = size = 0

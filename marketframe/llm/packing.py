@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.common import written
-from marketframe.llm.encoding import encoder, slices, tokenizer_file
+from marketframe.llm.encoding import slices, tokenizer_file
+from marketframe.llm.streaming_bpe import encoder
 from marketframe.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -39,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(frames):
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer).encode_all
         for frame in frames:
             texts = ["" if t is None else t for t in frame["text"]]
             for a, b in slices(texts):

@@ -24,6 +24,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from operator import itemgetter
 from unicodedata import is_normalized
 
 import numpy as np
@@ -33,14 +34,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketframe.llm.common import extended, texts_of
-from marketframe.llm.encoding import byte_letters, tokenizer_file
+from marketframe.llm.encoding import CUTS, ODD_SPACE, byte_letters, tokenizer_file
 from marketframe.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 BLOCK = 4096  # symbols read before stable tokens are looked for, and ids decoded at a time
 
-# Parts of a lower-case text that tokenize on their own: letters and digits, or what follows them up to a blank.
+# Parts that tokenize on their own if blanks are dropped: letters and digits, or what follows them up to a blank.
 PARTS = re.compile(r"[^\W_]+|[^ \n]+")
+WHOLE = re.compile(r"(?s).+")
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]], end: str = "") -> int:
@@ -70,6 +72,21 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], end: str = "") -> in
     return longest
 
 
+class _Known(dict):
+    """What the transducer emits for parts seen lately; forgets all when ``kept`` are held."""
+
+    def __init__(self, emitted, kept: int):
+        self.emitted, self.kept = emitted, kept
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.emitted(part)
+        if len(part) < 64:
+            if len(self) >= self.kept:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class StreamEncoder:
     """Encodes texts as the tokenizer's own plain call does, special tokens in the text included.
 
@@ -81,8 +98,10 @@ class StreamEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         tokenizer = Tokenizer.from_file(path)
-        if "ByteLevel" not in json.dumps(spec["pre_tokenizer"]) or tokenizer.encode(" a").ids != tokenizer.encode("a").ids:
-            raise ValueError(f"{path} is not a byte-level tokenizer that drops blanks")
+        if "ByteLevel" not in json.dumps(spec["pre_tokenizer"]):
+            raise ValueError(f"{path} is not a byte-level tokenizer")
+        self.drops_blanks = tokenizer.encode(" a").ids == tokenizer.encode("a").ids
+        self.size = tokenizer.get_vocab_size()
         self.model, self.normalizer, self.splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
         end = spec["model"].get("end_of_word_suffix") or ""
@@ -91,8 +110,7 @@ class StreamEncoder:
         self.special = {text: array("I", [i]).tobytes() for text, i in special.items()}
         self.cut_special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.letters = byte_letters()
-        self.kept = kept
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._part, kept)
 
     def stable_tokens(self, symbols: Iterable[str]) -> Iterator[int]:
         """Ids of one piece whose symbols arrive in blocks, each emitted once nothing can change it.
@@ -118,7 +136,8 @@ class StreamEncoder:
 
     def _part(self, text: str) -> bytes:
         """Ids of a normalised part as little-endian unsigned 32-bit integers."""
-        if text.isalpha():
+        word = text if self.drops_blanks or text[0] != " " else text[1:]
+        if word.isalpha():
             pieces = [text.encode().decode("latin-1").translate(self.letters)]
         else:
             pieces = [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
@@ -134,17 +153,11 @@ class StreamEncoder:
             text = text.lower()
         elif self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
-        known = self.known
-        for match in PARTS.finditer(text):
-            part = match[0]
-            ids = known.get(part)
-            if ids is None:
-                ids = self._part(part)
-                if len(part) < 64:
-                    if len(known) >= self.kept:
-                        known.clear()
-                    known[part] = ids
-            yield ids
+        if self.drops_blanks:
+            parts = PARTS
+        else:  # Python takes these separators for blanks, the tokenizers do not
+            parts = WHOLE if ODD_SPACE.search(text) else CUTS
+        return map(self.known.__getitem__, map(itemgetter(0), parts.finditer(text)))
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Ids of a text, part by part."""
@@ -155,6 +168,10 @@ class StreamEncoder:
             at = match.end()
         yield from self._plain(text[at:] if at else text)
 
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        return [b"".join(self.encode(t)) for t in texts]
+
 
 class StreamDecoder:
     """Turns ids into the text that the tokenizer's own decoding gives, special tokens included.
@@ -200,12 +217,15 @@ def _kept(kind: type, path: str):
     return _workers[kind, path]
 
 
+def encoder(path: str) -> StreamEncoder:
+    return _kept(StreamEncoder, path)
+
+
 def with_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with the column ``ids``, the token ids of the whole ``text``."""
 
     def compute(table: pa.Table) -> dict:
-        encoder = _kept(StreamEncoder, tokenizer)
-        return {"ids": [np.frombuffer(b"".join(encoder.encode(t)), "<i4") for t in texts_of(table)]}
+        return {"ids": [np.frombuffer(ids, "<i4") for ids in encoder(tokenizer).encode_all(texts_of(table))]}
 
     return extended(docs, "ids array<int>", compute, shard_bytes=8 << 20)
 

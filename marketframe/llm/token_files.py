@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.common import new_folder, written
-from marketframe.llm.encoding import encoder, slices, tokenizer_file
+from marketframe.llm.encoding import slices, tokenizer_file
+from marketframe.llm.streaming_bpe import encoder
 from marketframe.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -42,7 +43,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         from pyspark import TaskContext
 
         encode = encoder(tokenizer)
-        width = 2 if max(encode.tokenizer.get_vocab_size(), end_id) <= 1 << 16 else 4
+        width = 2 if max(encode.size, end_id) <= 1 << 16 else 4
         store, root = arrow_fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
@@ -56,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             texts = ["" if t is None else t for t in frame["text"]]
             ids.append(frame["doc_id"].fillna(NO_ID).to_numpy(dtype=np.int64))
             for a, b in slices(texts):
-                for found in encode.encode(texts[a:b]):
+                for found in encode.encode_all(texts[a:b]):
                     out.write(np.frombuffer(found, dtype="<u4").astype(f"<u{width}").tobytes() + end)
                     lengths.append(len(found) // 4 + 1)
         if out is None:

@@ -51,3 +51,16 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, base):
         assert last[k]["text"] == texts[k] and last[k]["n_chars"] == len(texts[k])
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
     assert {r["doc_id"] for r in pieces} == set(last)
+
+
+def test_columns_named_like_a_stages_own_are_passed_on(spark, base):
+    folder, *_ = base
+    names = ["spans", "_row", "items", "n_words", "score", "_had_text", "others", "doc", "rank"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.select("*", *((docs.doc_id * 10 + k).alias(name) for k, name in enumerate(names)))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.written(stage(spark, docs, folder), name)
+        rows = docs.collect()
+        assert len(rows) > 40
+        assert all([r[n] for n in names] == [r["doc_id"] * 10 + k for k in range(len(names))] for r in rows)
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).count() >= len(rows)

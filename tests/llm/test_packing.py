@@ -10,21 +10,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from marketframe.llm.encoding import Encoder, tokenizer_file
+from marketframe.llm.encoding import tokenizer_file
 from marketframe.llm.packing import TOKENIZER, pack, plan_sequences
+from marketframe.llm.streaming_bpe import StreamEncoder
 from marketframe.llm.token_files import TOKENIZER as WORDS
 from marketframe.llm.token_files import mapped, read_token_files, write_token_files
 
 TEXTS = [
     "", None, "Hello  world,\n\n it's 3 o'clock", "a b " * 900, "x", "x", "été 日本 \U0001f600",
-    "<|endoftext|> is text", "tab\tand\x1codd\x1d separators     end ", " lead", "word " * 40, "trail \n\n\n",
+    "<|endoftext|> in a text", "İstanbul, İzmir, DİYARBAKIR", "w" * 100_000, "tab\tand\x1codd\x1d separators     end ", " lead", "word " * 40, "trail \n\n\n",
     "cafe\u0301 _under_score, 12ab!? \u03a3\u03a3 \u0130x it's IT'S don'tcha\u00a0nbsp  \u00b2 (word),next ...and",
 ]
 
 
 def plain_ids(path, text):
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
     return t.encode(text or "", add_special_tokens=False).ids
 
 
@@ -38,9 +38,9 @@ def docs(spark):
 def test_cached_words_give_the_ids_of_whole_texts(name):
     path = tokenizer_file(name)
     texts = [t or "" for t in TEXTS]
-    small = Encoder(path, kept=3)
+    small = StreamEncoder(path, kept=3)
     for _ in range(2):
-        found = small.encode(texts)
+        found = small.encode_all(texts)
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain_ids(path, t) for t in texts]
 
 

@@ -31,7 +31,10 @@ def ids_of(encoder, text):
     return np.frombuffer(b"".join(encoder.encode(text)), "<i4").tolist()
 
 
-def test_random_texts_get_the_plain_calls_ids(path, plain):
+@pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
+def test_random_texts_get_the_plain_calls_ids(name):
+    path = tokenizer_file(name)
+    plain = Tokenizer.from_file(path)
     pick = random.Random(5)
     ranges = [(32, 127)] * 6 + [(160, 592), (768, 880), (880, 1280), (0x4E00, 0x4F00), (0x1F600, 0x1F650), (0xAC00, 0xAD00)]
     marks = ["İ", "<|endoftext|>", "'s", " ", "\n", "Σ", "̇", " ", "_"]
@@ -40,7 +43,7 @@ def test_random_texts_get_the_plain_calls_ids(path, plain):
         lo, hi = pick.choice(ranges)
         return pick.choice(marks) if pick.random() < 0.1 else "".join(chr(pick.randrange(lo, hi)) for _ in range(pick.randrange(1, 9)))
 
-    texts = ["".join(word() + pick.choice(["", " "]) for _ in range(pick.randrange(8))) for _ in range(50_000)]
+    texts = ["".join(word() + pick.choice(["", " ", " ", "\n\n", "  "]) for _ in range(pick.randrange(8))) for _ in range(50_000)]
     texts = [t for t in texts if all(unicodedata.category(c) != "Cn" for c in t)]
     encoder = StreamEncoder(path, kept=2000)
     wanted = plain.encode_batch(texts, add_special_tokens=False)
