@@ -21,22 +21,35 @@ from marketframe.llm.toxicity import toxicity_scores
 from marketframe.sources.tables import read_table
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text and one column ``others``, so that no column can clash with a stage's own."""
+    fields = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c != "text"]
+    had_text = F.coalesce(F.length("text") > 0, F.lit(False)).alias("had_text")
+    return docs.select("doc_id", "text", F.struct(*fields, had_text).alias("others"))
+
+
+def _unwrapped(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents of :func:`_wrapped` in their own columns, with the text they have now."""
+    return found.select(*(F.col("text" if c == "text" else f"others.c{k}").alias(c) for k, c in enumerate(columns)))
+
+
 def _edited(docs: DataFrame, edit) -> DataFrame:
     """``docs`` with their texts edited and the length column brought up to date.
 
-    Documents that the edit leaves without any text go; those that had none before stay.
+    Documents that the edit leaves without any text go; those that had none before stay. Columns of
+    any other name are passed on unchanged.
     """
-    marked = docs.withColumn("_had_text", F.coalesce(F.length("text") > 0, F.lit(False)))
-    out = edit(marked).where("NOT (_had_text AND text = '')")
+    found = edit(_wrapped(docs)).where("NOT (others.had_text AND text = '')")
+    out = _unwrapped(found, docs.columns)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    scored = toxicity_scores(docs, read_table(spark, base, "labels"))
-    return scored.where("score < 0.5").select(*docs.columns)
+    scored = toxicity_scores(_wrapped(docs), read_table(spark, base, "labels"))
+    return _unwrapped(scored.where("score < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

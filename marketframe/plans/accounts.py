@@ -30,7 +30,7 @@ def normalize_orders(spark: SparkSession, base: str) -> DataFrame:
 def account_snapshot_load(spark: SparkSession, base: str) -> DataFrame:
     """Latest typed state of every order, upserted into the stored order-state table."""
     states = latest_order_states(read_table(spark, base, "order_book"))
-    return upsert_order_states(spark, states, stored_path(spark, base, "order_states"))
+    return upsert_order_states(spark, states, stored_path(spark, base, "order_state_parts"))
 
 
 def find_orders(spark: SparkSession, base: str, symbols=SEARCH_SYMBOLS) -> DataFrame:

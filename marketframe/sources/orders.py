@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions import text_number
+from marketframe.sources.partitioned import merge_parts, read_parts
+from marketframe.sources.tables import run_path
 
 # Broker order-book field -> readable order-history column, in output order.
 ORDER_FIELDS = [
@@ -53,6 +55,8 @@ TYPED_ORDER_COLUMNS = [
     "nest_request_id",
 ]
 
+ORDER_PARTS = 16  # folders of the order-state table; fixed for as long as the table lives
+
 _WHOLE = ("quantity", "filled_quantity", "disclosed_quantity")
 _DOUBLE = ("price_to_fill", "trigger_price", "average_price")
 _DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
@@ -113,28 +117,23 @@ def latest_order_states(order_book: DataFrame) -> DataFrame:
 def upsert_order_states(spark, new_states: DataFrame, path: str) -> DataFrame:
     """Merge order states into the stored table at ``path``, keyed by order number.
 
-    An order keeps the state with the latest ``fetched_at``; on equal times the newly
-    loaded state wins. The merged rows are checkpointed first, which cuts their lineage
-    to the old files before they are replaced. Returns the stored states of the orders in
-    ``new_states``.
+    An order keeps the state with the latest ``fetched_at``; on equal times the newly loaded state
+    wins. Orders lie in ``ORDER_PARTS`` folders by a hash of their number, of which only those with
+    changed orders are rewritten. Returns the stored states of the orders in ``new_states``, as this
+    load's own copy that later loads don't touch.
     """
-    try:
-        old = spark.read.parquet(path).select(*TYPED_ORDER_COLUMNS).withColumn("_src", F.lit(1))
-        merged = old.unionByName(new_states.select(*TYPED_ORDER_COLUMNS).withColumn("_src", F.lit(0)))
-        w = Window.partitionBy("oms_order_id").orderBy(F.desc("fetched_at"), "_src")
-        merged = (
-            merged.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1)
-            .drop("_rn", "_src")
-            .checkpoint(eager=True)
-        )
-    except Exception as err:  # no stored table yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged = new_states.select(*TYPED_ORDER_COLUMNS).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    loaded = new_states.select("oms_order_id")
-    return merged.join(loaded, "oms_order_id", "left_semi").select(*TYPED_ORDER_COLUMNS)
+    part = F.pmod(F.xxhash64("oms_order_id"), F.lit(ORDER_PARTS)).cast("int").alias("part")
+    loaded = _own_copy(new_states.select(*TYPED_ORDER_COLUMNS, part), "loaded_orders")
+    merge_parts(loaded, path, "part", ["oms_order_id", "part"], newest="fetched_at")
+    given = [str(r["part"]) for r in loaded.select("part").distinct().collect()]
+    stored = read_parts(spark, path, loaded.schema, "part", given).join(loaded.select("oms_order_id"), "oms_order_id", "left_semi")
+    return _own_copy(stored.select(*TYPED_ORDER_COLUMNS), "order_states")
+
+
+def _own_copy(df: DataFrame, name: str) -> DataFrame:
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def position_status(positions: DataFrame) -> DataFrame:
