@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from marketframe.plans import accounts, bars, contracts, indicators, signals
+from marketframe.plans import accounts, backtest, bars, contracts, indicators, signals
 
-MODULES = (bars, indicators, contracts, accounts, signals)
+MODULES = (bars, indicators, contracts, accounts, signals, backtest)
 
 
 def jobs() -> dict:
@@ -24,8 +24,9 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base"]:
+            params = inspect.signature(fn).parameters
+            needed = [p for p, v in params.items() if v.default is v.empty and v.kind is not v.VAR_KEYWORD]
+            if fn.__module__ == module.__name__ and not name.startswith("_") and needed == ["spark", "base"]:
                 found[name] = fn
     return found
 
