@@ -2,10 +2,17 @@
 
 Every block element of a page gets a density: its characters per tag, lowered by the share of
 them that stands in links. Page furniture that names itself (by element, role or class) holds no
-text from the start. The element whose children's densities add up highest is the chosen block.
-All else in the article or main element around it belongs to it as well, unless it is mostly
-links. Outside that element, or if there is none, the lowest density on the block's path from the
-body is the threshold from which neighbouring blocks on that path belong to it.
+text from the start. The element whose children's densities add up highest is the chosen block,
+looked for within article elements if there are any with text of their own, else within main, else
+in the whole page; of equal ones the first is chosen. All else in the article or main element around
+it belongs to it as well, but for lists of links. Without such an element, the lowest density on the
+block's path from the body is the threshold from which neighbouring blocks on that path belong to
+it; beside an article, that goes for headings and further articles only.
+
+Names can mislead: a section called "related-work" is no list of related pages. Within the article
+a block with such a name goes only if it is also much less dense than the article. Names that can
+only mean adverts, sidebars or reader comments always count, as does a section's heading that
+says no more than "Comments". Names of elements inside a line of text never count.
 
 Null and empty pages give an empty text, repeated pages are handled one by one, broken markup is
 read as far as it goes, and an empty table gives an empty result. Other columns are ignored.
@@ -29,6 +36,8 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = {"h1", "h2", "h3", "header", "hgroup"}
+TITLES = {"h2", "h3", "h4", "h5", "h6"}
+LINES = {"p", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "pre"}
 SILENT = set("applet audio button canvas datalist head iframe map noscript object option script select style svg template textarea title video".split())
 FURNITURE = set("aside dialog footer form menu nav".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
@@ -40,6 +49,13 @@ NAMED = re.compile(
     r"recommended|pagination|pager|copyright|disclaimer)(?:$|[\s_-])",
     re.I,
 )
+# Names that leave no doubt, also within an article.
+CERTAIN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsored|sidebar|comments?|commentlist|disqus|respond|replies)(?:$|[\s_-])", re.I
+)
+COMMENTS = re.compile(r"[\W\d]*(?:(?:reader|user)\s+)?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I)
+# A block with a doubtful name stays if it has at least this part of the article's density.
+DENSE = 0.25
 # Outside articles only: an article's own header holds its title.
 SITE_HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -54,7 +70,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag, self.silent = [-1], ["html"], [False]
+        self.parent, self.tag, self.silent, self.doubtful = [-1], ["html"], [False], [False]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.pieces: list[str] = []
@@ -68,7 +84,13 @@ class Page(HTMLParser):
         if self.pieces:
             text = " ".join("".join(self.pieces).split())
             if text:
-                self.blocks.append((self.open[-1][1], text))
+                block = self.open[-1][1]
+                self.blocks.append((block, text))
+                up = self.parent[block]
+                if self.tag[block] in TITLES and self.tag[up] in ("div", "section") and COMMENTS.fullmatch(text):
+                    # Only a section that starts with this heading is one of comments.
+                    if len(self.blocks) < 2 or self.blocks[-2][0] < up:
+                        self.silent[up] = True
             self.pieces = []
 
     def _close_open(self, ends: set[str], beyond: set[str]) -> None:
@@ -80,17 +102,19 @@ class Page(HTMLParser):
             if self.open[k][0] in beyond:
                 return
 
-    def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
+        """Whether an element is page furniture, and whether only a doubtful name says so."""
         if tag in SILENT or tag in FURNITURE or "hidden" in attrs or HIDDEN.search(attrs.get("style") or ""):
-            return True
+            return True, False
         inside = self.open[-1][4]
         if tag == "header":
-            return not inside
-        if tag in ("html", "body", "main", "article", "h1"):
-            return False
+            return not inside, False
+        if tag not in BLOCKS or tag in ("html", "body", "main", "article", "h1"):
+            return False, False
         name = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        named = NAMED.search(name) or (not inside and SITE_HEADER.search(name))
-        return bool(named) or (attrs.get("role") or "").lower() in ROLES
+        if CERTAIN.search(name) or (attrs.get("role") or "").lower() in ROLES:
+            return True, False
+        return False, bool(NAMED.search(name) or (not inside and SITE_HEADER.search(name)))
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in VOID:
@@ -104,11 +128,13 @@ class Page(HTMLParser):
             if tag in ENDS:
                 self._close_open(*ENDS[tag])
         _, block, silent, link, inside = self.open[-1]
-        silent = silent or self._is_furniture(tag, dict(attrs))
+        furniture, doubtful = self._is_furniture(tag, dict(attrs))
+        silent = silent or furniture
         if tag in BLOCKS:
             self.parent.append(block)
             self.tag.append(tag)
             self.silent.append(silent)
+            self.doubtful.append(doubtful)
             for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
                 counts.append(0)
             block = len(self.tag) - 1
@@ -137,10 +163,15 @@ class Page(HTMLParser):
 
 
 def densities(page: Page) -> list[float]:
-    """Composite text density of every block, from counts that include those of the blocks within."""
+    """Composite text density of every block, from counts that include those of the blocks within.
+
+    Blocks with doubtful names have a density but add nothing to the blocks around them.
+    """
+    for k in range(1, len(page.parent)):
+        page.silent[k] = page.silent[k] or page.silent[page.parent[k]]
     for k in range(len(page.parent) - 1, 0, -1):
         up = page.parent[k]
-        if not page.silent[k]:
+        if not page.silent[k] and not page.doubtful[k]:
             page.tags[up] += page.tags[k] + 1
             for counts in (page.chars, page.link_chars, page.link_tags):
                 counts[up] += counts[k]
@@ -156,17 +187,31 @@ def densities(page: Page) -> list[float]:
     return out
 
 
+def chosen_block(page: Page, density: list[float]) -> int:
+    """The block whose children's densities add up highest, within an article or main element if one has text."""
+    sums = [0.0] * len(density)
+    aside = list(page.doubtful)
+    rank = [0] * len(density)  # 2 within an article, 1 within main
+    for k in range(1, len(density)):
+        up = page.parent[k]
+        aside[k] = aside[k] or aside[up]
+        holds = not aside[k] and page.chars[k] > 2 * page.link_chars[k]
+        rank[k] = max(rank[up], {"article": 2, "main": 1}.get(page.tag[k], 0) if holds else 0)
+        if not aside[k]:
+            sums[up] += density[k]
+    places = [k for k in range(len(sums)) if not aside[k] and not page.silent[k]]
+    # A block without blocks inside has no sum; its own density decides between such articles.
+    return max(places, key=lambda k: (rank[k], sums[k], density[k] if rank[k] else 0.0))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block."""
     if not html:
         return ""
     page = Page(html)
     density = densities(page)
-    sums = [0.0] * len(density)
-    for k in range(1, len(density)):
-        sums[page.parent[k]] += density[k]
-    best = max(range(len(sums)), key=sums.__getitem__)
-    taken = [False] * len(sums)
+    best = chosen_block(page, density)
+    taken = [False] * len(density)
     taken[best] = True
     path, k = [best], best
     while page.parent[k] >= 0:
@@ -178,13 +223,22 @@ def main_text(html: str | None) -> str:
     holder = next((t for t in ("article", "main") if t in tags), None)
     # The path up to the outermost article, whose sections and own text all count
     within = set(path[: len(path) - tags[::-1].index(holder)]) if holder else set()
-    for k in range(1, len(sums)):
+    dense = DENSE * density[max(within, key=density.__getitem__) if within else best]
+    for k in range(1, len(density)):
         up = page.parent[k]
-        beside = up in on_path and up != best and k not in on_path
+        if page.silent[k] or k in on_path:
+            continue
+        if page.doubtful[k]:
+            taken[k] = (taken[up] or up in within) and density[k] >= dense
+            continue
+        beside = up in on_path and up != best
         heading = page.tag[k] in HEADINGS and k < best and page.tag[up] not in ("body", "html")
-        own = not page.link_chars[k] * 2 > page.chars[k]
-        taken[k] = taken[k] or taken[up] or (beside and own and density[k] > 0 and (heading or up in within or density[k] >= threshold))
-    return "\n".join(text for k, text in page.blocks if taken[k] or k in within)
+        links = page.link_chars[k] * 2 > page.chars[k]
+        own = not links or (up in within and page.tag[k] in LINES) or (up in within and page.link_tags[k] < 2)
+        # Beside an article only further articles can belong to it.
+        near = density[k] >= threshold and (not within or page.tag[k] == holder)
+        taken[k] = taken[up] or (beside and own and density[k] > 0 and (heading or up in within or near))
+    return "\n".join(text for k, text in page.blocks if not page.silent[k] and (taken[k] or k in within))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

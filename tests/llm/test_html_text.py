@@ -1,5 +1,8 @@
 """Main text of small pages (all pages are made up)."""
 
+import pytest
+
+from marketframe.llm import html_text
 from marketframe.llm.html_text import extract_text, main_text
 
 ARTICLE = "<h1>Title &amp; more</h1><p>First  para\n of the text, long enough.<p>Second <b>bold</b> para&nbsp;here.<br>After a break."
@@ -34,6 +37,50 @@ def test_all_sections_of_an_article_are_kept():
         assert lines == ["Lead", *[("word " * 75).strip()] * 11, "a", "b"]
 
 
+PARAGRAPH = "<p>" + "word " * 50 + "</p>"
+LINE = ("word " * 50).strip()
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_inside_an_article_do_not_cost_its_text(tag):
+    inline = "<p>The <span class='side'>left</span> bank <em id=search>was</em> dry.</p>"
+    for name in ("class='related-work'", "id=search", "class='menu'"):
+        page = f"<body>{MENU}<{tag}>{PARAGRAPH * 5}{inline}<section {name}><h2>More</h2>{PARAGRAPH}</section></{tag}>{BELOW}"
+        assert main_text(page).split("\n") == [LINE] * 5 + ["The left bank was dry.", "More", LINE]
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_furniture_inside_an_article_goes(tag):
+    related = "<div class=related><h3>Related</h3><ul><li><a href=/a>One page</a><li><a href=/b>Another page</a></ul></div>"
+    notice = "<div class=notice>We use cookies.</div>"
+    comments = f"<div class='comments'>{PARAGRAPH * 9}</div><section><h3>Comments (2)</h3>{PARAGRAPH * 9}</section>"
+    page = f"<body>{MENU}<{tag}>{notice}{PARAGRAPH * 5}{related}{comments}</{tag}>{BELOW}"
+    assert main_text(page).split("\n") == [LINE] * 5
+
+
+def test_densities_decide_about_doubtful_names(monkeypatch):
+    page = f"<article><div class=notice>We use cookies.</div>{PARAGRAPH * 5}</article>"
+    assert main_text(page).split("\n") == [LINE] * 5
+    monkeypatch.setattr(html_text, "densities", lambda page: [1.0] * len(page.tag))
+    assert main_text(page).split("\n") != [LINE] * 5
+
+
+def test_paragraph_that_is_one_link_stays_in_every_section():
+    link = "<p><a href=/x>The whole report is here</a></p>"
+    page = f"<article><section>{PARAGRAPH * 5}</section><section>{link}</section>{link}</article>"
+    assert main_text(page).split("\n") == [LINE] * 5 + ["The whole report is here"] * 2
+
+
+def test_article_is_chosen_before_longer_comments_without_a_name():
+    assert main_text(f"<main><article><h1>Top</h1>{PARAGRAPH}</article><div>{PARAGRAPH * 30}</div></main>") == f"Top\n{LINE}"
+    assert main_text(f"<article>Only text of its own.</article><div>{PARAGRAPH * 30}</div>") == "Only text of its own."
+
+
+def test_chosen_among_plain_blocks_by_density():
+    links = "<div>" + "<p><a href=/x>Some other page of this site</a></p>" * 30 + "</div>"
+    assert main_text(f"<body>{links}<div>{PARAGRAPH * 3}</div>{links}").split("\n") == [LINE] * 3
+
+
 def test_short_and_broken_pages():
     assert main_text("<body><p>Ok") == "Ok"
     assert main_text("just text &lt;b&gt;") == "just text <b>"
