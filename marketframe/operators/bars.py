@@ -14,7 +14,7 @@ from marketframe.functions import (
     in_session,
     seconds_of_day,
 )
-from marketframe.functions.timecols import hms
+from marketframe.functions.timecols import DEFAULT_SESSIONS, hms
 
 OHLCV = ["open", "high", "low", "close", "volume"]
 
@@ -289,3 +289,39 @@ def merge_history_live(history: DataFrame, live: DataFrame) -> DataFrame:
             F.sum("volume").alias("volume"),
         )
     )
+
+
+def days_with_bars(bars: DataFrame, sessions=None) -> DataFrame:
+    """(exchange, token, day, minutes): the minutes of the day for which an instrument has a bar."""
+    sessions = DEFAULT_SESSIONS if sessions is None else sessions
+    minute = F.floor(seconds_of_day("ts") / 60).cast("int")
+    known = bars.where(F.col("exchange").isin(*sessions) & in_session("exchange", "ts", sessions))
+    return known.groupBy("exchange", "token", F.to_date("ts").alias("day")).agg(F.collect_set(minute).alias("minutes"))
+
+
+def history_gaps(days: DataFrame, sessions=None) -> DataFrame:
+    """Runs of session minutes without a bar, from the rows of :func:`days_with_bars`.
+
+    Each exchange's days are those on which any of its instruments has a bar; an instrument is
+    expected to trade on them from its first through its last one. A day without bars is one gap.
+    ``days`` is read several times and should be a written table.
+    """
+    sessions = DEFAULT_SESSIONS if sessions is None else sessions
+    # One row per exchange with at most one entry per calendar day: a proven small side.
+    open_days = F.broadcast(days.groupBy("exchange").agg(F.collect_set("day").alias("open_days")))
+    own = days.groupBy("exchange", "token").agg(F.collect_set("day").alias("own"))
+    first, last = F.array_min("own"), F.array_max("own")
+    missed = F.array_except(F.filter("open_days", lambda d: (d >= first) & (d <= last)), "own")
+    empty = own.join(open_days, "exchange").select("exchange", "token", F.explode(missed).alias("day"), F.array().cast("array<int>").alias("minutes"))
+    edges = {name: F.lit(second // 60) for name, (second, _) in sessions.items()}
+    ends = {name: F.lit(second // 60) for name, (_, second) in sessions.items()}
+    start, end = (F.element_at(F.create_map(*(x for n, v in m.items() for x in (F.lit(n), v))), F.col("exchange")) for m in (edges, ends))
+    # Between two neighbours of this list lie only minutes without a bar.
+    met = F.array_sort(F.concat(F.array(start - 1), "minutes", F.array(end)))
+    rows = days.unionByName(empty).select("exchange", "token", "day", met.alias("met"))
+    pairs = F.arrays_zip(F.slice("met", 1, F.size("met") - 1).alias("a"), F.slice("met", 2, F.size("met") - 1).alias("b"))
+    gaps = rows.select("exchange", "token", "day", F.explode(F.filter(pairs, lambda p: p["b"] - p["a"] > 1)).alias("gap"))
+    midnight, zero = F.col("day").cast("timestamp_ntz"), F.lit(0)
+    at = lambda minute: midnight + F.make_dt_interval(zero, zero, minute)
+    a, b = F.col("gap.a"), F.col("gap.b")
+    return gaps.select("exchange", "token", "day", at(a + 1).alias("gap_start"), at(b - 1).alias("gap_end"), (b - a - 1).cast("long").alias("minutes"))

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.prices import text_number
+from marketframe.functions.timecols import epoch_ntz
+
 FOUND_COLUMNS = ["nstordno", "sym", "trsym", "status", "fetched_at"]
 
 
@@ -78,3 +81,39 @@ def open_positions_detail(status: DataFrame, contracts: DataFrame) -> DataFrame:
         "symbol", "kind", "expiry", "strike", "option_type", "lot_size",
         F.try_divide(F.col("netqty").cast("double"), F.col("lot_size")).alias("lots"),
     )
+
+
+def account_day_report(states: DataFrame, positions: DataFrame) -> DataFrame:
+    """Orders, open positions and profit of every client and day.
+
+    ``states`` holds one typed row per order, ``positions`` the stored snapshots as text. Of a day's
+    snapshots the client's latest counts, and repeated rows in it count once. A position with a
+    value that is no number is counted in ``unvalued`` and left out of the sums.
+    """
+    state = F.col("order_status")
+    placed = states.groupBy("client_id", F.to_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(state == "complete").alias("filled"), F.count_if(state == "rejected").alias("rejected")
+    )
+    texts = ("netqty", "bqty", "sqty", "buyavgprc", "sellavgprc", "ltp")
+    held = positions.distinct().select(F.col("user").alias("client_id"), "fetched_at", *(text_number(c).alias(c) for c in texts))
+    net, bought, sold, buy, sell, last = map(F.col, texts)
+    valued = F.lit(True)
+    for c in texts:
+        valued = valued & F.col(c).isNotNull()
+    unrealised = F.when(net > 0, net * (last - buy)).when(net < 0, net * (last - sell))
+    snapshots = held.groupBy("client_id", "fetched_at").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(valued & (net != 0)).alias("open_positions"),
+        F.count_if(~valued).alias("unvalued"),
+        F.sum(F.when(valued, F.least(bought, sold) * (sell - buy))).alias("realised_m2m"),
+        F.sum(F.when(valued, unrealised)).alias("unrealised_m2m"),
+    )
+    counts, sums = ("orders", "filled", "rejected", "positions", "open_positions", "unvalued"), ("realised_m2m", "unrealised_m2m")
+    # Snapshots are summed up before the latest is picked, so a day's rows of a client never meet in one task.
+    latest = F.max_by(F.struct(*counts[3:], *sums), F.coalesce(F.col("fetched_at").cast("timestamp_ntz"), epoch_ntz()))
+    latest = snapshots.groupBy("client_id", F.to_date("fetched_at").alias("day")).agg(latest.alias("s")).select("client_id", "day", "s.*")
+    both = placed.unionByName(latest, allowMissingColumns=True).groupBy("client_id", "day")
+    return both.agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts),
+        *(F.round(F.coalesce(F.sum(c), F.lit(0.0)), 2).alias(c) for c in sums),
+    )

@@ -56,6 +56,11 @@ def open_positions_detail(spark: SparkSession, base: str) -> DataFrame:
     return O.open_positions_detail(status, K.contracts(spark, base))
 
 
+def account_day_report(spark: SparkSession, base: str) -> DataFrame:
+    """End-of-day report per client: orders by outcome, open positions, realised and unrealised profit."""
+    return O.account_day_report(latest_order_states(read_table(spark, base, "order_book")), read_table(spark, base, "positions"))
+
+
 def feed_decode(spark: SparkSession, base: str) -> DataFrame:
     """The feed log decoded to typed rows and written; unreadable messages quarantined.
 
@@ -131,3 +136,28 @@ SELECT nstordno AS oms_order_id, fetched_at, trsym AS trading_symbol, trantype A
   exch_ord_id AS exchange_order_id, exchange, "user" AS client_id, remarks AS order_tag,
   rej_reason AS rejection_reason, request_id AS nest_request_id
 FROM latest"""
+
+ACCOUNT_DAY_REPORT_SQL = f"""
+WITH o AS (
+  SELECT client_id, CAST(fetched_at AS DATE) AS day, count(*) AS orders, count(*) FILTER (order_status = 'complete') AS filled,
+    count(*) FILTER (order_status = 'rejected') AS rejected
+  FROM ({ACCOUNT_SNAPSHOT_LOAD_SQL}) GROUP BY ALL
+), typed AS (
+  SELECT "user" AS client_id, CAST(fetched_at AS DATE) AS day, fetched_at, try_cast(trim(netqty) AS DOUBLE) AS net,
+    try_cast(trim(bqty) AS DOUBLE) AS bq, try_cast(trim(sqty) AS DOUBLE) AS sq, try_cast(trim(buyavgprc) AS DOUBLE) AS bp,
+    try_cast(trim(sellavgprc) AS DOUBLE) AS sp, try_cast(trim(ltp) AS DOUBLE) AS lp
+  FROM (SELECT DISTINCT * FROM positions)
+), latest AS (
+  SELECT *, net + bq + sq + bp + sp + lp IS NOT NULL AS valued FROM typed
+  QUALIFY fetched_at IS NOT DISTINCT FROM max(fetched_at) OVER (PARTITION BY client_id, day)
+), p AS (
+  SELECT client_id, day, count(*) AS positions, count(*) FILTER (valued AND net <> 0) AS open_positions,
+    count(*) FILTER (NOT valued) AS unvalued, sum(least(bq, sq) * (sp - bp)) FILTER (valued) AS realised,
+    sum(net * (lp - CASE WHEN net > 0 THEN bp ELSE sp END)) FILTER (valued AND net <> 0) AS unrealised
+  FROM latest GROUP BY ALL
+), k AS (SELECT client_id, day FROM o UNION SELECT client_id, day FROM p)
+SELECT k.client_id, k.day, coalesce(orders, 0) AS orders, coalesce(filled, 0) AS filled, coalesce(rejected, 0) AS rejected,
+  coalesce(positions, 0) AS positions, coalesce(open_positions, 0) AS open_positions, coalesce(unvalued, 0) AS unvalued,
+  round(coalesce(realised, 0), 2) AS realised_m2m, round(coalesce(unrealised, 0), 2) AS unrealised_m2m
+FROM k LEFT JOIN o ON k.client_id IS NOT DISTINCT FROM o.client_id AND k.day IS NOT DISTINCT FROM o.day
+LEFT JOIN p ON k.client_id IS NOT DISTINCT FROM p.client_id AND k.day IS NOT DISTINCT FROM p.day"""

@@ -96,6 +96,14 @@ def opening_range(spark: SparkSession, base: str, start: str = "09:15:00", end:
     return B.opening_range(K.bars(spark, base), start, end)
 
 
+def history_gap_list(spark: SparkSession, base: str) -> DataFrame:
+    """Ranges of session minutes that the stored history of each traded instrument lacks, to request again."""
+    days = B.days_with_bars(bars_from_raw(read_table(spark, base, "traded_bars"))[0])
+    path = run_path(spark, "days_with_bars")
+    days.write.parquet(path)
+    return B.history_gaps(spark.read.schema(days.schema).parquet(path))
+
+
 def daily_history_build(spark: SparkSession, base: str) -> DataFrame:
     """Daily bars per instrument, written as the table pivot levels read."""
     daily = B.daily_bars(K.bars(spark, base))
@@ -258,6 +266,24 @@ WITH {K.CONTRACTS_SQL}, {_LIVE_BARS_SQL}
 SELECT l.exch, l.token, l.ts, c.trading_symbol, trim(c.symbol) AS symbol, l.open, l.high, l.low, l.close, l.volume
 FROM live l LEFT JOIN contracts c ON l.exch = c.exchange AND l.token = c.token"""
 
+HISTORY_GAP_LIST_SQL = f"""
+WITH {K.BARS_SQL.replace("raw_bars", "traded_bars")},
+session(exchange, first, minutes) AS (VALUES ('NSE', 555, 375), ('NFO', 555, 375), ('MCX', 540, 870)),
+had AS (SELECT DISTINCT exchange, token, date_trunc('minute', ts) AS tm FROM bars JOIN session USING (exchange)),
+span AS (SELECT exchange, token, min(CAST(tm AS DATE)) AS a, max(CAST(tm AS DATE)) AS b FROM had GROUP BY ALL),
+days AS (SELECT DISTINCT exchange, CAST(tm AS DATE) AS day FROM had),
+wanted AS (
+  SELECT s.exchange, s.token, d.day, d.day + to_minutes(CAST(x.first + m.k AS BIGINT)) AS tm, m.k
+  FROM span s JOIN days d ON s.exchange = d.exchange AND d.day BETWEEN s.a AND s.b
+  JOIN session x ON x.exchange = s.exchange JOIN range(870) m(k) ON m.k < x.minutes
+),
+lacking AS (
+  SELECT *, k - row_number() OVER (PARTITION BY exchange, token, day ORDER BY k) AS run FROM wanted w
+  WHERE NOT EXISTS (SELECT 1 FROM had h WHERE h.exchange = w.exchange AND h.token IS NOT DISTINCT FROM w.token AND h.tm = w.tm)
+)
+SELECT exchange, token, day, min(tm) AS gap_start, max(tm) AS gap_end, count(*) AS minutes
+FROM lacking GROUP BY exchange, token, day, run"""
+
 BAND_BREACH_SCAN_SQL = f"""
 WITH {_LIVE_BARS_SQL},
 b AS (

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["ticks", "feed_messages", "contract_master", "raw_bars", "order_book", "positions",
-          "lookup_requests", "watchlist"]
+          "lookup_requests", "watchlist", "traded_bars"]
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -26,6 +26,8 @@ CASES = {
     "contract_master_refresh": (PC.contract_master_refresh, PC.CONTRACT_MASTER_REFRESH_SQL),
     "trading_calendar": (PB.trading_calendar, PB.TRADING_CALENDAR_SQL),
     "opening_range": (PB.opening_range, PB.OPENING_RANGE_SQL),
+    "history_gap_list": (PB.history_gap_list, PB.HISTORY_GAP_LIST_SQL),
+    "account_day_report": (PA.account_day_report, PA.ACCOUNT_DAY_REPORT_SQL),
     "daily_history_build": (PB.daily_history_build, PB.DAILY_HISTORY_BUILD_SQL),
     "merge_history_live": (PB.merge_history_live, PB.MERGE_HISTORY_LIVE_SQL),
     "minute_bar_build": (PB.minute_bar_build, PB.MINUTE_BAR_BUILD_SQL),
