@@ -47,8 +47,7 @@ ADDRESS = set("you your youre u they them he she du dich dein ihr euch sie tu to
 class TermAutomaton:
     """Recognises words that begin with, or are, a lexicon term with at most one edit.
 
-    A state is a set of (trie node, edits so far). The first letter must be right, and terms of
-    fewer than five letters must be exact. ``match`` gives 0 for no term, 1 for an edited one and
+    A state is a set of (trie node, edits so far). Terms of fewer than five letters must be exact. ``match`` gives 0 for no term, 1 for an edited one and
     2 for an exact one. A term ending in ``*`` also matches the beginning of a longer word.
     """
 
@@ -74,7 +73,7 @@ class TermAutomaton:
         self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
-        for node in [n for n, edits in nodes.items() if edits == 0 and n]:  # a letter of the term is missing
+        for node in [n for n, edits in nodes.items() if edits == 0]:  # a letter of the term is missing
             for child in self.children[node].values():
                 nodes.setdefault(child, 1)
         key = tuple(sorted(nodes.items()))
@@ -92,9 +91,9 @@ class TermAutomaton:
         for node, edits in self.states[state]:
             for c, child in self.children[node].items():
                 cost = edits + (c != letter)
-                if cost <= (1 if node else 0):
+                if cost <= 1:
                     after[child] = min(cost, after.get(child, 9))
-            if edits == 0 and node:  # a letter too many
+            if edits == 0:  # a letter too many
                 after[node] = min(1, after.get(node, 9))
         number = self._state(after) if after else -1
         self.steps[state][letter] = number

@@ -26,9 +26,8 @@ def expected(word):
         letters = term.rstrip("*")
         parts = [word[:k] for k in range(1, len(word) + 1)] if term.endswith("*") else [word]
         for part in parts:
-            if part[0] == letters[0]:
-                d = distance(part, letters)
-                best = max(best, 2 if d == 0 else 1 if d == 1 and len(letters) >= 5 else 0)
+            d = distance(part, letters)
+            best = max(best, 2 if d == 0 else 1 if d == 1 and len(letters) >= 5 else 0)
     return best
 
 
@@ -46,6 +45,11 @@ def test_automaton_agrees_with_edit_distance():
             assert automaton.match(word) == expected(word), word
 
 
+def test_edits_of_the_first_letter_are_found():
+    automaton = TermAutomaton(["trash"])
+    assert [automaton.match(w) for w in ("trash", "xrash", "rash", "xtrash", "rtash", "ash")] == [2, 1, 1, 1, 0, 0]
+
+
 def test_quotations_are_told_from_abuse():
     finder = TermFinder(TERMS)
     exact, edited, quoted, aimed = 0, 1, 5, 6
