@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,9 @@ from marketframe.sources.tables import output_path
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SLICE_ROWS = 1000
 
+# Folders written by the steps of the table that is being settled
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of this run alone, under the session's shared checkpoint folder."""
@@ -37,9 +42,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
+    steps = _STEPS.get()
+    if steps is not None:
+        steps.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The result of ``make`` as a written table, without the tables that were written on the way to it."""
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        df = make()
+    finally:
+        _STEPS.reset(outer)
+    out = written(df, name)
+    spark = df.sparkSession
+    for path in steps:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return out
+
+
 def popcount(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values).astype(np.int64)
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import extended, texts_of, written
+from marketframe.llm.common import extended, settled, texts_of, written
 from marketframe.llm.suffix_order import same_as_before, suffix_buckets, words
 from marketframe.sources.tables import read_table
 
@@ -204,24 +204,29 @@ def common_spans(contexts: DataFrame, length: int) -> DataFrame:
     return rows.select("row", (F.col("start") + begin).alias("start"), (F.col("start") + stop).alias("end")).where("end IS NOT NULL")
 
 
-def find_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with ``spans``, the byte ranges (start, end) to remove, unmerged."""
-    if length < ANCHOR:
-        raise ValueError(f"length must be at least {ANCHOR}, not {length}")
-    keyed = written(docs.drop("spans").withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID).cast("long")).alias("doc")
-    raw = keyed.select(F.col("_row").alias("row"), doc, F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
+def _all_spans(raw: DataFrame, length: int) -> DataFrame:
+    """(row, spans) of every document (row, doc, raw) with repeated text."""
     by_anchor = Window.partitionBy("anchor")
     seen = {"low": F.min("row"), "high": F.max("row"), "places": F.count(F.lit(1))}
     found = anchor_rows(raw.select("row", "raw"), length).withColumns({name: c.over(by_anchor) for name, c in seen.items()})
     place = (F.col("place") * 2 + (F.col("places") > COMMON_ROWS).cast("long")).alias("place")
     shared = found.where("low < high").groupBy("row").agg(F.collect_list(F.struct("anchor", place)).alias("shared"))
-    contexts = written(context_rows(raw.join(written(shared, "shared-anchors"), "row"), length), "contexts")
+    contexts = settled(lambda: context_rows(raw.join(written(shared, "shared-anchors"), "row"), length), "contexts")
     rare = contexts.where("NOT common").drop("common")
     ordered = rare.repartition("anchor").sortWithinPartitions("anchor", "context", "doc")
     spans = repeated_spans(ordered, length).unionByName(common_spans(contexts.where("common"), length))
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return keyed.join(written(spans, "spans").withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
+    return spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def find_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with ``spans``, the byte ranges (start, end) to remove, unmerged."""
+    if length < ANCHOR:
+        raise ValueError(f"length must be at least {ANCHOR}, not {length}")
+    keyed = written(docs.drop("spans").withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID).cast("long")).alias("doc")
+    raw = keyed.select(F.col("_row").alias("row"), doc, F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
+    spans = settled(lambda: _all_spans(raw, length), "spans")
+    return keyed.join(spans.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
 
 
 def merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:

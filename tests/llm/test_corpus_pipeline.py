@@ -1,10 +1,12 @@
 """The stages one after the other on a small corpus (all texts and labels are made up)."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from marketframe.sources.tables import output_path
 
 BAD = ["grumbold", "snarfle", "vexwit"]
 
@@ -64,3 +66,11 @@ def test_columns_named_like_a_stages_own_are_passed_on(spark, base):
         assert len(rows) > 40
         assert all([r[n] for n in names] == [r["doc_id"] * 10 + k for k in range(len(names))] for r in rows)
     assert corpus_pipeline.pack_sequences(spark, docs, folder).count() >= len(rows)
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark, base):
+    left = Path(output_path(spark, "llm"))
+    before = set(left.iterdir()) if left.exists() else set()
+    pieces = corpus_pipeline.run(spark, base[0])
+    assert [p.name.split("-")[0] for p in set(left.iterdir()) - before] == ["best_fit_packing"]
+    assert pieces.count() > 40
