@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import written
+from marketframe.llm.common import settled, written
 from marketframe.llm.decontamination import find_passages, without_passages
 from marketframe.llm.encoding import tokenizer_file
 from marketframe.llm.packing import TOKENIZER, pack
@@ -88,8 +88,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the stored documents."""
-    docs = read_table(spark, base, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, base), name)
-    return docs
+    """All stages over the stored documents.
+
+    What a stage was given and wrote on its way is removed from the shared folder once its result is written.
+    """
+
+    def left_by(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, base, "documents")
+        name, stage = STAGES[stages - 1]
+        return settled(lambda: stage(spark, left_by(stages - 1), base), name)
+
+    return left_by(len(STAGES))
