@@ -1,4 +1,4 @@
-"""Fitting small linear models on a bounded sample of labelled documents."""
+"""Labels that models learn from, and the logistic function."""
 
 from __future__ import annotations
 
@@ -6,37 +6,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 12_000
-
 
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a document's labels are kept for testing: crc32 of its id as text falls in the fold."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held: Column, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(text, label) of at most ``rows`` labelled documents that are not held out, drawn by a hash of the id."""
+def with_labels(docs: DataFrame, labels: DataFrame, label: str, held: Column) -> DataFrame:
+    """``docs`` with ``label`` in place of ``doc_id``: every labelled document that is not held out."""
     known = labels.where(~held).where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "label")
-
-
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, intercept: bool = True) -> np.ndarray:
-    """Weights by Newton steps on the L2-penalised logistic loss; the last is the intercept, if any."""
-    if intercept:
-        x = np.column_stack([x, np.ones(len(x))])
-    ridge = np.full(x.shape[1], penalty)
-    if intercept:
-        ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -35, 35)))
-        gradient = x.T @ (p - y) + ridge * w
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge + 1e-9), gradient)
-        w -= step
-        if np.abs(step).max(initial=0) < 1e-6:
-            break
-    return w
+    return docs.join(known, "doc_id").drop("doc_id")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

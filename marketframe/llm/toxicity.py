@@ -1,6 +1,6 @@
 """Toxicity scores: misspelled lexicon terms found by Levenshtein automata, judged in context.
 
-The lexicon is learned from a bounded labelled sample: words and word beginnings that occur in
+The lexicon is learned from all labelled documents: words and word beginnings that occur in
 many toxic documents and in almost no others, so it follows the corpus's languages. Lexicon
 terms form a trie, and the words within one edit of a term are recognised by walking the trie
 and the edit automaton together; the joint states are built when first met and then reused.
@@ -20,18 +20,20 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import extended, texts_of
-from marketframe.llm.labelled import SAMPLE_ROWS, fit_logistic, held_out, labelled_sample, sigmoid
+from marketframe.llm.common import extended, texts_of, written
+from marketframe.llm.labelled import held_out, sigmoid, with_labels
 from marketframe.sources.tables import read_table
 
 FOLDS, TEST_FOLD = 5, 0
 TERMS = 2000
 SHORTEST, LONGEST = 4, 14
 WINDOW = 8
-COUNTED_ROWS = 100
+COUNTED_TERMS = 200_000
 KEPT_WORDS = 300_000
 KEPT_STATES = 100_000
 
@@ -164,31 +166,35 @@ def beginnings(text: str) -> set[str]:
     return out
 
 
-def learn_terms(sample: DataFrame, terms: int = TERMS) -> list[str]:
-    """Words and beginnings that mark toxic documents of the sample, at most so many.
+def learn_terms(labelled: DataFrame, terms: int = TERMS) -> list[str]:
+    """Words and beginnings that mark toxic documents among the labelled ones, at most so many.
 
     A term must occur in several toxic documents and be at least thirty times as frequent there
     as elsewhere. Of terms that extend each other in equally many toxic documents the longest stays.
     """
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return []
 
+    def rows(found):
+        terms = found[0].keys() | found[1].keys()
+        return pd.DataFrame([(t, found[1][t], found[0][t]) for t in terms], columns=["term", "toxic", "clean"])
+
     def count(frames):
-        for frame in (f.iloc[a : a + COUNTED_ROWS] for f in frames for a in range(0, len(f), COUNTED_ROWS)):
-            found: dict[int, Counter] = {0: Counter(), 1: Counter()}
+        found: dict[int, Counter] = {0: Counter(), 1: Counter()}
+        for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
                 if label in found:
                     found[label].update(beginnings(text or ""))
-            yield pd.DataFrame(
-                [(t, found[1][t], found[0][t]) for t in found[0].keys() | found[1].keys()],
-                columns=["term", "toxic", "clean"],
-            )
+                    if len(found[0]) + len(found[1]) > COUNTED_TERMS:
+                        yield rows(found)
+                        found = {0: Counter(), 1: Counter()}
+        yield rows(found)
 
     least = max(3, toxic // 200)
     rate = (F.col("toxic") + 0.0) / toxic / ((F.col("clean") + 0.5) / clean)
-    counted = sample.mapInPandas(count, "term string, toxic long, clean long")
+    counted = labelled.mapInPandas(count, "term string, toxic long, clean long")
     counted = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     best = counted.where((F.col("toxic") >= least) & (rate >= 30)).orderBy(F.desc("toxic"), "term").limit(terms)
     found = {r["term"]: r["toxic"] for r in best.collect()}
@@ -203,18 +209,22 @@ def learn_terms(sample: DataFrame, terms: int = TERMS) -> list[str]:
     return kept
 
 
-def fit_toxicity(sample: DataFrame, terms: int = TERMS):
-    """(terms, weights) from a bounded sample of (text, label)."""
-    lexicon = learn_terms(sample, terms)
+def fit_toxicity(labelled: DataFrame, terms: int = TERMS):
+    """(terms, weights) from all rows of (text, label); the last weight is the intercept."""
+    lexicon = learn_terms(labelled, terms)
 
     def run(frames):
         finder = TermFinder(lexicon)
         for frame in frames:
-            yield pd.DataFrame({"x": [finder.features(t or "") for t in frame["text"]], "label": frame["label"]})
+            yield pd.DataFrame({"x": [finder.features(t or "") for t in frame["text"]], "label": frame["label"] == 1})
 
-    rows = sorted(sample.mapInPandas(run, "x array<double>, label int").collect())
-    x = np.array([r["x"] for r in rows]).reshape(len(rows), -1 if rows else 8)
-    return lexicon, fit_logistic(x, np.array([r["label"] == 1 for r in rows], float))
+    rows = labelled.count()
+    if not rows:
+        return lexicon, np.zeros(9)
+    found = labelled.mapInPandas(run, "x array<double>, label boolean")
+    found = found.select(array_to_vector("x").alias("features"), F.col("label").cast("double").alias("label"))
+    model = LogisticRegression(regParam=1 / rows, standardization=False, maxIter=200, tol=1e-9).fit(found)
+    return lexicon, np.append(model.coefficients.toArray(), model.intercept)
 
 
 def with_toxicity(docs: DataFrame, lexicon: list[str], weights: np.ndarray) -> DataFrame:
@@ -230,13 +240,10 @@ def with_toxicity(docs: DataFrame, lexicon: list[str], weights: np.ndarray) -> D
     return extended(docs, "score double", score, shard_bytes=1)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` with a ``score`` learned from those ``labels`` that are not held out."""
-    sample = labelled_sample(docs, labels, "toxic", held_out("doc_id", FOLDS, TEST_FOLD), sample_rows).persist()
-    try:
-        return with_toxicity(docs, *fit_toxicity(sample))
-    finally:
-        sample.unpersist()
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with a ``score`` learned from all those ``labels`` that are not held out."""
+    labelled = with_labels(docs.select("doc_id", "text"), labels, "toxic", held_out("doc_id", FOLDS, TEST_FOLD))
+    return with_toxicity(docs, *fit_toxicity(written(labelled, "labelled-texts")))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
