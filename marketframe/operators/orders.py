@@ -11,6 +11,7 @@ from marketframe.functions.prices import text_number
 from marketframe.functions.timecols import epoch_ntz
 
 FOUND_COLUMNS = ["nstordno", "sym", "trsym", "status", "fetched_at"]
+GIVEN_BLOCK, RELATED_BLOCK = 512, 2048
 
 
 def find_orders(order_book: DataFrame, numbers: DataFrame, symbols: Sequence[str]) -> DataFrame:
@@ -38,16 +39,26 @@ def latest_order_rows(order_book: DataFrame) -> DataFrame:
     return order_book.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def _symbol_blocks(orders: DataFrame, name: str, rows: int) -> DataFrame:
+    """(sym, name) with the numbers of up to ``rows`` orders of one symbol in an array."""
+    block = F.floor((F.row_number().over(Window.partitionBy("sym").orderBy("nstordno")) - 1) / rows)
+    numbered = orders.where(F.col("sym").isNotNull()).withColumn("_block", block)
+    return numbered.groupBy("sym", "_block").agg(F.array_sort(F.collect_list("nstordno")).alias(name)).drop("_block")
+
+
 def related_orders(order_book: DataFrame, given: DataFrame) -> DataFrame:
     """For each given order, every order (itself included) whose latest symbol is the same.
 
-    The output is the (given, related) pairs themselves. The join is an equi-join on the
-    symbol; adaptive execution splits a symbol that holds most orders across tasks.
+    The output is the (given, related) pairs themselves, far more rows than orders. So blocks of
+    orders are joined and dealt to the tasks, and each task unfolds its own. Pairs then come in
+    short cycles of the same given orders, which column files store in very little space.
     """
     latest = latest_order_rows(order_book).select("nstordno", "sym")
     g = given.select("nstordno").distinct().join(latest, "nstordno")
-    rel = latest.select(F.col("nstordno").alias("related_nstordno"), F.col("sym").alias("_rsym"))
-    pairs = g.join(rel, g.sym == rel._rsym).select("nstordno", "related_nstordno", "sym")
+    blocks = _symbol_blocks(g, "_given", GIVEN_BLOCK).join(_symbol_blocks(latest, "_related", RELATED_BLOCK), "sym")
+    blocks = blocks.repartition(F.xxhash64("sym", F.col("_given")[0], F.col("_related")[0]))
+    pairs = blocks.select("sym", "_given", F.explode("_related").alias("related_nstordno"))
+    pairs = pairs.select(F.explode("_given").alias("nstordno"), "related_nstordno", "sym")
     # An order without a symbol is related to itself alone.
     alone = g.filter(g.sym.isNull()).select("nstordno", F.col("nstordno").alias("related_nstordno"), "sym")
     return pairs.unionByName(alone)
