@@ -17,7 +17,7 @@ bands, and the stored bars not yet released, kept one day per map entry. Require
 from __future__ import annotations
 
 import datetime as dt
-import statistics
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,7 +85,8 @@ class BarSeries:
         upper = middle = lower = None
         if len(self.closes) == self.n and None not in self.closes:
             middle = sum(self.closes) / self.n
-            sd = statistics.stdev(self.closes)
+            gaps = [c - middle for c in self.closes]
+            sd = math.sqrt(math.sumprod(gaps, gaps) / (self.n - 1))
             upper, lower = middle + self.k * sd, middle - self.k * sd
         return ho, hh, hl, hc, upper, middle, lower
 
