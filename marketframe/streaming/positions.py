@@ -84,6 +84,9 @@ class PositionProcessor(IndicatorProcessor):
         self.start_secs = _hms(ENTRY_START)
         self.cutoff_secs = _hms(EXPIRY_DAY_CUTOFF)
 
+    def _exit_at(self, day: dt.date) -> dt.datetime:
+        return dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=self.exit_secs)
+
     def _load_position(self):
         if not self.position.exists():
             return PositionMachine(), None
@@ -116,10 +119,10 @@ class PositionProcessor(IndicatorProcessor):
                 events.extend(machine.step(ts, hc, prev[2], prev[3], prev[4], prev[5], prev[6],
                                            side, stop, gated, b["close"], key[0], key[1]))
                 day = ts.date()
-                if machine.s["side"] is not None:
-                    exit_at = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=self.exit_secs)
-                    self.handle.registerTimer(_ms(exit_at))
             recent = (recent + [(ts, ho, hh, hl, hc, up, lo)])[-3:]
+        # Every timer is a call to the state store, so only the position left open gets one.
+        if machine.s["side"] is not None:
+            self.handle.registerTimer(_ms(self._exit_at(day)))
         self.recent.clear()
         if recent:
             self.recent.put(recent)
@@ -130,8 +133,7 @@ class PositionProcessor(IndicatorProcessor):
         machine, day = self._load_position()
         if day is None or machine.s["side"] is None:
             return None
-        exit_at = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=self.exit_secs)
-        if _ms(exit_at) > watermark_ms:
+        if _ms(self._exit_at(day)) > watermark_ms:
             return None
         events = machine.day_exit()
         self._save_position(PositionMachine(), None)
