@@ -181,8 +181,9 @@ def fit_ranking(labelled: DataFrame) -> Ranking:
         if loss - _loss(counts, model.weights) < 1e-5:
             break
     both, centres = counts.sum(0), (np.arange(BINS) + 0.5) * BIN - REACH
-    up_to = np.cumsum(both) / both.sum()
-    model.cut = float(np.interp(counts[0].sum() / both.sum(), up_to, centres + BIN / 2))
+    at = (both.sum() - 1) * counts[0].sum() / both.sum()
+    lower, upper = centres[np.searchsorted(np.cumsum(both), [np.floor(at), np.floor(at) + 1], side="right")]
+    model.cut = float(lower + (at % 1) * (upper - lower))
     model.spread = float(np.sqrt(np.cov(centres, fweights=both.astype(np.int64)))) / 4 + 1e-9
     return model
 
