@@ -5,9 +5,11 @@ smaller id. To compare only text that can repeat, every window of that length na
 smallest-hashed short string in it, its anchor: equal windows have equal anchors. Windows whose
 anchor occurs in one document only are done. The others meet by anchor, with the few bytes
 around it, and are put in suffix order bucket by bucket; neighbours in that order that agree on
-``length`` bytes are the same string. An anchor with very many places, as at the edges of a
-passage that many documents quote, is not held in one task: its windows are dealt by their own
-bytes, and each finds the smallest document that has it.
+``length`` bytes are the same string. Copies cost little: where a text stands whole in an earlier
+document, only its place is kept, so what a task holds of an anchor are the different texts around
+it. If even those are very many, as at the edges of a passage that many documents quote, they are
+not held in one task: their windows are dealt by their own bytes, and each finds the smallest
+document that has it.
 
 Null texts are empty. Null ids count as larger than all others. Of rows that share an id none is
 earlier than another, and each has spans of its own. An empty table gives an empty
@@ -32,7 +34,8 @@ LENGTH = 50
 ANCHOR = 20
 CHUNK_BYTES = 2 << 20
 BATCH_ROWS = 50_000
-COMMON_ROWS = 20_000
+COMMON_ROWS = 20_000  # different contexts of one anchor that a task may hold
+SEEN_CONTEXTS = 100_000
 POSITION_BITS = 24
 LAST_ID = np.iinfo(np.int64).max
 
@@ -102,19 +105,39 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def context_rows(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, context, doc, row, start, common): the bytes of every run of windows whose anchor is shared."""
-    columns = ["anchor", "context", "doc", "row", "start", "common"]
+    """(anchor, context, doc, row, start, end, common): the bytes of every run of windows whose anchor is shared.
+
+    Contexts that an earlier document in the same task has too are repeated as a whole. They are
+    given as the spans they make up, from ``start`` to ``end``, without anchor and context.
+    """
+    columns = ["anchor", "context", "doc", "row", "start", "end", "common"]
     bits = length.bit_length()
 
     def run(frames):
+        seen: dict[bytes, int] = {}  # the smallest document met with a context
         for frame in frames:
             rows = []
             for doc, row, raw, anchors, places in zip(*(frame[c] for c in ("doc", "row", "raw", "anchors", "places"))):
-                for anchor, place in zip(anchors.tolist(), places.tolist()):
+                begin = stop = 0
+                order = np.argsort(places)
+                for anchor, place in zip(anchors[order].tolist(), places[order].tolist()):
                     start, count, common = place >> bits + 1, place >> 1 & (1 << bits) - 1, bool(place & 1)
                     context = raw[start : start + count + length - 1]
-                    if len(context) >= length:
-                        rows.append((anchor, context, doc, row, start, common))
+                    if len(context) < length:
+                        continue
+                    if seen.get(context, doc) >= doc:
+                        seen[context] = doc
+                        rows.append((anchor, context, doc, row, start, 0, common))
+                        continue
+                    if start > stop:
+                        if stop:
+                            rows.append((0, None, 0, row, begin, stop, False))
+                        begin = start
+                    stop = start + len(context)
+                if stop:
+                    rows.append((0, None, 0, row, begin, stop, False))
+                if len(seen) > SEEN_CONTEXTS:
+                    seen = {}
                 if len(rows) >= BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -122,7 +145,7 @@ def context_rows(docs: DataFrame, length: int) -> DataFrame:
 
     shared = [F.col(f"shared.{c}").alias(f"{c}s") for c in ("anchor", "place")]
     docs = docs.select("doc", "row", "raw", *shared)
-    return docs.mapInPandas(run, "anchor long, context binary, doc long, row long, start long, common boolean")
+    return docs.mapInPandas(run, "anchor long, context binary, doc long, row long, start long, end long, common boolean")
 
 
 def repeated_windows(contexts: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,34 +174,47 @@ def repeated_windows(contexts: list[bytes], owners: np.ndarray, length: int) ->
 def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
     """(row, start, end) spans to remove, from context rows sorted by anchor, context and document."""
 
-    def spans(frame: pd.DataFrame) -> pd.DataFrame:
-        anchor, doc, row, start = (frame[c].to_numpy() for c in ("anchor", "doc", "row", "start"))
-        texts = frame["context"].to_numpy()
+    def begun(frame: pd.DataFrame) -> np.ndarray:
+        """Whether each row has another context than the one before."""
+        anchor, context = frame["anchor"].to_numpy(), frame["context"].to_numpy()
         new = np.ones(len(frame), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (texts[1:] != texts[:-1])
-        group = np.cumsum(new) - 1
-        first = np.flatnonzero(new)  # the smallest document with this context
-        later = doc > doc[first][group]
-        whole = pd.DataFrame({"row": row[later], "start": start[later]})
-        whole["end"] = whole["start"] + np.array([len(t) for t in texts[later]], np.int64)
-        context, begin, end = repeated_windows(list(texts[first]), doc[first], length)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
+        return new
+
+    def spans(frame: pd.DataFrame) -> pd.DataFrame:
+        """Spans in the smallest documents of all contexts of some anchors."""
+        new = begun(frame)
+        first = frame[new]
+        context, begin, end = repeated_windows(list(first["context"]), first["doc"].to_numpy(), length)
         parts = pd.DataFrame({"group": context, "begin": begin, "stop": end})
-        rows = pd.DataFrame({"group": group[~later], "row": row[~later], "at": start[~later]}).merge(parts, on="group")
-        rows = pd.DataFrame({"row": rows["row"], "start": rows["at"] + rows["begin"], "end": rows["at"] + rows["stop"]})
-        return pd.concat([whole, rows], ignore_index=True)
+        rows = pd.DataFrame({"group": np.cumsum(new) - 1, "row": frame["row"].to_numpy(), "at": frame["start"].to_numpy()})
+        rows = rows.merge(parts, on="group")
+        return pd.DataFrame({"row": rows["row"], "start": rows["at"] + rows["begin"], "end": rows["at"] + rows["stop"]})
 
     def run(frames):
-        held, size = [], 0
+        held, size, last = [], 0, (None, None, 0)  # the latest context and the smallest document with it
         for frame in frames:
-            held.append(frame)
-            size += len(frame) * (length + 30)
-            if size < CHUNK_BYTES:
+            if not len(frame):
+                continue
+            new = begun(frame)
+            new[0] = last[:2] != (frame["anchor"].iat[0], frame["context"].iat[0])
+            doc = frame["doc"].to_numpy()
+            owner = np.concatenate([[last[2]], doc[new]])[np.cumsum(new)]
+            last = frame["anchor"].iat[-1], frame["context"].iat[-1], owner[-1]
+            later = doc > owner
+            whole = frame[later]
+            yield pd.DataFrame({"row": whole["row"], "start": whole["start"], "end": whole["start"] + whole["context"].map(len).astype("int64")})
+            if later.all():
+                continue
+            held.append(frame[~later])
+            size += len(held[-1]) * (length + 30)
+            # the last anchor may go on in the next batch
+            if size < CHUNK_BYTES or held[0]["anchor"].iat[0] == held[-1]["anchor"].iat[-1]:
                 continue
             frame = pd.concat(held, ignore_index=True)
-            last = int(np.searchsorted(frame["anchor"].to_numpy(), frame["anchor"].iloc[-1]))
-            if last:  # the last anchor may go on in the next batch
-                yield spans(frame.iloc[:last].reset_index(drop=True))
-            held = [frame.iloc[last:].reset_index(drop=True)]
+            cut = int(np.searchsorted(frame["anchor"].to_numpy(), frame["anchor"].iat[-1]))
+            yield spans(frame.iloc[:cut])
+            held = [frame.iloc[cut:]]
             size = len(held[0]) * (length + 30)
         if held:
             yield spans(pd.concat(held, ignore_index=True))
@@ -187,7 +223,7 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def common_spans(contexts: DataFrame, length: int) -> DataFrame:
-    """(row, start, end) spans to remove, from context rows of anchors with any number of places.
+    """(row, start, end) spans to remove, from context rows of anchors with any number of contexts.
 
     Equal contexts are first reduced to their smallest document, then equal windows of those.
     """
@@ -212,9 +248,14 @@ def _all_spans(raw: DataFrame, length: int) -> DataFrame:
     place = (F.col("place") * 2 + (F.col("places") > COMMON_ROWS).cast("long")).alias("place")
     shared = found.where("low < high").groupBy("row").agg(F.collect_list(F.struct("anchor", place)).alias("shared"))
     contexts = settled(lambda: context_rows(raw.join(written(shared, "shared-anchors"), "row"), length), "contexts")
-    rare = contexts.where("NOT common").drop("common")
+    whole = contexts.where("end > 0").select("row", "start", "end")
+    contexts = contexts.where("context IS NOT NULL").drop("end")
+    held = contexts.where("common").groupBy("anchor").agg(F.countDistinct("context").alias("held"))
+    common = F.broadcast(written(held.where(F.col("held") > COMMON_ROWS).select("anchor"), "common-anchors"))
+    rare = contexts.join(common, "anchor", "left_anti").select("anchor", "context", "doc", "row", "start")
     ordered = rare.repartition("anchor").sortWithinPartitions("anchor", "context", "doc")
-    spans = repeated_spans(ordered, length).unionByName(common_spans(contexts.where("common"), length))
+    spans = whole.unionByName(repeated_spans(ordered, length))
+    spans = spans.unionByName(common_spans(contexts.join(common, "anchor", "left_semi"), length))
     return spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

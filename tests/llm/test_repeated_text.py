@@ -97,6 +97,26 @@ def test_no_task_holds_all_contexts_of_a_common_anchor(spark, monkeypatch):
         assert {k for a, b in merged(r["spans"], 200) for k in range(a, b)} == gone
 
 
+def test_copies_of_a_passage_are_put_in_suffix_order(spark, monkeypatch):
+    windows = repeated_text.common_spans
+    seen = []
+
+    def counted(contexts, length):
+        seen.append(contexts.count())
+        return windows(contexts, length)
+
+    monkeypatch.setattr(repeated_text, "COMMON_ROWS", 20)
+    monkeypatch.setattr(repeated_text, "common_spans", counted)
+    random.seed(8)
+    line = lambda n: "".join(random.choice("abcdefgh ") for _ in range(n))
+    text = line(200)
+    rows = [(k, text if k % 50 else text + line(60)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for r, gone in zip(sorted(find_repeated(docs).collect()), expected(rows, 50)):
+        assert {k for a, b in merged(r["spans"], 300) for k in range(a, b)} == gone
+    assert seen == [0]
+
+
 def test_rows_without_id_or_with_a_repeated_one_keep_their_own_text(spark):
     random.seed(6)
     line = lambda: "".join(random.choice("abcdefgh ") for _ in range(90))
