@@ -166,37 +166,44 @@ def beginnings(text: str) -> set[str]:
     return out
 
 
+def term_counts(texts: DataFrame, name: str, known: set[str] | None = None) -> DataFrame:
+    """(term, ``name``): in how many of the ``texts`` each term occurs, of the ``known`` ones if given."""
+
+    def rows(found):
+        return pd.DataFrame(list(found.items()), columns=["term", name])
+
+    def count(frames):
+        found: Counter = Counter()
+        for frame in frames:
+            for text in frame["text"]:
+                terms = beginnings(text or "")
+                found.update(terms if known is None else terms & known)
+                if len(found) > COUNTED_TERMS:
+                    yield rows(found)
+                    found = Counter()
+        yield rows(found)
+
+    counted = texts.select("text").mapInPandas(count, f"term string, {name} long")
+    return counted.groupBy("term").agg(F.sum(name).alias(name))
+
+
 def learn_terms(labelled: DataFrame, terms: int = TERMS) -> list[str]:
     """Words and beginnings that mark toxic documents among the labelled ones, at most so many.
 
     A term must occur in several toxic documents and be at least thirty times as frequent there
     as elsewhere. Of terms that extend each other in equally many toxic documents the longest stays.
+    Only terms that are frequent in toxic documents are counted in the others.
     """
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return []
-
-    def rows(found):
-        terms = found[0].keys() | found[1].keys()
-        return pd.DataFrame([(t, found[1][t], found[0][t]) for t in terms], columns=["term", "toxic", "clean"])
-
-    def count(frames):
-        found: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for frame in frames:
-            for text, label in zip(frame["text"], frame["label"]):
-                if label in found:
-                    found[label].update(beginnings(text or ""))
-                    if len(found[0]) + len(found[1]) > COUNTED_TERMS:
-                        yield rows(found)
-                        found = {0: Counter(), 1: Counter()}
-        yield rows(found)
-
     least = max(3, toxic // 200)
+    frequent = written(term_counts(labelled.where("label = 1"), "toxic").where(F.col("toxic") >= least), "frequent-terms")
+    known = {r["term"] for r in frequent.select("term").collect()}
+    counted = frequent.join(term_counts(labelled.where("label = 0"), "clean", known), "term", "left").fillna(0, "clean")
     rate = (F.col("toxic") + 0.0) / toxic / ((F.col("clean") + 0.5) / clean)
-    counted = labelled.mapInPandas(count, "term string, toxic long, clean long")
-    counted = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    best = counted.where((F.col("toxic") >= least) & (rate >= 30)).orderBy(F.desc("toxic"), "term").limit(terms)
+    best = counted.where(rate >= 30).orderBy(F.desc("toxic"), "term").limit(terms)
     found = {r["term"]: r["toxic"] for r in best.collect()}
     kept: list[str] = []
     for term in sorted(found, key=lambda t: (len(t.rstrip("*")), not t.endswith("*"))):
@@ -240,10 +247,18 @@ def with_toxicity(docs: DataFrame, lexicon: list[str], weights: np.ndarray) -> D
     return extended(docs, "score double", score, shard_bytes=1)
 
 
+def learning_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, label) of all documents whose ``labels`` are not held out.
+
+    Labels grow with the documents, so they are dealt to the tasks and never broadcast whole.
+    """
+    labels = labels.hint("shuffle_hash")
+    return with_labels(docs.select("doc_id", "text"), labels, "toxic", held_out("doc_id", FOLDS, TEST_FOLD))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a ``score`` learned from all those ``labels`` that are not held out."""
-    labelled = with_labels(docs.select("doc_id", "text"), labels, "toxic", held_out("doc_id", FOLDS, TEST_FOLD))
-    return with_toxicity(docs, *fit_toxicity(written(labelled, "labelled-texts")))
+    return with_toxicity(docs, *fit_toxicity(written(learning_texts(docs, labels), "labelled-texts")))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm.labelled import held_out
-from marketframe.llm.toxicity import TermAutomaton, TermFinder, toxicity_scores
+from marketframe.llm.toxicity import TermAutomaton, TermFinder, learn_terms, learning_texts, toxicity_scores
 
 TERMS = ["grumbold", "snarfle*", "vex", "vexwit", "äöüße*"]
 
@@ -87,3 +87,24 @@ def test_odd_rows_and_missing_labels(spark, corpus):
     scores = [r["score"] for r in toxicity_scores(odd, labels).collect()]
     assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
     assert toxicity_scores(odd.where("false"), labels).count() == 0
+
+
+def test_terms_of_clean_documents_alone_are_not_counted(spark, monkeypatch):
+    random.seed(4)
+    word = lambda: "".join(random.choice("abcdefghijklmnop") for _ in range(9))
+    rows = [(" ".join([*(word() for _ in range(30)), *["vexwits"] * (k % 10 == 0)]), int(k % 10 == 0)) for k in range(300)]
+    labelled = spark.createDataFrame(rows, "text string, label int")
+    plain, counts = type(labelled).mapInPandas, []
+
+    def kept(self, *args):
+        counts.append(plain(self, *args))
+        return counts[-1]
+
+    monkeypatch.setattr(type(labelled), "mapInPandas", kept)
+    assert learn_terms(labelled) == ["vexwits*"]
+    assert 0 < sum(c.count() for c in counts) < 10_000
+
+
+def test_labels_are_not_broadcast(spark, corpus):
+    learned = learning_texts(corpus.drop("toxic"), corpus.select("doc_id", "toxic"))
+    assert "Broadcast" not in learned._jdf.queryExecution().executedPlan().toString()
